@@ -26,6 +26,22 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, str(v)) if not isinstance(v, float) else (2, "") for v in row)
+
+
+def _close(x, y):
+    if len(x) != len(y):
+        return False
+    for u, v in zip(x, y):
+        if isinstance(u, float) and isinstance(v, float):
+            if not math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-12):
+                return False
+        elif u != v:
+            return False
+    return True
+
+
 def duckdb_rows(sql, tables_dir, tables):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -49,6 +65,12 @@ def assert_same(df, sql, tables_dir, tables):
     d = Counter(tuple(_norm(v) for v in r) for r in d_rows)
     only_s = s - d
     only_d = d - s
+    if only_s and sum(only_s.values()) == sum(only_d.values()):
+        # Floating results may differ in the last digits between engines.
+        a = sorted(only_s.elements(), key=_sort_key)
+        b = sorted(only_d.elements(), key=_sort_key)
+        if all(_close(x, y) for x, y in zip(a, b)):
+            return len(s_rows)
     assert not only_s and not only_d, (
         f"{sum(only_s.values())} rows only in Spark, e.g. {list(only_s)[:3]}; "
         f"{sum(only_d.values())} only in DuckDB, e.g. {list(only_d)[:3]}")
