@@ -115,14 +115,21 @@ def split_phase_labels(facts: DataFrame) -> DataFrame:
     return with_label_tokens(phases).withColumn("malformed", F.col("language_token").isNull())
 
 
+def resolution(phase: Column, languages: Sequence[str] = catalog.LANGUAGES,
+               benchmarks: Sequence[str] = catalog.BENCHMARKS) -> tuple[Column, Column, Column]:
+    """(language, benchmark, status) expressions of a phase label; the names
+    are the catalog matches, meaningful when status is 'ok'."""
+    lang_tok, bench_tok = X.label_parts(phase)
+    language = X.catalog_lookup(lang_tok, languages)
+    benchmark = X.catalog_lookup(bench_tok, benchmarks)
+    return language, benchmark, X.resolution_status(language, benchmark, lang_tok)
+
+
 def with_resolution(df: DataFrame, phase: str = "phase",
                     languages: Sequence[str] = catalog.LANGUAGES,
                     benchmarks: Sequence[str] = catalog.BENCHMARKS) -> DataFrame:
     """Add canonical `language`, `benchmark` and a resolution `status`."""
-    lang_tok, bench_tok = X.label_parts(F.col(phase))
-    language = X.catalog_lookup(lang_tok, languages)
-    benchmark = X.catalog_lookup(bench_tok, benchmarks)
-    status = X.resolution_status(language, benchmark, lang_tok)
+    language, benchmark, status = resolution(F.col(phase), languages, benchmarks)
     return (df.withColumn("status", status)
               .withColumn("language", F.when(F.col("status") == "ok", language))
               .withColumn("benchmark", F.when(F.col("status") == "ok", benchmark)))
