@@ -6,14 +6,19 @@ states the same table in DuckDB SQL for the tests.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlab import catalog
+from wattlab.functions import expressions as X
 from wattlab.operators import clean as C
 from wattlab.operators import compare as K
 from wattlab.operators.merge import collapse_containers, latest_measurements, merge_exports
 from wattlab.plans.measurements import load_measurements, with_measurements
+from wattlab.session import checkpoint_dir
 from wattlab.sources.tables import read_table
 
 CPU_J, TIME_S, MEM_J = catalog.CPU_ENERGY_J, catalog.TIME_S, catalog.MEMORY_ENERGY_J
@@ -391,3 +396,102 @@ def slice_cells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 SLICE_CELLS_SQL = with_measurements(
     f"SELECT language, benchmark, {CPU_J}, {TIME_S}, {READ_MB} FROM cells WHERE benchmark IN ('k-nucleotide', 'regex-redux')")
+
+
+# -- saved results -------------------------------------------------------------
+
+def write_results(m, out_dir: str) -> DataFrame:
+    """Overwrite merged runs, clean runs and cell means under `out_dir`, one
+    folder per benchmark each, and return the rows written per (dataset,
+    benchmark), counted from the written files."""
+    from wattlab.sources.measurement_files import write_dataset, written_counts
+    spark = m.merged.sparkSession
+    counts = None
+    for name, df in (("merged", m.merged), ("clean", m.clean), ("cells", m.cells)):
+        path = os.path.join(out_dir, name)
+        write_dataset(df, path)
+        part = written_counts(spark, path, name)
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
+
+
+def write_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the three result sets to a new folder under the session's
+    checkpoint directory (a shared folder) and report what was written."""
+    out = os.path.join(checkpoint_dir(spark), f"results-{uuid.uuid4().hex}")
+    return write_results(load_measurements(spark, tables_dir), out)
+
+
+WRITE_RESULTS_SQL = with_measurements("""
+SELECT 'merged' AS dataset, benchmark, count(*) AS rows FROM merged GROUP BY benchmark
+UNION ALL SELECT 'clean', benchmark, count(*) FROM clean GROUP BY benchmark
+UNION ALL SELECT 'cells', benchmark, count(*) FROM cells GROUP BY benchmark
+""")
+
+
+# -- composite reports -----------------------------------------------------------
+
+def benchmark_deep_dive(clean: DataFrame, cells: DataFrame, factor: float = 2.0) -> DataFrame:
+    """One row per cell with everything a per-benchmark study shows: its
+    position, run count, rounded means, ratios to the winner, median
+    quadrant and near-winner tier. All inputs are cell-sized; windows are
+    partitioned by benchmark."""
+    keys = ["benchmark", "language"]
+    counts = C.run_counts(clean).select("language", "benchmark", "n_runs")
+    ranked = K.rank_within_benchmark(cells).select(*keys, "position")
+    summary = K.benchmark_summary(cells)
+    ratios = K.ratio_to_winner(cells)
+    quad = K.median_quadrants(cells).select(*keys, "slow", "costly")
+    tiers = K.near_winner_cluster(cells, factor).select(*keys, "tier")
+    out = (ranked.join(summary, keys).join(ratios, keys).join(tiers, keys)
+                 .join(quad, keys, "left").join(counts, ["language", "benchmark"], "left"))
+    return out.select(
+        "benchmark", "position", "language", X.display_name(F.col("language")).alias("display_name"), "n_runs",
+        "cpu_energy_j", "time_s", "memory_energy_j", "cpu_carbon_g",
+        "cpu_energy_ratio", "time_ratio", "memory_energy_ratio", "slow", "costly", "tier")
+
+
+def benchmark_deep_dive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = load_measurements(spark, tables_dir)
+    return benchmark_deep_dive(m.clean, m.cells)
+
+
+def disk_io_report(cells: DataFrame) -> DataFrame:
+    """Per language: disk read and write over all benchmarks, the reads of
+    the input-reading workloads, the runtime loading cost estimated from the
+    workloads without input, and the execution model."""
+    summary = K.disk_summary(cells)
+    startup = K.startup_overhead(cells).select(
+        "language", X.round_half_even(F.col("disk_read_mb"), 3).alias("startup_read_mb"), "execution_model")
+    out = summary.join(startup, "language", "full_outer")
+    return out.select("language", X.display_name(F.col("language")).alias("display_name"),
+                      X.execution_model(F.col("language")).alias("execution_model"),
+                      "disk_read_mb", "disk_write_mb", "read_k_nucleotide_mb", "read_regex_redux_mb",
+                      "startup_read_mb")
+
+
+def disk_io_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return disk_io_report(load_measurements(spark, tables_dir).cells)
+
+
+def overview_report(cells: DataFrame) -> DataFrame:
+    """Per language: the energy grid (mean CPU energy per benchmark), means
+    of cell means, the CPU and memory breakdown, the normalised ranking,
+    the number of benchmarks won and the execution model."""
+    grid = K.metric_matrix(cells)
+    grid = grid.select("language", *[F.col(b).alias(f"cpu_j_{b.replace('-', '_')}") for b in catalog.MEASURED_BENCHMARKS])
+    means = K.language_means(cells)
+    ranking = K.normalized_ranking(cells)
+    wins = (K.rank_within_benchmark(cells).groupBy("language")
+            .agg(F.count_if(F.col("position") == 1).alias("benchmarks_won")))
+    out = means.join(ranking, "language").join(wins, "language", "left").join(grid, "language", "left")
+    return out.select(
+        "rank", "language", X.display_name(F.col("language")).alias("display_name"),
+        X.execution_model(F.col("language")).alias("execution_model"),
+        "cpu_energy_j", "memory_energy_j", (F.col("cpu_energy_j") + F.col("memory_energy_j")).alias("total_energy_j"),
+        "time_s", "cpu_energy_ratio", "memory_energy_ratio", "time_ratio", "benchmarks_won",
+        *[f"cpu_j_{b.replace('-', '_')}" for b in catalog.MEASURED_BENCHMARKS])
+
+
+def overview_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return overview_report(load_measurements(spark, tables_dir).cells)
