@@ -12,7 +12,7 @@ NAMES = [
     "io_heavy_means", "startup_overhead", "disk_summary", "rank_within_benchmark", "top_k",
     "normalized_ranking", "ratio_to_winner", "ratio_to_baseline", "winner_spread", "pairwise_ratios",
     "near_winner_cluster", "threshold_tiers", "median_quadrants", "benchmark_summary", "runs_with_means",
-    "with_display_names", "with_execution_model", "slice_cells",
+    "with_display_names", "with_execution_model", "slice_cells", "write_results", "run_count_matrix", "energy_grid",
 ]
 
 

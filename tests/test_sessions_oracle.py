@@ -12,6 +12,8 @@ CASES = [
     ("coverage_gaps", ["measure_runs", "scenarios"]),
     ("export_campaigns", ["phase_stats", "campaigns"]),
     ("session_export", ["phase_stats", "measure_runs", "run_logs"]),
+    ("payload_quarantine", ["phase_payloads"]),
+    ("unresolved_requests", ["measure_runs"]),
 ]
 
 

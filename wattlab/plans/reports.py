@@ -495,3 +495,28 @@ def overview_report(cells: DataFrame) -> DataFrame:
 
 def overview_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overview_report(load_measurements(spark, tables_dir).cells)
+
+
+# -- grids ---------------------------------------------------------------------
+
+def run_count_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language × benchmark grid of kept runs; an absent cell is 0."""
+    return C.run_count_matrix(C.run_counts(load_measurements(spark, tables_dir).clean))
+
+
+def _grid_sql(value: str, absent: str, source: str) -> str:
+    cols = ", ".join(f"coalesce(max(CASE WHEN benchmark = '{b}' THEN {value} END), {absent}) AS \"{b}\""
+                     for b in catalog.MEASURED_BENCHMARKS)
+    return f"SELECT language, {cols} FROM {source} GROUP BY language"
+
+
+RUN_COUNT_MATRIX_SQL = with_measurements(
+    ", counts AS (SELECT language, benchmark, count(*) AS n FROM clean GROUP BY ALL)\n" + _grid_sql("n", "0", "counts"))
+
+
+def energy_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language × benchmark grid of mean CPU energy (J); an absent cell is NULL."""
+    return K.metric_matrix(load_measurements(spark, tables_dir).cells)
+
+
+ENERGY_GRID_SQL = with_measurements(_grid_sql(CPU_J, "NULL", "cells"))
