@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlab import catalog
-from wattlab.operators.quantiles import group_quantiles
+from wattlab.operators.quantiles import group_quantiles, multi_quantiles
 
 CELL = ("language", "benchmark")
 OUTLIER_SIGNALS = (catalog.CPU_ENERGY, catalog.RUN_TIME)
@@ -37,11 +37,8 @@ def flag_outliers(runs: DataFrame, signals: Sequence[str] = OUTLIER_SIGNALS, k:
     the planner broadcasts when the cell table is small and shuffles
     otherwise; no window spans a whole cell.
     """
-    fences = None
-    for s in signals:
-        q = group_quantiles(runs, keys, s, (0.25, 0.75), names=(f"_{s}_q1", f"_{s}_q3"))
-        fences = q if fences is None else fences.join(q, list(keys), "full_outer")
-    joined = runs.join(fences, list(keys), "left") if fences is not None else runs
+    fences = multi_quantiles(runs, keys, {s: ((0.25, 0.75), (f"_{s}_q1", f"_{s}_q3")) for s in signals})
+    joined = runs.join(fences, list(keys), "left")
     flag = F.lit(False)
     for s in signals:
         flag = flag | _fence_test(F.col(s), F.col(f"_{s}_q1"), F.col(f"_{s}_q3"), k)

@@ -10,6 +10,9 @@ handling splits rows that hold a large share of all entries.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,18 +84,21 @@ def spectral_norm(spark: SparkSession, entries: DataFrame, rounds: int = 10, dec
     each round sets v = AᵀA u, then u = AᵀA v; the estimate is
     √(u·v / v·v), NULL when v·v is 0.
 
-    The summed entries are persisted for all rounds and each round's vector
-    is checkpointed to the session's checkpoint directory, so the lineage
-    stays one round long and a lost executor replays at most one round.
+    The summed entries are persisted for all rounds and each round's result
+    is written as a table under the session's checkpoint directory and read
+    back, so the lineage stays one round long, each round is computed once,
+    and a lost executor replays at most one round.
     """
-    checkpoint_dir(spark)
+    work = os.path.join(checkpoint_dir(spark), f"power-iteration-{uuid.uuid4().hex}")
     a = matrix_entries(entries).persist(StorageLevel.MEMORY_AND_DISK)
     matrices = entries.select("matrix_id").distinct()
     u = ones_vector(a)
     v = u
-    for _ in range(rounds):
-        v = gram_multiply(a, u).checkpoint()
-        u = gram_multiply(a, v).checkpoint()
+    for r in range(rounds):
+        v = gram_multiply(a, u)
+        path = os.path.join(work, f"round-{r}")
+        gram_multiply(a, v).write.mode("overwrite").parquet(path)
+        u = spark.read.parquet(path)
     uv = _dot(u, v, "uv")
     vv = _dot(v, v, "vv")
     est = uv.join(vv, "matrix_id", "inner").select(

@@ -80,25 +80,48 @@ def group_quantiles(df: DataFrame, keys: Sequence[str], column: str, probs: Sequ
                     names: Sequence[str] | None = None, small_group_rows: int = SMALL_GROUP_ROWS,
                     bits: int = 12) -> DataFrame:
     """One row per group with non-NULL values of `column`: the exact
-    interpolated quantile at each probability, as doubles.
+    interpolated quantile at each probability, as doubles."""
+    names = list(names) if names is not None else [f"q{int(p * 100)}" for p in probs]
+    return multi_quantiles(df, keys, {column: (probs, names)}, small_group_rows, bits)
+
 
-    Groups are first sized in one small aggregation. If the largest holds at
-    most `small_group_rows` values, Spark's `percentile` does the work in one
-    pass; otherwise, for integral columns, radix selection does.
+def multi_quantiles(df: DataFrame, keys: Sequence[str], specs: dict[str, tuple[Sequence[float], Sequence[str]]],
+                    small_group_rows: int = SMALL_GROUP_ROWS, bits: int = 12) -> DataFrame:
+    """Exact quantiles of several columns per group, one row per group that
+    has a non-NULL value in any of them.
+
+    Groups are first sized in one small aggregation over all columns. If
+    the largest holds at most `small_group_rows` values, one `percentile`
+    aggregation computes everything; otherwise each integral column goes
+    through radix selection.
     """
     keys = list(keys)
-    names = list(names) if names is not None else [f"q{int(p * 100)}" for p in probs]
-    data = df.select(*keys, F.col(column).alias("_v")).filter(F.col("_v").isNotNull())
-    integral = dict(data.dtypes)["_v"] in ("bigint", "int", "smallint", "tinyint")
-    if not integral:
-        return _percentile_path(data, keys, probs, names)
-    data = data.withColumn("_v", F.col("_v").cast("bigint"))
-    stats = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-    summary = stats.agg(F.max("_n").alias("n"), F.max(F.col("_max") - F.col("_min")).alias("span")).collect()[0]
-    if summary.n is None or summary.n <= small_group_rows:
-        return _percentile_path(data, keys, probs, names)
-    span = int(summary.span)
-    if span < 0:
-        raise ValueError("value span of a group exceeds the bigint range")
-    span_bits = max(1, span.bit_length())
-    return _radix_path(data, stats, keys, probs, names, span_bits, bits)
+    types = dict(df.dtypes)
+    integral = all(types[c] in ("bigint", "int", "smallint", "tinyint") for c in specs)
+    if integral:
+        stats_aggs = []
+        for i, c in enumerate(specs):
+            stats_aggs += [F.count(c).alias(f"_n{i}"), (F.max(c) - F.min(c)).alias(f"_span{i}")]
+        per_group = df.groupBy(*keys).agg(*stats_aggs)
+        largest = lambda name: F.array_max(F.array(*[F.max(f"{name}{i}") for i in range(len(specs))]))
+        summary = per_group.agg(largest("_n").alias("n"), largest("_span").alias("span")).collect()[0]
+        small = summary.n is None or summary.n <= small_group_rows
+    else:
+        small = True
+    if small:
+        aggs, outs = [], []
+        for i, (c, (probs, names)) in enumerate(specs.items()):
+            aggs.append(F.percentile(F.col(c), F.array(*[F.lit(float(p)) for p in probs])).alias(f"_q{i}"))
+            outs += [F.col(f"_q{i}")[j].alias(n) for j, n in enumerate(names)]
+        nonnull = F.lit(False)
+        for c in specs:
+            nonnull = nonnull | F.col(c).isNotNull()
+        return df.filter(nonnull).groupBy(*keys).agg(*aggs).select(*keys, *outs)
+    result = None
+    for c, (probs, names) in specs.items():
+        data = df.select(*keys, F.col(c).cast("bigint").alias("_v")).filter(F.col("_v").isNotNull())
+        stats = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"))
+        span_bits = max(1, int(summary.span).bit_length())
+        q = _radix_path(data, stats, keys, probs, list(names), span_bits, bits)
+        result = q if result is None else result.join(q, keys, "full_outer")
+    return result

@@ -181,3 +181,17 @@ ranked AS (SELECT m.*, l.language, l.benchmark, l.status,
 SELECT position, run_id, phase, measured_at, language, benchmark, metrics FROM ranked
 WHERE position > {PAGE_OFFSET} AND position <= {PAGE_OFFSET + PAGE_LIMIT} AND status = 'ok'
 """
+
+
+def export_to_files(spark: SparkSession, tables_dir: str, out_dir: str, start=None, end=None,
+                    run_id: str | None = None, on_malformed: str = "reject") -> list[str]:
+    """The export job end to end: validate the range or run, take the global
+    header from all workload readings (ignoring range and run), then write
+    the wide CSV and the reject list under `out_dir`. Returns the header."""
+    from wattlab.sources.measurement_files import write_export
+    E.parse_time_range(start, end)
+    facts = phase_stats(spark, tables_dir)
+    keys = E.collect_metric_keys(facts)
+    good, rejects = E.export_records(facts, start=start, end=end, run_id=run_id, on_malformed=on_malformed)
+    write_export(good, rejects, keys, out_dir)
+    return keys
