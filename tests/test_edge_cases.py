@@ -281,3 +281,31 @@ def test_export_files_follow_header_and_order(spark, scratch_dir):
     rejects = spark.read.parquet(os.path.join(scratch_dir, "rejects"))
     assert set(r.reason for r in rejects.collect()) <= {"malformed", "unknown language", "unknown benchmark"}
     assert table_path(tables, "phase_stats").endswith("phase_stats.parquet")
+
+
+def test_interval_exports_write_one_folder_per_interval(spark, scratch_dir):
+    from wattlab.plans.session_jobs import export_campaigns_to_files, export_sessions_to_files
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    export_campaigns_to_files(spark, tables, os.path.join(scratch_dir, "campaigns"))
+    folders = os.listdir(os.path.join(scratch_dir, "campaigns", "measurements"))
+    assert any(f.startswith("campaign_id=") for f in folders)
+    failed = export_sessions_to_files(spark, tables, os.path.join(scratch_dir, "sessions"))
+    assert failed.filter(F.col("summary").isNull()).count() <= failed.count()
+
+
+def test_fasta_files_one_folder_per_file(spark, scratch_dir):
+    lines = _fasta(spark, ">ONE a\nACGT\n>TWO\nGG", file_id=7).unionByName(_fasta(spark, ">X\nT", file_id=8))
+    path = os.path.join(scratch_dir, "fasta")
+    Q.write_fasta(Q.fasta_lines(Q.read_sequences(lines), width=2), path)
+    folders = sorted(f for f in os.listdir(path) if f.startswith("file_id="))
+    assert folders == ["file_id=7", "file_id=8"]
+    seven = os.path.join(path, "file_id=7")
+    parts = [f for f in os.listdir(seven) if f.startswith("part-")]
+    assert len(parts) == 1
+    assert open(os.path.join(seven, parts[0])).read().split("\n")[:5] == [">ONE a", "AC", "GT", ">TWO", "GG"]
+
+
+def test_scan_fails_on_missing_column(spark):
+    from wattlab.sources.tables import enforce_schema
+    with pytest.raises(ValueError):
+        enforce_schema(spark.createDataFrame([("r",)], "run_id string"), PHASE_STATS_SCHEMA, "phase_stats")

@@ -36,16 +36,19 @@ def metric_key(metric: Column, detail: Column, unit: Column) -> Column:
     return F.concat_ws("-", key_part(metric), key_part(detail), key_part(unit))
 
 
+def workload_condition(type_col: Column, phase_col: Column,
+                       markers: Iterable[str] = catalog.SYSTEM_PHASE_MARKERS) -> Column:
+    """Filter condition for readings of type exactly TOTAL outside bracketed
+    system phases; NULL (dropped by a filter) for NULL type or phase. Kept a
+    plain conjunction so `type = 'TOTAL'` is pushed to the Parquet scan."""
+    pattern = "(?i)\\[(" + "|".join(markers) + ")\\]"
+    return (type_col == F.lit("TOTAL")) & ~phase_col.rlike(pattern)
+
+
 def is_workload_reading(type_col: Column, phase_col: Column,
                         markers: Iterable[str] = catalog.SYSTEM_PHASE_MARKERS) -> Column:
-    """True for readings of type exactly TOTAL outside bracketed system phases.
-
-    NULL type or phase gives false, never NULL, so the result can be used as
-    a filter and as a flag alike.
-    """
-    pattern = "(?i)\\[(" + "|".join(markers) + ")\\]"
-    cond = (type_col == F.lit("TOTAL")) & ~phase_col.rlike(pattern)
-    return F.coalesce(cond, F.lit(False))
+    """The workload condition as a flag: false, never NULL, for NULL type or phase."""
+    return F.coalesce(workload_condition(type_col, phase_col, markers), F.lit(False))
 
 
 def normalise_token(c: Column) -> Column:

@@ -35,7 +35,7 @@ MAX_METRIC_KEYS = 10_000
 
 def workload_phases(facts: DataFrame, markers: Sequence[str] = catalog.SYSTEM_PHASE_MARKERS) -> DataFrame:
     """Keep readings of type exactly TOTAL outside bracketed system phases."""
-    return facts.filter(X.is_workload_reading(F.col("type"), F.col("phase"), markers))
+    return facts.filter(X.workload_condition(F.col("type"), F.col("phase"), markers))
 
 
 def _parse_bound(text: str, name: str) -> dt.datetime:
