@@ -79,6 +79,32 @@ def test_label_forms(spark):
     assert got["1_go-Pidigits"][2] == "unknown benchmark"
 
 
+def _label_tokens_by_rule(label):
+    """The label rule step by step, in plain Python."""
+    ws = " \t\n\x0b\f\r"
+    t = label.strip(ws)
+    us = t.find("_")
+    if us < 0:
+        return None, None
+    rest = t[us + 1:].strip(ws)
+    dash = rest.find("-")
+    if dash < 1 or dash >= len(rest) - 1:
+        return None, None
+    return rest[:dash], rest[dash + 1:]
+
+
+def test_label_split_agrees_with_the_rule_on_odd_labels(spark):
+    import random
+    rnd = random.Random(7)
+    labels = ["_  -Go", "005_   ", "a_b_c-d", "\n_x-y\n", "005_ Go -N-Body", "_-", "x_-Go", "x_Go-  ", "x_ G-o ",
+              "__-", "_a-", "_ a - b ", "1_\tgo\t-\tfasta\t", "-_a-b", "a-b_c-d", "_a--", "_a-\nb"]
+    labels += ["".join(rnd.choice("_- \tab\n") for _ in range(rnd.randint(0, 9))) for _ in range(600)]
+    df = spark.createDataFrame([(p,) for p in dict.fromkeys(labels)], "phase string")
+    got = {r.phase: (r.language_token, r.benchmark_token) for r in E.split_phase_labels(df).collect()}
+    for label, tokens in got.items():
+        assert tokens == _label_tokens_by_rule(label), repr(label)
+
+
 def test_strict_mode_fails_on_malformed_label(spark):
     df = facts(spark, [dict(phase="invalid-phase")])
     good, _ = E.export_records(df, on_malformed="fail")

@@ -73,21 +73,24 @@ def catalog_lookup(token: Column, names: Iterable[str]) -> Column:
     return F.try_element_at(F.create_map(*pairs), normalise_token(token))
 
 
+# A phase label: outer white space, anything up to and including the first
+# '_', white space, a language token that starts with neither white space nor
+# '-' and runs to the next '-', then a benchmark token that ends in a
+# non-space character, then outer white space.
+LABEL_PATTERN = r"(?s)^\s*[^_]*_\s*([^\s-][^-]*)-(.*\S)\s*$"
+
+
 def label_parts(phase: Column) -> tuple[Column, Column]:
     """Language and benchmark tokens of a phase label such as
     `005_Go-Binary-Trees`; both NULL when the label is malformed.
 
     The label is trimmed, everything through the first '_' is dropped, the
     rest is trimmed again and split at its first '-'. A missing separator or
-    an empty side makes the label malformed.
+    an empty side makes the label malformed. One anchored pattern states all
+    of it, so each token costs a single regular expression match.
     """
-    trimmed = trim_ws(phase)
-    us = F.instr(trimmed, "_")
-    rest = trim_ws(F.when(us > 0, trimmed.substr(us + 1, F.length(trimmed))))
-    dash = F.instr(rest, "-")
-    ok = (dash > 1) & (dash < F.length(rest))
-    lang = F.when(ok, rest.substr(F.lit(1), dash - 1))
-    bench = F.when(ok, rest.substr(dash + 1, F.length(rest)))
+    lang = F.nullif(F.regexp_extract(phase, LABEL_PATTERN, 1), F.lit(""))
+    bench = F.when(lang.isNotNull(), F.regexp_extract(phase, LABEL_PATTERN, 2))
     return lang, bench
 
 
