@@ -238,6 +238,20 @@ def test_sequences_round_trip(spark):
     assert [r.line_no for r in out] == list(range(1, 8))
 
 
+def test_rewrap_equals_assembled_records(spark):
+    import random
+    rnd = random.Random(11)
+    parts = ["junk before any header", ">ONE first", "AC", "GTACGTACGTACGTAC", "G\r", "", "T" * 23, ">TWO",
+             ">THREE  padded  ", "a c\tg"]
+    parts += ["".join(rnd.choice("acgtN") for _ in range(rnd.randint(0, 17))) for _ in range(40)]
+    parts += [">FOUR last"] + ["".join(rnd.choice("ACGT") for _ in range(rnd.randint(1, 9))) for _ in range(30)]
+    lines = _fasta(spark, "\n".join(parts))
+    for width in (1, 7, 60):
+        want = sorted((r.line_no, r.line) for r in Q.fasta_lines(Q.read_sequences(lines), width=width).collect())
+        got = sorted((r.line_no, r.line) for r in Q.rewrap_fasta(lines, width=width, block_size=4).collect())
+        assert got == want, width
+
+
 def test_payload_decoding(spark):
     # Made-up payload texts, including broken JSON.
     df = spark.createDataFrame([("r", "p", t) for t in ['{"a": 1, "b": null}', "{}", "null", " ", None, '{"a": 1,',

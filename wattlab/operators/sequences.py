@@ -94,23 +94,77 @@ def read_sequences(lines: DataFrame) -> DataFrame:
                       F.coalesce(sequence, F.lit("")).alias("sequence"))
 
 
+def _width_chunks(text, width: int):
+    """`text` cut into consecutive pieces of `width` symbols (the last one
+    shorter); an empty text gives an empty array. One pass over the text."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{width}}}"), 0)
+
+
+def _header_line(seq_id, description):
+    return F.concat(F.lit(">"), seq_id,
+                    F.when(F.coalesce(description, F.lit("")) != "", F.concat(F.lit(" "), description))
+                     .otherwise(F.lit("")))
+
+
 def fasta_lines(records: DataFrame, width: int = 60, block_size: int = 1 << 16) -> DataFrame:
     """Records back to FASTA lines (file_id, line_no, line): a header then
     the sequence cut into `width`-symbol lines; an empty sequence gives no
     sequence line. Line numbers come from a blocked running sum of each
-    record's line count, in record order."""
+    record's line count, in record order. Each output row holds only its own
+    line, never the whole sequence."""
     n_seq = F.floor((F.length("sequence") + F.lit(width - 1)) / F.lit(width)).cast("bigint")
     counted = records.withColumn("_n", n_seq + F.lit(1))
     counted = running_sum(counted, ["file_id"], "record_no", "_n", "_end", block_size)
-    header = F.concat(F.lit(">"), F.col("seq_id"),
-                      F.when(F.coalesce(F.col("description"), F.lit("")) != "", F.concat(F.lit(" "), F.col("description")))
-                       .otherwise(F.lit("")))
-    idx = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n") - F.lit(1)))
-    exploded = counted.select("file_id", "sequence", "_end", "_n", header.alias("_header"), idx.alias("_i"))
-    line = F.when(F.col("_i") == 0, F.col("_header")).otherwise(
-        F.substring(F.col("sequence"), ((F.col("_i") - 1) * width + 1).cast("int"), width))
+    header = _header_line(F.col("seq_id"), F.col("description"))
+    all_lines = F.concat(F.array(header), _width_chunks(F.col("sequence"), width))
+    exploded = counted.select("file_id", "_end", "_n", F.posexplode(all_lines).alias("_i", "line"))
     line_no = F.col("_end") - F.col("_n") + F.col("_i") + F.lit(1)
-    return exploded.select("file_id", line_no.alias("line_no"), line.alias("line"))
+    return exploded.select("file_id", line_no.alias("line_no"), "line")
+
+
+def rewrap_fasta(lines: DataFrame, width: int = 60, block_size: int = 1 << 16) -> DataFrame:
+    """FASTA lines rewritten as a header then `width`-symbol sequence lines:
+    the same rows as `fasta_lines(read_sequences(lines), width)`, without
+    assembling any record.
+
+    Each body line knows its symbol offset inside its record; it is cut at
+    the multiples of `width` into at most two pieces plus whole output lines,
+    and pieces are regrouped per output line (at most `width` pieces a
+    group). Output line numbers come from a running sum of each record's line
+    count. A record of any length thus spreads over many tasks.
+    """
+    numbered = numbered_lines(lines, block_size).filter(F.col("record_no") > 0)
+    lengths = numbered.groupBy("file_id", "record_no").agg(F.sum("_len").alias("_rec_len"))
+    starts = record_starts(numbered)
+    n = F.floor((F.col("_rec_len") + F.lit(width - 1)) / F.lit(width)).cast("bigint") + F.lit(1)
+    records = starts.join(lengths, ["file_id", "record_no"], "inner").withColumn("_n", n)
+    records = running_sum(records, ["file_id"], "record_no", "_n", "_end", block_size)
+    records = records.withColumn("_first", F.col("_end") - F.col("_n") + F.lit(1))
+    headers = records.select("file_id", F.col("_first").alias("line_no"),
+                             _header_line(F.col("seq_id"), F.col("description")).alias("line"))
+
+    body = (numbered.filter(~F.col("is_header") & (F.col("_len") > 0))
+                    .join(records.select("file_id", "record_no", "start", "_first"), ["file_id", "record_no"], "inner")
+                    .withColumn("_rel", F.col("offset") - F.col("start")))
+    rel, length = F.col("_rel"), F.col("_len")
+    head_len = F.least(F.pmod(F.lit(width) - F.pmod(rel, F.lit(width)), F.lit(width)), length)
+    head = F.struct(F.floor(rel / F.lit(width)).cast("bigint").alias("k"), rel.alias("pos"),
+                    F.col("symbols").substr(F.lit(1), head_len.cast("int")).alias("piece"))
+    tail_start = rel + head_len
+    tail_text = F.col("symbols").substr(F.col("_head_len") + F.lit(1), F.length("symbols"))
+    tail_pieces = F.transform(_width_chunks(tail_text, width), lambda c, j: F.struct(
+        (F.floor(F.col("_tail_start") / F.lit(width)).cast("bigint") + j).alias("k"),
+        (F.col("_tail_start") + j * F.lit(width)).cast("bigint").alias("pos"),
+        c.alias("piece")))
+    pieces = (body.withColumn("_head_len", head_len.cast("int"))
+                  .withColumn("_tail_start", tail_start)
+                  .select("file_id", "_first", F.explode(F.concat(
+                      F.filter(F.array(head), lambda x: F.length(x["piece"]) > 0), tail_pieces)).alias("_p")))
+    grouped = pieces.groupBy("file_id", "_first", F.col("_p.k").alias("k")).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("_p.pos").alias("pos"), F.col("_p.piece").alias("piece")))).alias("_ps"))
+    seq_lines = grouped.select("file_id", (F.col("_first") + F.lit(1) + F.col("k")).alias("line_no"),
+                               F.array_join(F.transform("_ps", lambda x: x["piece"]), "").alias("line"))
+    return headers.unionByName(seq_lines)
 
 
 def write_fasta(lines: DataFrame, path: str) -> None:

@@ -40,7 +40,7 @@ READ_SEQUENCES_SQL = f"WITH {_RECORDS_CTE.strip()}\nSELECT * FROM records"
 
 
 def write_sequences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.fasta_lines(Q.read_sequences(_lines(spark, tables_dir)), width=WIDTH)
+    return Q.rewrap_fasta(_lines(spark, tables_dir), width=WIDTH)
 
 
 WRITE_SEQUENCES_SQL = f"""
