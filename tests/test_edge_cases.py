@@ -327,22 +327,42 @@ def test_interval_exports_write_one_folder_per_interval(spark, scratch_dir):
     from wattlab.plans.session_jobs import export_campaigns_to_files, export_sessions_to_files
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     export_campaigns_to_files(spark, tables, os.path.join(scratch_dir, "campaigns"))
-    folders = os.listdir(os.path.join(scratch_dir, "campaigns", "measurements"))
-    assert any(f.startswith("campaign_id=") for f in folders)
+    root = os.path.join(scratch_dir, "campaigns", "measurements")
+    folders = [f for f in os.listdir(root) if f.startswith("campaign_id=")]
+    assert folders
+    for folder in folders:
+        # Each part starts with the header; rows follow in export order,
+        # newest first with missing times first, across parts in name order.
+        rows = [line.split(",", 2) for line in _folder_lines(os.path.join(root, folder))
+                if not line.startswith("run_id,")]
+        times = [r[1] for r in rows]
+        keys = [(0, "") if t == "" else (1, "".join(chr(255 - ord(c)) for c in t)) for t in times]
+        assert keys == sorted(keys), folder
     failed = export_sessions_to_files(spark, tables, os.path.join(scratch_dir, "sessions"))
     assert failed.filter(F.col("summary").isNull()).count() <= failed.count()
 
 
+def _folder_lines(folder):
+    """Lines of a folder's part files read in name order."""
+    out = []
+    for name in sorted(f for f in os.listdir(folder) if f.startswith("part-")):
+        with open(os.path.join(folder, name)) as fh:
+            out += fh.read().splitlines()
+    return out
+
+
 def test_fasta_files_one_folder_per_file(spark, scratch_dir):
-    lines = _fasta(spark, ">ONE a\nACGT\n>TWO\nGG", file_id=7).unionByName(_fasta(spark, ">X\nT", file_id=8))
+    big = ">ONE a\n" + "\n".join("ACGT"[i % 4] * (1 + i % 5) for i in range(300)) + "\n>TWO\nGG"
+    lines = _fasta(spark, big, file_id=7).unionByName(_fasta(spark, ">X\nT", file_id=8))
     path = os.path.join(scratch_dir, "fasta")
-    Q.write_fasta(Q.fasta_lines(Q.read_sequences(lines), width=2), path)
+    rewritten = Q.fasta_lines(Q.read_sequences(lines), width=2)
+    Q.write_fasta(rewritten, path)
     folders = sorted(f for f in os.listdir(path) if f.startswith("file_id="))
     assert folders == ["file_id=7", "file_id=8"]
-    seven = os.path.join(path, "file_id=7")
-    parts = [f for f in os.listdir(seven) if f.startswith("part-")]
-    assert len(parts) == 1
-    assert open(os.path.join(seven, parts[0])).read().split("\n")[:5] == [">ONE a", "AC", "GT", ">TWO", "GG"]
+    for file_id in (7, 8):
+        want = [r.line for r in rewritten.filter(F.col("file_id") == file_id).orderBy("line_no").collect()]
+        assert _folder_lines(os.path.join(path, f"file_id={file_id}")) == want
+    assert _folder_lines(os.path.join(path, "file_id=8")) == [">X", "T"]
 
 
 def test_scan_fails_on_missing_column(spark):

@@ -168,9 +168,13 @@ def rewrap_fasta(lines: DataFrame, width: int = 60, block_size: int = 1 << 16) -
 
 
 def write_fasta(lines: DataFrame, path: str) -> None:
-    """One folder per file_id holding that file's lines in order; rows of a
-    file are sent to one task so a record never spans two files."""
-    (lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
+    """One folder per file_id holding that file's lines in order.
+
+    Lines are range-partitioned on (file_id, line_no), so a file larger than
+    one task's share is written by several tasks; its folder then holds
+    several part files, and their name order is line order.
+    """
+    (lines.repartitionByRange("file_id", "line_no").sortWithinPartitions("file_id", "line_no")
           .select("file_id", "line").write.mode("overwrite").partitionBy("file_id").text(path))
 
 
