@@ -152,6 +152,21 @@ def test_quartiles_interpolate_and_zero_iqr_flags_nothing(spark):
     assert C.flag_outliers(runs).filter("is_outlier").count() == 0
 
 
+def test_fences_per_signal_skip_nulls(spark):
+    energy, time = C.OUTLIER_SIGNALS
+    runs = _runs(spark, {("c", "fasta"): [1, 2, 3, 4, 100, None]})
+    rows = runs.collect()
+    # The last run also lacks a time; a cell with no value of a signal gets no row for it.
+    runs = spark.createDataFrame([(*r[:5], None if r[4] is None else r[5]) for r in rows], runs.schema)
+    runs = runs.unionByName(spark.createDataFrame([("x-1", T0, "go", "fasta", 7, None)], runs.schema))
+    got = {(r.language, r.signal): (r.q1, r.q3, r.iqr, r.low_fence, r.high_fence)
+           for r in C.outlier_fences(runs).collect()}
+    assert got[("c", energy)] == (2.0, 4.0, 2.0, -1.0, 7.0)
+    assert got[("c", time)] == (1000.0, 1000.0, 0.0, 1000.0, 1000.0)
+    assert got[("go", energy)] == (7.0, 7.0, 0.0, 7.0, 7.0)
+    assert ("go", time) not in got
+
+
 def test_value_on_fence_stays(spark):
     runs = _runs(spark, {("c", "fasta"): [1, 2, 3, 4, 7], ("go", "fasta"): [1, 2, 3, 4, 8]})
     flagged = {r.language for r in C.flag_outliers(runs).filter("is_outlier").collect()}

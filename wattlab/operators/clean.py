@@ -27,11 +27,32 @@ def _fence_test(value, q1, q3, k: float):
     return F.coalesce((iqr > F.lit(0)) & outside, F.lit(False))
 
 
+def outlier_fences(runs: DataFrame, signals: Sequence[str] = OUTLIER_SIGNALS, k: float = 1.5,
+                   keys: Sequence[str] = CELL) -> DataFrame:
+    """Box-plot fences per cell and signal, in raw units: one row per (cell,
+    signal) that has a non-NULL value, with q1, q3, iqr and
+    [q1 - k·iqr, q3 + k·iqr]. Quartiles interpolate linearly over the cell's
+    non-NULL values, repeats counted. A signal whose iqr is 0 flags nothing.
+
+    All signals come from one quantile pass (exact at any group size) and
+    are stacked, so the result is cells x signals rows.
+    """
+    keys = list(keys)
+    wide = multi_quantiles(runs, keys, {s: ((0.25, 0.75), (f"_{s}_q1", f"_{s}_q3")) for s in signals})
+    stacked = wide.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(s).alias("signal"), F.col(f"_{s}_q1").alias("q1"), F.col(f"_{s}_q3").alias("q3"))
+        for s in signals])).alias("_f"))
+    iqr = F.col("q3") - F.col("q1")
+    return (stacked.select(*keys, "_f.signal", "_f.q1", "_f.q3").filter(F.col("q1").isNotNull())
+                   .select(*keys, "signal", "q1", "q3", iqr.alias("iqr"),
+                           (F.col("q1") - F.lit(k) * iqr).alias("low_fence"),
+                           (F.col("q3") + F.lit(k) * iqr).alias("high_fence")))
+
+
 def flag_outliers(runs: DataFrame, signals: Sequence[str] = OUTLIER_SIGNALS, k: float = 1.5,
                   keys: Sequence[str] = CELL) -> DataFrame:
     """Add `is_outlier`: true when any signal lies outside its cell's
-    [Q1 - k·IQR, Q3 + k·IQR]. Quartiles interpolate linearly over the cell's
-    non-NULL values, repeats counted; a value on a fence stays.
+    [Q1 - k·IQR, Q3 + k·IQR] (see `outlier_fences`); a value on a fence stays.
 
     Fences are one row per cell and are joined back on the cell key, which
     the planner broadcasts when the cell table is small and shuffles

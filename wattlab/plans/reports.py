@@ -72,6 +72,23 @@ FLAG_OUTLIERS_SQL = with_measurements(
     f"SELECT run_id, measured_at, language, benchmark, {catalog.CPU_ENERGY}, {catalog.RUN_TIME}, is_outlier FROM flagged")
 
 
+def outlier_fences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cell, the quartiles and box-plot fences of CPU energy and run time
+    that decide which merged runs are outliers, in raw units."""
+    return C.outlier_fences(load_measurements(spark, tables_dir).merged)
+
+
+def _fences_sql(signal: str) -> str:
+    return (f"SELECT language, benchmark, '{signal}' AS signal, q1, q3, q3 - q1 AS iqr, "
+            f"q1 - 1.5 * (q3 - q1) AS low_fence, q3 + 1.5 * (q3 - q1) AS high_fence FROM ("
+            f"SELECT language, benchmark, quantile_cont({signal}, 0.25) AS q1, quantile_cont({signal}, 0.75) AS q3 "
+            f"FROM merged WHERE {signal} IS NOT NULL GROUP BY language, benchmark)")
+
+
+OUTLIER_FENCES_SQL = with_measurements(
+    "\nUNION ALL\n".join(_fences_sql(s) for s in (catalog.CPU_ENERGY, catalog.RUN_TIME)))
+
+
 def drop_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_measurements(spark, tables_dir).kept
 
