@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 
 #: The public split pattern of the rank files.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded pieces that one Python process remembers; the store is emptied when full.
-REMEMBERED = 300_000
+#: Encoded pieces in each of the two generations that one Python process remembers.
+REMEMBERED = 500_000
 #: Longer pieces are encoded anew each time.
 REMEMBERED_LENGTH = 64
 #: Rows in one output batch.
@@ -48,6 +48,7 @@ class BytePairCodec(dict):
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks = ranks
+        self.older: dict[str, bytes] = {}
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(PIECES).findall
         self.matcher = ahocorasick.Automaton()
@@ -58,10 +59,13 @@ class BytePairCodec(dict):
         self.shorter = lru_cache(maxsize=None)(self._shorter)
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.piece_ids(piece.encode("utf-8"))
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+        packed = self.older.get(piece)
+        if packed is None:
+            ids = self.piece_ids(piece.encode("utf-8"))
+            packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED:  # pieces in use come back from the older generation
+                self.older = dict(self)
                 self.clear()
             self[piece] = packed
         return packed
@@ -80,10 +84,11 @@ class BytePairCodec(dict):
             longest[end - length + 1] = rank  # later ends are longer matches of the same start
         ids: list[int] = []
         dead: set[int] = set()
+        tokens, may_follow, size = self.tokens, self.may_follow, len(piece)
         at, token = 0, longest[0]
-        while at < len(piece):
-            end = at + len(self.tokens[token])
-            if end not in dead and (not ids or self.may_follow(ids[-1], token)):
+        while at < size:
+            end = at + len(tokens[token])
+            if end not in dead and (not ids or may_follow(ids[-1], token)):
                 ids.append(token)
                 at = end
                 token = longest.get(at)
@@ -92,7 +97,7 @@ class BytePairCodec(dict):
             else:
                 dead.add(at)
                 token = ids.pop()
-                at -= len(self.tokens[token])
+                at -= len(tokens[token])
         return ids
 
     def _shorter(self, token: int) -> int | None:
