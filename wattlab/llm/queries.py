@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlab.llm import byte_pair, exact_copies
+from wattlab.llm import byte_pair, exact_copies, shingle_join
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,3 +28,9 @@ def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents have equal texts, and which one of each group stays."""
     groups = exact_copies.exact_copies(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return groups.select("doc.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word n-grams."""
+    docs = _table(spark, tables_dir, "documents")
+    return shingle_join.similar_documents(docs, width=4, percent=85)
