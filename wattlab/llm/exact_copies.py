@@ -30,37 +30,37 @@ def ascii_lower(text: Column) -> Column:
             .otherwise(F.translate(text, UPPER, LOWER)))
 
 
-def exact_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def exact_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text", carry: list[str] | None = None) -> DataFrame:
     """Group the rows of a stored table by equal text, A-Z lower-cased.
 
-    Returns one row per input row: `doc` (the input row without its text),
+    Returns one row per input row: `doc` (the columns in `carry`, by default all),
     `keep_id`, `group_size`, `kept` and `text_sha256` of the normalised text.
     Of equal texts the row with the largest id stays; null ids come last, and of
     rows that also share the id one stays. Null and empty texts are equal. An
     empty table gives no rows.
     """
-    others = [F.col(f"`{c}`") for c in docs.columns if c != text]
+    carried = [F.col(f"`{c}`") for c in carry or docs.columns]
     normal = ascii_lower(F.col(f"`{text}`"))
     rows = docs.select(
-        F.struct(*others).alias("doc"), F.monotonically_increasing_id().alias("row"), F.lit(-1).cast("long").alias("part"),
+        F.struct(*carried).alias("doc"), F.col(f"`{id_column}`").alias("id"), F.monotonically_increasing_id().alias("row"), F.lit(-1).cast("long").alias("part"),
         normal.cast("binary").alias("rest"), F.sha2(normal.cast("binary"), 256).alias("text_sha256"))
     settled, width = [], FIRST_BYTES
     while True:
         rows = rows.withColumn("digit", F.substring("rest", 1, width))
         shared = saved(
             rows.groupBy("part", "digit")
-            .agg(F.max(F.struct(F.col(f"doc.`{id_column}`").alias("id"), "row")).alias("keeper"), F.count("*").alias("size"))
+            .agg(F.max(F.struct("id", "row")).alias("keeper"), F.count("*").alias("size"))
             .filter("size > 1"), "radix-parts")
         split = saved(
             rows.join(shared, ["part", "digit"], "left")
             .withColumn("open", (F.col("size") > 1) & (F.octet_length("digit") == width))
-            .select("doc", "row", F.coalesce("keeper.row", "row").alias("part"),
+            .select("doc", "id", "row", F.coalesce("keeper.row", "row").alias("part"),
                     F.when(F.col("open"), F.expr(f"substring(rest, {width + 1})")).alias("rest"), "text_sha256",
-                    F.coalesce("keeper.id", F.when(F.col("size").isNull(), F.col(f"doc.`{id_column}`"))).alias("keep_id"),
+                    F.when(F.col("size").isNull(), F.col("id")).otherwise(F.col("keeper.id")).alias("keep_id"),
                     F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
                     F.coalesce("open", F.lit(False)).alias("open")), "radix-rows")
         settled.append(split.filter("not open"))
-        rows = split.filter("open").select("doc", "row", "part", "rest", "text_sha256")
+        rows = split.filter("open").select("doc", "id", "row", "part", "rest", "text_sha256")
         if rows.isEmpty():
             break
         width *= GROWTH

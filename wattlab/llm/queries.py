@@ -7,7 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlab.llm import byte_pair, exact_copies, shingle_join
+from wattlab.llm import (byte_pair, decontamination, exact_copies, language_id, license_scan, main_text,
+                         repeated_bytes, repeated_sentences, shingle_join, url_reputation)
+from wattlab.llm.url_reputation import Rule
+
+#: Verdicts on hosts and paths that come before any reputation.
+URL_RULES = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
+             Rule("block", "net", "/es/"), Rule("block", "net", "/fr/")]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,7 +32,7 @@ def token_digests(spark: SparkSession, tables_dir: str, ranks_path: str | None =
 
 def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents have equal texts, and which one of each group stays."""
-    groups = exact_copies.exact_copies(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    groups = exact_copies.exact_copies(_table(spark, tables_dir, "documents"), carry=["doc_id"])
     return groups.select("doc.doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
@@ -34,3 +40,52 @@ def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word n-grams."""
     docs = _table(spark, tables_dir, "documents")
     return shingle_join.similar_documents(docs, width=4, percent=85)
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled documents that are not held out."""
+    docs = _table(spark, tables_dir, "documents").withColumn(
+        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True)))
+    model = language_id.fit(docs.filter("not held_out"))
+    named = language_id.identify(docs, model, carry=["doc_id", "held_out"])
+    return named.select("doc.doc_id", "doc.held_out", "lang_pred", "score", "ambiguous")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or paraphrased."""
+    found = decontamination.find_leaks(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), carry=["doc_id"])
+    return found.select("doc.doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that lose sentences because an earlier one has the same passage, with what is left of them."""
+    cut = repeated_sentences.without_repeated_sentences(_table(spark, tables_dir, "documents"), carry=["doc_id"])
+    return cut.filter(F.size("removed") > 0).select(
+        "doc.doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.col("kept").cast("string").alias("text"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur more than once."""
+    cut = repeated_bytes.without_repeated_bytes(_table(spark, tables_dir, "documents"), length=200, carry=["doc_id"])
+    return cut.select("doc.doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    found = license_scan.scan_licenses(_table(spark, tables_dir, "documents"), carry=["doc_id"])
+    return found.select("doc.doc_id", F.explode("licenses").alias("found")).select("doc_id", "found.*")
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and why."""
+    return url_reputation.judge_urls(_table(spark, tables_dir, "pages"), URL_RULES, carry=["page_id"]).select("doc.page_id", "host", "path", "rule", "verdict", "bad_share", "bad_share_bound")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, tables_dir, "pages")
+    texts = main_text.extract_main_text(pages, main_text.fit(pages), carry=["page_id", "url"])
+    return texts.select("doc.page_id", "doc.url", "text", F.char_length("text").cast("long").alias("n_chars"))
