@@ -188,12 +188,15 @@ def without_repeated_bytes(docs: DataFrame, length: int = 200, text: str = "text
     short = length // 6
     docs = numbered(docs, text, carry)
     pieces = saved(_pieces(docs, length, short), "byte-pieces")
+    anchors = pieces.groupBy("anchor").agg(F.count("*").alias("times")).filter("times > 1").select("anchor")
+    pieces = saved(pieces.join(anchors, "anchor", "left_semi"), "shared-byte-pieces")  # no window of the others has an equal
     kinds = saved(pieces.groupBy("anchor", "content", "n", "at").agg(F.count("*").alias("times"), F.min(F.struct("row", "start")).alias("first")), "byte-piece-kinds")
     equal = pieces.join(kinds.filter("times > 1").select("anchor", "content", "n", "at"), ["anchor", "content", "n", "at"], "left_semi")
     whole = equal.select("row", "start", (F.col("start") + F.col("n") + (length - 1)).alias("end"))
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("times").alias("least")).filter("kinds > 1 and least = 1").select("anchor")
     unlike = kinds.join(mixed, "anchor", "left_semi").select("first.row", "first.start", "n", "at", (F.col("times") == 1).alias("single"))
-    read = unlike.join(docs.select("row", "text"), "row").select(
-        "row", "start", "n", "at", "single", F.expr(f"substring(cast(text as binary), cast(start + 1 as int), n + {length - 1})").alias("bytes"))
+    # With the same columns as below, the texts are shuffled once for both joins.
+    read = unlike.join(docs, "row").select(
+        "row", "start", "n", "at", "single", F.expr(f"substring(cast(text as binary), cast(start + 1 as int), n + {length - 1})").alias("bytes"), "doc")
     partly = _sorted_repeats(_narrowed(read, length, short), length)
-    return without_spans(docs, saved(whole.union(partly), "repeated-bytes"))
+    return without_spans(docs, whole.union(partly))

@@ -16,5 +16,5 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     DataFrame is read lazily.
     """
     path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
