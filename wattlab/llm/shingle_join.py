@@ -102,6 +102,28 @@ def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def _fitting(pairs: DataFrame, traits: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs `a, b` whose sizes and bitmaps allow them to be similar enough."""
+    both = (pairs.join(traits.select(F.col("node").alias("a"), F.col("n").alias("n1"), F.col("bits").alias("bits1")), "a")
+            .join(traits.select(F.col("node").alias("b"), F.col("n").alias("n2"), F.col("bits").alias("bits2")), "b")
+            .filter((100 * F.least("n1", "n2") >= percent * F.greatest("n1", "n2"))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = []
+            for n, bits in (("n1", "bits1"), ("n2", "bits2")):
+                n, bits = batch.column(n).to_numpy(), _bitmaps(batch.column(bits))
+                sides.append((bits, n, n, *([np.arange(len(n)) + len(n) * len(sides)] * 2), n - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)))
+            fit = _possible(*sides, np.arange(batch.num_rows), np.arange(batch.num_rows), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(fit))
+
+    return both.select("a", "b", "n1", "n2", "bits1", "bits2").mapInArrow(run, "a long, b long")
+
+
+def _bitmaps(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, BITS // 64)
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs `a, b` whose whole sets are similar enough. Each `a` meets its partners in pieces of bounded size."""
     salted = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(16)))
@@ -190,7 +212,7 @@ def _unlinked_pairs(members: DataFrame, percent: int) -> DataFrame:
 
     def compared(rows: pa.Table) -> pa.RecordBatch:
         node, n, component, block = (rows[c].to_numpy() for c in ("node", "n", "component", "block"))
-        bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(-1, BITS // 64)
+        bits = _bitmaps(rows["bits"])
         i, j = rows["i"][0].as_py(), rows["j"][0].as_py()
         sides = [np.flatnonzero(block == x) for x in ({i, j} if i != j else {i})]
         trees = [SignatureTree(n[s], component[s], bits[s]) for s in sides if len(s)]
@@ -237,18 +259,21 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     nodes = saved(sets.filter("n > 0").groupBy("n", "f1", "f2").agg(F.min("row").alias("node")), "shingle-nodes")
     tokens = (sets.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
               .select(F.explode("prefix").alias("token"), F.col("row").alias("node")))
-    groups = saved(tokens.groupBy("token").agg(F.count("*").alias("size"), F.min("node").alias("centre")).filter("size > 1"), "shingle-groups")
+    groups = tokens.groupBy("token").agg(F.count("*").alias("size"), F.min("node").alias("centre")).filter("size > 1")
     members = saved(tokens.join(groups, "token"), "shingle-members")
     involved = members.select(F.col("node").alias("row")).distinct()
     texts = saved(docs.select("row", "text").join(involved, "row", "left_semi"), "shingle-texts")
 
     first = members.filter("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    links = saved(_similar(first, texts, width, percent), "shingle-links")
+    traits = sets.select(F.col("row").alias("node"), "n", "bits")
+    links = saved(_similar(_fitting(first, traits, percent), texts, width, percent), "shingle-links")
     linked = saved(connected_components(links), "shingle-components")
 
     named = members.join(linked, "node", "left").select("token", "size", "node", F.coalesce("component", "node").alias("component"))
-    mixed = named.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("token")
-    traits = sets.select(F.col("row").alias("node"), "n", "bits")
+    # A group of two has been compared whole; of groups with the same nodes one is enough.
+    mixed = (named.filter("size > 2").groupBy("token", "size")
+             .agg(F.min("component").alias("x"), F.max("component").alias("y"), F.bit_xor(F.xxhash64("node")).alias("nodes"), F.min("node").alias("first"))
+             .filter("x <> y").groupBy("size", "nodes", "first").agg(F.min("token").alias("token")).select("token"))
     rest = _unlinked_pairs(named.join(mixed, "token", "left_semi").join(traits, "node"), percent)
     more = saved(_similar(rest.join(first, ["a", "b"], "left_anti"), texts, width, percent), "shingle-links")
 
