@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlab.llm import hashed_text as ht
@@ -33,6 +33,8 @@ FANOUT, BLOCK, AT_ONCE = 8, 4096, 50_000
 COUNTED = 200_000
 #: N-grams that a task counts before it passes the repeated ones on.
 BUFFERED = 4_000_000
+#: Bits of the map that tells which texts a comparison needs.
+SLOTS = 1 << 23
 TOKEN = np.uint64(12)
 
 
@@ -124,12 +126,32 @@ def _bitmaps(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, BITS // 64)
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _texts_for(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The texts that the pairs need, and few others, picked before they move by a bitmap of fixed size."""
+    def slot(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(SLOTS))
+
+    needed = pairs.select(slot("a").alias("slot")).union(pairs.select(slot("b"))).distinct()
+    maps = needed.groupBy((F.col("slot") / 32768).cast("int").alias("part")).agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits")).collect()
+    wanted = np.zeros((SLOTS // 32768, 4096), np.uint8)
+    for r in maps:
+        wanted[r.part] = np.frombuffer(r.bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(wanted.ravel())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("slot").to_numpy()
+            yield batch.select(["row", "text"]).filter(pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
+
+    return docs.select("row", "text", slot("row").alias("slot")).mapInArrow(run, "row long, text string")
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs `a, b` whose whole sets are similar enough. Each `a` meets its partners in pieces of bounded size."""
     salted = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(16)))
     roles = (salted.select(F.col("b").alias("row"), "a", "part", F.lit(1).alias("role"))
              .union(salted.select(F.col("a").alias("row"), "a", "part", F.lit(0).alias("role")).distinct()))
-    met = texts.join(roles, "row").repartition("a", "part").sortWithinPartitions("a", "part", "role")
+    met = _texts_for(pairs, docs).join(roles, "row").repartition("a", "part").sortWithinPartitions("a", "part", "role")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centre = np.zeros(0, np.uint64)
@@ -261,12 +283,10 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "t
               .select(F.explode("prefix").alias("token"), F.col("row").alias("node")))
     groups = tokens.groupBy("token").agg(F.count("*").alias("size"), F.min("node").alias("centre")).filter("size > 1")
     members = saved(tokens.join(groups, "token"), "shingle-members")
-    involved = members.select(F.col("node").alias("row")).distinct()
-    texts = saved(docs.select("row", "text").join(involved, "row", "left_semi"), "shingle-texts")
 
     first = members.filter("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
     traits = sets.select(F.col("row").alias("node"), "n", "bits")
-    links = saved(_similar(_fitting(first, traits, percent), texts, width, percent), "shingle-links")
+    links = saved(_similar(saved(_fitting(first, traits, percent), "shingle-pairs"), docs, width, percent), "shingle-links")
     linked = saved(connected_components(links), "shingle-components")
 
     named = members.join(linked, "node", "left").select("token", "size", "node", F.coalesce("component", "node").alias("component"))
@@ -275,7 +295,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "t
              .agg(F.min("component").alias("x"), F.max("component").alias("y"), F.bit_xor(F.xxhash64("node")).alias("nodes"), F.min("node").alias("first"))
              .filter("x <> y").groupBy("size", "nodes", "first").agg(F.min("token").alias("token")).select("token"))
     rest = _unlinked_pairs(named.join(mixed, "token", "left_semi").join(traits, "node"), percent)
-    more = saved(_similar(rest.join(first, ["a", "b"], "left_anti"), texts, width, percent), "shingle-links")
+    more = saved(_similar(saved(rest.join(first, ["a", "b"], "left_anti"), "shingle-pairs"), docs, width, percent), "shingle-links")
 
     linked = connected_components(links.union(more))
     placed = (sets.select("row", "id", "n", "f1", "f2").join(nodes, ["n", "f1", "f2"], "left")
