@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 #: The public split pattern of the rank files.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces in each of the two generations that one Python process remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: Longer pieces are encoded anew each time.
 REMEMBERED_LENGTH = 64
 #: Rows in one output batch.
@@ -55,7 +55,7 @@ class BytePairCodec(dict):
         for token, rank in ranks.items():
             self.matcher.add_word(token.decode("latin-1"), (len(token), rank))
         self.matcher.make_automaton()
-        self.may_follow = lru_cache(maxsize=1_000_000)(self._may_follow)
+        self.may_follow = lru_cache(maxsize=200_000)(self._may_follow)
         self.shorter = lru_cache(maxsize=None)(self._shorter)
 
     def __missing__(self, piece: str) -> bytes:
