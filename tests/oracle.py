@@ -13,7 +13,7 @@ def _norm(v):
         return None
     if isinstance(v, float):
         if math.isnan(v):
-            return None
+            return "NaN"
         return float(f"{v:.9g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:

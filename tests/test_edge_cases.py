@@ -384,3 +384,43 @@ def test_scan_fails_on_missing_column(spark):
     from wattlab.sources.tables import enforce_schema
     with pytest.raises(ValueError):
         enforce_schema(spark.createDataFrame([("r",)], "run_id string"), PHASE_STATS_SCHEMA, "phase_stats")
+
+
+def test_spectral_norm_of_large_and_small_matrices(spark):
+    sizes = [1e-5, 1e4, 1e5, 1e8, 0.0]
+    entries = spark.createDataFrame([(i, 0, 0, v) for i, v in enumerate(sizes)], "matrix_id long, i long, j long, v double")
+    from wattlab.operators.matrix import spectral_norm
+    found = {r.matrix_id: r.norm for r in spectral_norm(spark, entries).collect()}
+    assert [found[i] for i in range(4)] == pytest.approx(sizes[:4], rel=1e-9) and found[4] is None
+
+
+def test_text_after_or_around_a_payload_is_quarantined(spark):
+    from wattlab.operators.payloads import decode_metrics
+    # Deliberately broken payloads, made up for the test.
+    bad = ['{"a":1} xyz', '{"a":1}{"b":2}', "{'a':1}", '{"a":1}}', '{"a":1},{"b":2}', "[1]", "1"]
+    good = ['{"a":1}', ' {"a": 1,\n "b": null} ', "{}", None, ""]
+    df = spark.createDataFrame([("r", str(i), t) for i, t in enumerate(bad + good)], "run_id string, phase string, metrics string")
+    decoded, quarantine = decode_metrics(df)
+    assert sorted(r.text for r in quarantine.collect()) == sorted(bad)
+    assert sorted(len(r.metrics) for r in decoded.collect()) == [0, 0, 0, 1, 2]
+
+
+def test_grids_have_a_column_for_every_benchmark(spark):
+    from wattlab.operators.clean import run_count_matrix
+    row = run_count_matrix(spark.createDataFrame([("go", "fibonacci", 3)], "language string, benchmark string, n_runs long")).first()
+    assert row.fibonacci == 3 and row.fasta == 0
+
+
+def test_export_files_compressed_or_upper_case_and_bad_cells(spark, scratch_dir):
+    import gzip
+    from wattlab.sources.measurement_files import read_measurements
+    head = "run_id,measured_at,language,benchmark,x__uj\n"
+    with gzip.open(os.path.join(scratch_dir, "a.csv.gz"), "wt") as f:
+        f.write(head + "r1,2026-02-01 00:00:00,go,fasta,5\n")
+    with open(os.path.join(scratch_dir, "B.CSV"), "w") as f:
+        f.write(head + "r2,2026-02-01 00:00:00,go,fasta,\n")
+    assert {(r.run_id, r.x__uj) for r in read_measurements(spark, scratch_dir).collect()} == {("r1", 5), ("r2", None)}
+    with open(os.path.join(scratch_dir, "c.csv"), "w") as f:
+        f.write(head + "r3,2026-02-01 00:00:00,go,fasta,many\n")
+    with pytest.raises(Exception):
+        read_measurements(spark, scratch_dir).collect()

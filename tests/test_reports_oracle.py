@@ -13,7 +13,7 @@ NAMES = [
     "normalized_ranking", "ratio_to_winner", "ratio_to_baseline", "winner_spread", "pairwise_ratios",
     "near_winner_cluster", "threshold_tiers", "median_quadrants", "benchmark_summary", "runs_with_means",
     "with_display_names", "with_execution_model", "slice_cells", "write_results", "run_count_matrix", "energy_grid",
-    "outlier_fences",
+    "outlier_fences", "select_all_metrics", "language_quadrants", "disk_time_quadrants",
 ]
 
 

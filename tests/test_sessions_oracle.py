@@ -14,6 +14,7 @@ CASES = [
     ("session_export", ["phase_stats", "measure_runs", "run_logs"]),
     ("payload_quarantine", ["phase_payloads"]),
     ("unresolved_requests", ["measure_runs"]),
+    ("payload_rejects", ["phase_payloads"]),
     ("session_rejects", ["phase_stats", "measure_runs", "run_logs"]),
 ]
 

@@ -136,10 +136,17 @@ def run_count_histogram(counts: DataFrame) -> DataFrame:
     return counts.groupBy("n_runs").agg(F.count(F.lit(1)).alias("cells"))
 
 
-def run_count_matrix(counts: DataFrame, benchmarks: Sequence[str] = catalog.MEASURED_BENCHMARKS) -> DataFrame:
-    """Language × benchmark run counts; an absent cell is 0."""
-    pivot = counts.groupBy("language").pivot("benchmark", list(benchmarks)).agg(F.sum("n_runs"))
-    return pivot.fillna(0, subset=list(benchmarks))
+def benchmark_columns(df: DataFrame, first: Sequence[str] = catalog.MEASURED_BENCHMARKS) -> list[str]:
+    """The usual benchmarks, then any other that `df` holds, by name."""
+    others = df.filter(F.col("benchmark").isNotNull() & ~F.col("benchmark").isin(*first)).select("benchmark").distinct()
+    return [*first, *sorted(r.benchmark for r in others.collect())]
+
+
+def run_count_matrix(counts: DataFrame) -> DataFrame:
+    """Language × benchmark run counts, one column for every benchmark; an absent cell is 0."""
+    benchmarks = benchmark_columns(counts)
+    pivot = counts.groupBy("language").pivot("benchmark", benchmarks).agg(F.sum("n_runs"))
+    return pivot.fillna(0, subset=benchmarks)
 
 
 def box_stats(flagged: DataFrame, metric: str = catalog.CPU_ENERGY, divisor: float = 1e6,
@@ -176,6 +183,15 @@ def box_stats(flagged: DataFrame, metric: str = catalog.CPU_ENERGY, divisor: flo
     )
 
 
+def select_all_metrics(df: DataFrame, keywords: Sequence[str], id_cols: Sequence[str] = catalog.ID_COLUMNS) -> DataFrame:
+    """Ids and every other column whose name contains any keyword, once and in input order."""
+    names = [c for c in df.columns if c not in id_cols]
+    for kw in keywords:
+        if not any(kw in c for c in names):
+            raise ValueError(f"no column contains {kw!r}")
+    return df.select(*id_cols, *[c for c in names if any(kw in c for kw in keywords)])
+
+
 def select_metrics(df: DataFrame, keywords: Sequence[str], id_cols: Sequence[str] = catalog.ID_COLUMNS) -> DataFrame:
     """Ids and, per keyword, the first column (in input order) containing it."""
     picked = []

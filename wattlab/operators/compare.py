@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wattlab import catalog
 from wattlab.functions import expressions as X
+from wattlab.operators.clean import benchmark_columns
 
 CPU = catalog.CPU_ENERGY_J
 TIME = catalog.TIME_S
@@ -175,6 +176,18 @@ def median_quadrants(cells: DataFrame, x: str = TIME, y: str = CPU, by: str = "b
               .withColumn("costly", F.col("cpu_energy_j") > F.col("median_energy_j"))
 
 
+def language_quadrants(means: DataFrame) -> DataFrame:
+    """Each language's mean time and CPU energy beside the medians of all languages; a value on the median counts as low."""
+    points = median_quadrants(means.withColumn("all", F.lit(1)), "time_s", "cpu_energy_j", "all")
+    return points.drop("all")
+
+
+def disk_time_quadrants(cells: DataFrame, benchmarks: Sequence[str] = catalog.IO_HEAVY_BENCHMARKS) -> DataFrame:
+    """Each input-reading cell's time and disk read beside the benchmark's medians: do heavy readers also run longer?"""
+    points = median_quadrants(cells.filter(F.col("benchmark").isin(*benchmarks)), TIME, catalog.DISK_READ_MB)
+    return points.withColumnsRenamed({"cpu_energy_j": "disk_read_mb", "median_energy_j": "median_read_mb", "costly": "reads_more"})
+
+
 def benchmark_summary(cells: DataFrame, decimals: int = 4) -> DataFrame:
     """Mean CPU energy, time, memory energy and CPU carbon, rounded half to even."""
     r = lambda c, n: X.round_half_even(F.col(c), decimals).alias(n)
@@ -192,9 +205,9 @@ def runs_with_means(clean: DataFrame, cells: DataFrame, metric: str = CPU) -> Da
                          "cell_mean_j", "cell_position")
 
 
-def metric_matrix(cells: DataFrame, metric: str = CPU, benchmarks: Sequence[str] = catalog.MEASURED_BENCHMARKS) -> DataFrame:
-    """Language × benchmark table of one metric; an absent cell is NULL."""
-    return cells.groupBy("language").pivot("benchmark", list(benchmarks)).agg(F.max(metric))
+def metric_matrix(cells: DataFrame, metric: str = CPU) -> DataFrame:
+    """Language × benchmark table of one metric, one column for every benchmark; an absent cell is NULL."""
+    return cells.groupBy("language").pivot("benchmark", benchmark_columns(cells)).agg(F.max(metric))
 
 
 def with_display_names(cells: DataFrame) -> DataFrame:

@@ -26,10 +26,6 @@ from wattlab.functions import expressions as X
 FACT_COLUMNS = ("run_id", "phase", "metric", "detail_name", "unit", "type", "value", "created_at")
 RECORD_COLUMNS = ("run_id", "phase", "measured_at", "language", "benchmark", "metrics")
 
-# Upper bound on the number of distinct metric keys brought to the driver to
-# name the export's columns; keys are schema-sized, so more means bad input.
-MAX_METRIC_KEYS = 10_000
-
 
 # -- filters ---------------------------------------------------------------
 
@@ -234,12 +230,9 @@ def metric_keys(facts: DataFrame) -> DataFrame:
     return keys.withColumn("position", F.row_number().over(Window.orderBy("key")).cast("int"))
 
 
-def collect_metric_keys(facts: DataFrame, cap: int = MAX_METRIC_KEYS) -> list[str]:
-    """The global header as a Python list (schema-sized, capped)."""
-    rows = metric_keys(facts).orderBy("position").select("key").limit(cap + 1).collect()
-    if len(rows) > cap:
-        raise ValueError(f"more than {cap} distinct metric keys; pass a key list or keep the map form")
-    return [r.key for r in rows]
+def collect_metric_keys(facts: DataFrame) -> list[str]:
+    """The global header as a Python list, as long as the metric schema."""
+    return [r.key for r in metric_keys(facts).orderBy("position").select("key").collect()]
 
 
 def widen_metrics(records: DataFrame, keys: Sequence[str], id_cols: Sequence[str] = ("run_id", "measured_at", "language", "benchmark")) -> DataFrame:

@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,24 +83,27 @@ def spectral_norm(spark: SparkSession, entries: DataFrame, rounds: int = 10, dec
     each round sets v = AᵀA u, then u = AᵀA v; the estimate is
     √(u·v / v·v), NULL when v·v is 0.
 
-    The summed entries are persisted for all rounds and each round's result
-    is written as a table under the session's checkpoint directory and read
-    back, so the lineage stays one round long, each round is computed once,
-    and a lost executor replays at most one round.
+    Before each round u is divided by its largest absolute value, which leaves
+    the estimate as it is and keeps large and small matrices within range. The
+    summed entries and each round's vectors are written as tables under the
+    session's checkpoint directory, so the lineage stays one round long and a
+    lost executor replays at most one round.
     """
     work = os.path.join(checkpoint_dir(spark), f"power-iteration-{uuid.uuid4().hex}")
-    a = matrix_entries(entries).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(os.path.join(work, name))
+        return spark.read.parquet(os.path.join(work, name))
+
+    a = stored(matrix_entries(entries), "entries")
     matrices = entries.select("matrix_id").distinct()
-    u = ones_vector(a)
-    v = u
+    u = v = ones_vector(a)
     for r in range(rounds):
-        v = gram_multiply(a, u)
-        path = os.path.join(work, f"round-{r}")
-        gram_multiply(a, v).write.mode("overwrite").parquet(path)
-        u = spark.read.parquet(path)
-    uv = _dot(u, v, "uv")
-    vv = _dot(v, v, "vv")
-    est = uv.join(vv, "matrix_id", "inner").select(
+        largest = u.groupBy("matrix_id").agg(F.max(F.abs("x")).alias("_m")).filter("_m > 0")
+        v = stored(gram_multiply(a, u.join(largest, "matrix_id").select("matrix_id", "j", (F.col("x") / F.col("_m")).alias("x"))), f"v-{r}")
+        u = stored(gram_multiply(a, v), f"u-{r}")
+    vv = v.groupBy("matrix_id").agg(F.sum(F.col("x") * F.col("x")).alias("vv"))
+    est = _dot(u, v, "uv").join(vv, "matrix_id").select(
         "matrix_id", F.when(F.col("vv") != 0, F.sqrt(F.col("uv") / F.col("vv"))).alias("_n"))
     return matrices.join(est, "matrix_id", "left").select(
         "matrix_id", round_half_even(F.col("_n"), decimals).alias("norm"))

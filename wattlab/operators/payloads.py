@@ -19,7 +19,12 @@ METRICS_TYPE = "map<string,bigint>"
 def _classified(df: DataFrame, column: str) -> DataFrame:
     text = F.col(column)
     empty = text.isNull() | trim_ws(text).isin("", "null")
-    parsed = F.from_json(text, METRICS_TYPE)
+    # The parser takes the first value of a text and ignores the rest. Text that
+    # is one JSON object decodes both inside a list and inside another object.
+    strict = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{METRICS_TYPE}>", strict)
+    held = F.from_json(F.concat(F.lit('{"m":'), text, F.lit("}")), f"struct<m:{METRICS_TYPE}>", strict)["m"]
+    parsed = F.when((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull(), held)
     return (df.withColumn("_empty", empty)
               .withColumn("_parsed", F.when(~F.col("_empty"), parsed))
               .withColumn("_invalid", ~F.col("_empty") & F.col("_parsed").isNull()))
@@ -47,6 +52,18 @@ def decode_metrics(df: DataFrame, column: str = "metrics", strict: bool = False)
     return decoded, quarantine
 
 
+def payload_rejects(payloads: DataFrame) -> DataFrame:
+    """Every (run, phase) that the payload export leaves out, with the reason.
+
+    The label is judged first; a phase whose label resolves is left out only if
+    none of its texts decodes.
+    """
+    phases = _classified(payloads, "metrics").groupBy("run_id", "phase").agg(F.bool_and("_invalid").alias("_undecoded"))
+    judged = E.with_resolution(phases)
+    reason = F.when(F.col("status") != "ok", F.col("status")).when(F.col("_undecoded"), F.lit("invalid payload"))
+    return judged.select("run_id", "phase", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
 def export_payloads(payloads: DataFrame, on_malformed: str = "reject") -> tuple[DataFrame, DataFrame, DataFrame]:
     """Decoded payloads → one resolved record per (run, phase):
     (records, rejects, quarantine).

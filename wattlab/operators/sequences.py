@@ -63,7 +63,7 @@ def numbered_lines(lines: DataFrame, block_size: int = 1 << 16) -> DataFrame:
 
 def header_fields(header_line):
     """(seq_id, description) of a header line."""
-    body = F.substring(header_line, 2, 1 << 30)
+    body = header_line.substr(F.lit(2), F.length(header_line))
     seq_id = F.regexp_extract(body, r"^(\S*)", 1)
     description = F.regexp_replace(F.regexp_replace(body, r"^\S*", ""), r"^\s+|\s+$", "")
     return seq_id, description

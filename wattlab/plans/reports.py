@@ -139,6 +139,16 @@ def select_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 SELECT_METRICS_SQL = with_measurements(f"SELECT run_id, measured_at, language, benchmark, {CPU_J}, {TIME_S}, {MEM_J} FROM clean")
 
 
+def select_all_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every energy and run time column of the merged runs."""
+    return C.select_all_metrics(load_measurements(spark, tables_dir).merged, ["energy", "phase_time"])
+
+
+SELECT_ALL_METRICS_SQL = with_measurements(
+    "SELECT run_id, measured_at, language, benchmark, "
+    + ", ".join(m for m in catalog.MERGED_METRICS if "energy" in m or "phase_time" in m) + " FROM merged")
+
+
 def run_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.run_counts(load_measurements(spark, tables_dir).clean, min_runs=5)
 
@@ -362,6 +372,31 @@ SELECT *, time_s > median_time_s AS slow, cpu_energy_j > median_energy_j AS cost
 """)
 
 
+def language_quadrants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.language_quadrants(K.language_means(_cells(spark, tables_dir)))
+
+
+LANGUAGE_QUADRANTS_SQL = with_measurements(f"""
+, p AS (SELECT language, avg({TIME_S}) AS time_s, avg({CPU_J}) AS cpu_energy_j FROM cells GROUP BY language
+        HAVING avg({TIME_S}) IS NOT NULL AND avg({CPU_J}) IS NOT NULL),
+m AS (SELECT *, median(time_s) OVER () AS median_time_s, median(cpu_energy_j) OVER () AS median_energy_j FROM p)
+SELECT *, time_s > median_time_s AS slow, cpu_energy_j > median_energy_j AS costly FROM m
+""")
+
+
+def disk_time_quadrants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.disk_time_quadrants(_cells(spark, tables_dir))
+
+
+DISK_TIME_QUADRANTS_SQL = with_measurements(f"""
+, p AS (SELECT benchmark, language, {TIME_S} AS time_s, {catalog.DISK_READ_MB} AS disk_read_mb FROM cells
+        WHERE benchmark IN ('k-nucleotide', 'regex-redux') AND {TIME_S} IS NOT NULL AND {catalog.DISK_READ_MB} IS NOT NULL),
+m AS (SELECT *, median(time_s) OVER (PARTITION BY benchmark) AS median_time_s,
+              median(disk_read_mb) OVER (PARTITION BY benchmark) AS median_read_mb FROM p)
+SELECT *, time_s > median_time_s AS slow, disk_read_mb > median_read_mb AS reads_more FROM m
+""")
+
+
 def benchmark_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.benchmark_summary(_cells(spark, tables_dir))
 
@@ -449,9 +484,9 @@ UNION ALL SELECT 'cells', benchmark, count(*) FROM cells GROUP BY benchmark
 # -- composite reports -----------------------------------------------------------
 
 def benchmark_deep_dive(clean: DataFrame, cells: DataFrame, factor: float = 2.0) -> DataFrame:
-    """One row per cell with everything a per-benchmark study shows: its
-    position, run count, rounded means, ratios to the winner, median
-    quadrant and near-winner tier. All inputs are cell-sized; windows are
+    """One row per clean run beside everything a per-benchmark study shows of its
+    cell: position, run count, rounded means, ratios to the winner, median
+    quadrant and near-winner tier. All but the runs is cell-sized; windows are
     partitioned by benchmark."""
     keys = ["benchmark", "language"]
     counts = C.run_counts(clean).select("language", "benchmark", "n_runs")
@@ -460,12 +495,14 @@ def benchmark_deep_dive(clean: DataFrame, cells: DataFrame, factor: float = 2.0)
     ratios = K.ratio_to_winner(cells)
     quad = K.median_quadrants(cells).select(*keys, "slow", "costly")
     tiers = K.near_winner_cluster(cells, factor).select(*keys, "tier")
+    runs = clean.select("benchmark", "language", "run_id", "measured_at", F.col(CPU_J).alias("run_cpu_energy_j"), F.col(TIME_S).alias("run_time_s"))
     out = (ranked.join(summary, keys).join(ratios, keys).join(tiers, keys)
-                 .join(quad, keys, "left").join(counts, ["language", "benchmark"], "left"))
+                 .join(quad, keys, "left").join(counts, ["language", "benchmark"], "left").join(runs, keys, "left"))
     return out.select(
         "benchmark", "position", "language", X.display_name(F.col("language")).alias("display_name"), "n_runs",
         "cpu_energy_j", "time_s", "memory_energy_j", "cpu_carbon_g",
-        "cpu_energy_ratio", "time_ratio", "memory_energy_ratio", "slow", "costly", "tier")
+        "cpu_energy_ratio", "time_ratio", "memory_energy_ratio", "slow", "costly", "tier",
+        "run_id", "measured_at", "run_cpu_energy_j", "run_time_s")
 
 
 def benchmark_deep_dive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -476,15 +513,17 @@ def benchmark_deep_dive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def disk_io_report(cells: DataFrame) -> DataFrame:
     """Per language: disk read and write over all benchmarks, the reads of
     the input-reading workloads, the runtime loading cost estimated from the
-    workloads without input, and the execution model."""
+    workloads without input, and the execution model. Then per benchmark, in
+    rows without a language: mean disk read and write over all languages."""
     summary = K.disk_summary(cells)
     startup = K.startup_overhead(cells).select(
         "language", X.round_half_even(F.col("disk_read_mb"), 3).alias("startup_read_mb"), "execution_model")
     out = summary.join(startup, "language", "full_outer")
-    return out.select("language", X.display_name(F.col("language")).alias("display_name"),
+    benchmarks = K.benchmark_means(cells)
+    return out.select(F.lit(None).cast("string").alias("benchmark"), "language", X.display_name(F.col("language")).alias("display_name"),
                       X.execution_model(F.col("language")).alias("execution_model"),
                       "disk_read_mb", "disk_write_mb", "read_k_nucleotide_mb", "read_regex_redux_mb",
-                      "startup_read_mb")
+                      "startup_read_mb").unionByName(benchmarks, allowMissingColumns=True)
 
 
 def disk_io_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -496,7 +535,7 @@ def overview_report(cells: DataFrame) -> DataFrame:
     of cell means, the CPU and memory breakdown, the normalised ranking,
     the number of benchmarks won and the execution model."""
     grid = K.metric_matrix(cells)
-    grid = grid.select("language", *[F.col(b).alias(f"cpu_j_{b.replace('-', '_')}") for b in catalog.MEASURED_BENCHMARKS])
+    grid = grid.select("language", *[F.col(f"`{b}`").alias(f"cpu_j_{b.replace('-', '_')}") for b in grid.columns if b != "language"])
     means = K.language_means(cells)
     ranking = K.normalized_ranking(cells)
     wins = (K.rank_within_benchmark(cells).groupBy("language")
@@ -507,7 +546,7 @@ def overview_report(cells: DataFrame) -> DataFrame:
         X.execution_model(F.col("language")).alias("execution_model"),
         "cpu_energy_j", "memory_energy_j", (F.col("cpu_energy_j") + F.col("memory_energy_j")).alias("total_energy_j"),
         "time_s", "cpu_energy_ratio", "memory_energy_ratio", "time_ratio", "benchmarks_won",
-        *[f"cpu_j_{b.replace('-', '_')}" for b in catalog.MEASURED_BENCHMARKS])
+        *[c for c in grid.columns if c != "language"])
 
 
 def overview_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
