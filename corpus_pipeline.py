@@ -42,7 +42,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add the token ids of each text, and fail if they don't decode to it."""
     ranks = byte_pair.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    tokens = byte_pair.decode(byte_pair.encode(docs, ranks), ranks, decoded="decoded token_ids")
+    tokens = byte_pair.encode(docs, ranks, decoded="decoded token_ids")
     same = F.col("decoded token_ids") == F.coalesce("text", F.lit("")).cast("binary")
     return tokens.withColumn("token_ids", F.when(same, F.col("token_ids")).otherwise(
         F.raise_error(F.lit("token ids do not decode to their text")).cast("binary"))).drop("decoded token_ids")

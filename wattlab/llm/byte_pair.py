@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 
 #: The public split pattern of the rank files.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded pieces in each of the two generations that one Python process remembers.
-REMEMBERED = 200_000
+#: Encoded pieces in each of the two generations that a task remembers.
+REMEMBERED = 150_000
 #: Longer pieces are encoded anew each time.
 REMEMBERED_LENGTH = 64
 #: Rows in one output batch.
@@ -117,45 +117,38 @@ class BytePairCodec(dict):
         return parts == [self.tokens[left], self.tokens[right]]
 
 
-def _mapped(df: DataFrame, source: str, target: str, ranks: dict[bytes, int], step: str) -> DataFrame:
+def _mapped(df: DataFrame, source: str, ranks: dict[bytes, int], steps: dict[str, str]) -> DataFrame:
+    """Apply the codec's steps one after the other, starting from `source`; `steps` maps new columns to them."""
     shared = df.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary: its size does not follow the data
-    schema = T.StructType([*(f for f in df.schema if f.name != target), T.StructField(target, T.BinaryType())])
-    names = [f.name for f in schema if f.name != target]
+    schema = T.StructType([*(f for f in df.schema if f.name not in steps), *(T.StructField(name, T.BinaryType()) for name in steps)])
+    names = [f.name for f in schema if f.name not in steps]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        convert = getattr(_codec(shared), step)
+        codec = BytePairCodec(shared.value)  # one for each task, so that no memory stays behind
         for whole in batches:
             for first in range(0, whole.num_rows, BATCH):
                 batch = whole.slice(first, BATCH)
-                empty = "" if step == "encode" else b""
-                values = [convert(v.as_py() or empty) for v in batch.column(source)]
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(n) for n in names), pa.array(values, pa.binary())], [*names, target])
+                values, added = (v.as_py() for v in batch.column(source)), []
+                for step in steps.values():
+                    convert = getattr(codec, step)
+                    values = [convert(v) if v else b"" for v in values]
+                    added.append(pa.array(values, pa.binary()))
+                yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *added], [*names, *steps])
 
     return df.mapInArrow(run, schema)
 
 
-_CODECS: dict[int, BytePairCodec] = {}
-
-
-def _codec(shared) -> BytePairCodec:
-    """One codec per Python process and vocabulary."""
-    key = shared._jbroadcast.id() if getattr(shared, "_jbroadcast", None) else id(shared.value)
-    if key not in _CODECS:
-        _CODECS[key] = BytePairCodec(shared.value)
-    return _CODECS[key]
-
-
-def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
     """Add the token ids of each whole text as packed little-endian 32-bit integers.
 
     Null and empty texts have no tokens (an empty value). All other columns and
     all rows stay, repeated ones too; a column already named as `ids` is replaced.
-    Strings of special tokens are ordinary text.
+    Strings of special tokens are ordinary text. With `decoded`, a column of that
+    name holds the bytes that the ids stand for, to check the round trip.
     """
-    return _mapped(docs, text, ids, ranks, "encode")
+    return _mapped(docs, text, ranks, {ids: "encode"} | ({decoded: "decode"} if decoded else {}))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
     """Add the bytes that packed token ids stand for; null ids give empty bytes."""
-    return _mapped(encoded, ids, decoded, ranks, "decode")
+    return _mapped(encoded, ids, ranks, {decoded: "decode"})

@@ -23,9 +23,8 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Token count, id digest and round-trip digest of every document."""
     ranks = byte_pair.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = byte_pair.encode(_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
-    decoded = byte_pair.decode(encoded.select("doc_id", "token_ids"), ranks)
-    return decoded.select(
+    encoded = byte_pair.encode(_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks, decoded="decoded")
+    return encoded.select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
