@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattlab.llm.slots import in_slots
 from wattlab.llm.storage import saved
 
 #: Bytes that the first round compares.
@@ -40,29 +41,36 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     empty table gives no rows.
     """
     carried = [F.col(f"`{c}`") for c in carry or docs.columns]
-    normal = ascii_lower(F.col(f"`{text}`"))
     rows = docs.select(
         F.struct(*carried).alias("doc"), F.col(f"`{id_column}`").alias("id"), F.monotonically_increasing_id().alias("row"), F.lit(-1).cast("long").alias("part"),
-        normal.cast("binary").alias("rest"), F.sha2(normal.cast("binary"), 256).alias("text_sha256"))
-    settled, width = [], FIRST_BYTES
+        F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"), F.lit(None).cast("string").alias("text_sha256"))
+    settled, start, width = [], 0, FIRST_BYTES
     while True:
-        rows = rows.withColumn("digit", F.substring("rest", 1, width))
+        # The first bytes lie in as many first characters, so only these are lower-cased in the first round.
+        digit = (F.substring(ascii_lower(F.substring("text", 1, width)).cast("binary"), 1, width) if start == 0
+                 else F.expr(f"substring(cast(text as binary), {start + 1}, {width})"))
+        rows = rows.withColumn("digit", digit)
         shared = saved(
             rows.groupBy("part", "digit")
             .agg(F.max(F.struct("id", "row")).alias("keeper"), F.count("*").alias("size"))
             .filter("size > 1"), "radix-parts")
+        # Texts that are alone with their bytes are settled where they are; few others move.
+        meets = in_slots(shared, "part", "digit")
+        marked = rows.withColumn("meets", meets)
+        joined = (marked.filter("meets").join(shared, ["part", "digit"], "left").select(*rows.columns, "keeper", "size")
+                  .unionByName(marked.filter("not meets").select(*rows.columns), allowMissingColumns=True))
+        normal = ascii_lower(F.col("text")) if start == 0 else F.col("text")
         split = saved(
-            rows.join(shared, ["part", "digit"], "left")
-            .withColumn("open", (F.col("size") > 1) & (F.octet_length("digit") == width))
-            .select("doc", "id", "row", F.coalesce("keeper.row", "row").alias("part"),
-                    F.when(F.col("open"), F.expr(f"substring(rest, {width + 1})")).alias("rest"), "text_sha256",
+            joined.withColumn("text", normal)
+            .withColumn("open", F.coalesce((F.col("size") > 1) & (F.octet_length("digit") == width), F.lit(False)))
+            .select("doc", "id", "row", F.coalesce("keeper.row", "row").alias("part"), F.when(F.col("open"), F.col("text")).alias("text"),
+                    F.coalesce("text_sha256", F.sha2(F.col("text").cast("binary"), 256)).alias("text_sha256"),
                     F.when(F.col("size").isNull(), F.col("id")).otherwise(F.col("keeper.id")).alias("keep_id"),
-                    F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
-                    F.coalesce("open", F.lit(False)).alias("open")), "radix-rows")
+                    F.coalesce("size", F.lit(1)).cast("long").alias("group_size"), "open"), "radix-rows")
         settled.append(split.filter("not open"))
-        rows = split.filter("open").select("doc", "id", "row", "part", "rest", "text_sha256")
+        rows = split.filter("open").select("doc", "id", "row", "part", "text", "text_sha256")
         if rows.isEmpty():
             break
-        width *= GROWTH
+        start, width = start + width, width * GROWTH
     return reduce(DataFrame.unionByName, settled).select(
         "doc", "keep_id", "group_size", (F.col("part") == F.col("row")).alias("kept"), "text_sha256")
