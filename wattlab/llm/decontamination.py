@@ -61,6 +61,21 @@ def _found(vocabulary: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(vocabulary[at] == words, at, -1)
 
 
+def _worth_comparing(i: np.ndarray, low: np.ndarray, high: np.ndarray, at: np.ndarray,
+                     holds: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """Whether words low..high of a text can hold enough of item i in order.
+
+    A common subsequence has at most the item's common words and as many telling
+    ones as the stretch shares with the item, so no leak is lost here.
+    """
+    place = np.flatnonzero(at >= 0)
+    first, end = np.searchsorted(place, low), np.searchsorted(place, high)
+    counts = end - first
+    owner = np.repeat(np.arange(len(i)), counts)
+    each = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + first[owner]
+    return np.bincount(owner, holds[i[owner], at[place[each]]], len(i)) >= needed[i]
+
+
 def _document_counts(texts: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
     """In how many documents each word occurs, and the number of documents."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
@@ -176,23 +191,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
     space = latent_space(texts, vocabulary, weights, matrix) if len(vocabulary) else np.zeros((0, 1))
     latent = matrix @ space
     latent = (latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)).astype(np.float32)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, space * weights[:, None], latent, items, answers, asked["item_id"].to_pylist()))
+    sizes = np.array([len(item) for item in items], np.int64)
+    telling_words = np.array([np.count_nonzero(_found(vocabulary, item) >= 0) for item in items], np.int64)
+    needed = min(COPY, PARAPHRASE) * sizes - (sizes - telling_words) - 1e-9
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (vocabulary, space * weights[:, None], latent, items, answers, asked["item_id"].to_pylist(), sizes, matrix > 0, needed))
     leak = T.StructType([T.StructField("item_id", benchmark.schema[item_id].dataType), T.StructField("shared", T.DoubleType()), T.StructField("cosine", T.DoubleType())])
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in carry or docs.columns)).alias("doc"), F.lower(F.col(f"`{text}`")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, directions, latent, items, answers, ids = shared.value
+        known, directions, latent, items, answers, ids, sizes, holds, needed = shared.value
         for batch in batches:
             leaks: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for rows, words, firsts in _words(batch.column("text")):
-                sums, owner, start = _passage_sums(_found(known, words), firsts, directions, PASSAGE // 2)
+                at = _found(known, words)
+                sums, owner, start = _passage_sums(at, firsts, directions, PASSAGE // 2)
                 cosines = (sums @ latent.T) / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
                 best: dict[tuple[int, int], dict] = {}
-                for p, i in zip(*np.nonzero(cosines >= COSINE)):
+                p, i = np.divmod(np.flatnonzero(cosines >= COSINE), max(len(items), 1))
+                low = np.maximum(firsts[:-1][owner[p]], start[p] - sizes[i])
+                high = np.minimum(firsts[1:][owner[p]], start[p] + PASSAGE + sizes[i])
+                worth = (sizes[i] > 0) & _worth_comparing(i, low, high, at, holds, needed)
+                for p, i, low, high in zip(*(x[worth].tolist() for x in (p, i, low, high))):
                     item, doc = items[i], int(owner[p])
-                    if len(item) == 0 or best.get((doc, i), {"shared": 0})["shared"] == 1:
+                    if best.get((doc, i), {"shared": 0})["shared"] == 1:
                         continue
-                    near = words[max(firsts[doc], start[p] - len(item)):min(firsts[doc + 1], start[p] + PASSAGE + len(item))]
+                    near = words[low:high]
                     share = common_subsequence(item, near) / len(item)
                     paraphrase = share >= PARAPHRASE and common_subsequence(answers[i], near) >= ANSWER * len(answers[i])
                     if (share >= COPY or paraphrase) and share > best.get((doc, i), {"shared": 0})["shared"]:
