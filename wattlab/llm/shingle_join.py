@@ -35,6 +35,8 @@ COUNTED = 200_000
 BUFFERED = 4_000_000
 #: Bits of the map that tells which texts a comparison needs.
 SLOTS = 1 << 23
+#: N-grams of a node that tell whether two nodes have met in another group before.
+MET_IN = 16
 TOKEN = np.uint64(12)
 
 
@@ -225,23 +227,36 @@ def possible_pairs(left: SignatureTree, right: SignatureTree, percent: int) -> I
 
 
 def _unlinked_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs that may be similar among `token, node, n, component, bits, size`; large groups are compared block by block."""
+    """Pairs that may be similar among `token, node, n, component, bits, size, first_tokens`.
+
+    Large groups are compared block by block. Of the groups that two nodes share,
+    as far as `first_tokens` tell, only the one with the smallest n-gram names the pair.
+    """
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     units = (members.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("token", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "n", "component", "bits")
+             .select("token", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "n", "component", "bits", "first_tokens")
              .repartition("token", "i", "j").sortWithinPartitions("token", "i", "j"))
 
     def compared(rows: pa.Table) -> pa.RecordBatch:
         node, n, component, block = (rows[c].to_numpy() for c in ("node", "n", "component", "block"))
         bits = _bitmaps(rows["bits"])
-        i, j = rows["i"][0].as_py(), rows["j"][0].as_py()
+        i, j, token = (rows[c][0].as_py() for c in ("i", "j", "token"))
+        lists = rows["first_tokens"].combine_chunks()
+        counts = lists.value_lengths().to_numpy()
+        earlier = np.full((len(node), MET_IN), token)
+        earlier[np.arange(MET_IN) < counts[:, None]] = lists.flatten().to_numpy()
         sides = [np.flatnonzero(block == x) for x in ({i, j} if i != j else {i})]
         trees = [SignatureTree(n[s], component[s], bits[s]) for s in sides if len(s)]
         found = [np.zeros((2, 0), np.int64)]
         if len(trees) == len(sides):
             for a, b in possible_pairs(trees[0], trees[-1], percent):
-                found.append(np.stack([node[sides[0][a]], node[sides[-1][b]]]))
+                a, b = sides[0][a], sides[-1][b]
+                met = np.zeros(len(a), bool)
+                for k in range(MET_IN):
+                    one = earlier[a, k]
+                    met |= (one < token) & (earlier[b] == one[:, None]).any(axis=1)
+                found.append(np.stack([node[a[~met]], node[b[~met]]]))
         a, b = np.concatenate(found, axis=1)
         return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
@@ -294,7 +309,9 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     mixed = (named.filter("size > 2").groupBy("token", "size")
              .agg(F.min("component").alias("x"), F.max("component").alias("y"), F.bit_xor(F.xxhash64("node")).alias("nodes"), F.min("node").alias("first"))
              .filter("x <> y").groupBy("size", "nodes", "first").agg(F.min("token").alias("token")).select("token"))
-    rest = _unlinked_pairs(named.join(mixed, "token", "left_semi").join(traits, "node"), percent)
+    open_groups = saved(named.join(mixed, "token", "left_semi"), "shingle-groups")
+    met = open_groups.groupBy("node").agg(F.slice(F.sort_array(F.collect_list("token")), 1, MET_IN).alias("first_tokens"))
+    rest = _unlinked_pairs(open_groups.join(met.join(traits, "node"), "node"), percent)
     more = saved(_similar(saved(rest.join(first, ["a", "b"], "left_anti"), "shingle-pairs"), docs, width, percent), "shingle-links")
 
     linked = connected_components(links.union(more))
