@@ -173,14 +173,17 @@ def test_value_on_fence_stays(spark):
     assert flagged == {"go"}
 
 
-def test_radix_selection_equals_percentile(spark):
-    # Made-up skewed values: one hot cell, negatives and repeats included.
-    rows = [("hot", (i * 7919) % 1000 - 300) for i in range(3000)] + [("cold", v) for v in (5, 5, 6, -2**40, 2**40)]
-    df = spark.createDataFrame(rows, "g string, v bigint")
+def test_group_quantiles_equal_percentile(spark):
+    # Made-up skewed values: one hot cell, negatives, fractions, repeats, a NULL key and a cell without values.
+    rows = [("hot", float((i * 7919) % 1000 - 300)) for i in range(3000)] + [("cold", float(v)) for v in (5, 5, 6, -2**40, 2**40)]
+    rows += [("near", 1e9 + i / 4) for i in range(50)] + [(None, 0.5), (None, -0.5), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
     probs = (0.0, 0.25, 0.5, 0.75, 1.0)
-    exact = {r.g: tuple(r)[1:] for r in group_quantiles(df, ["g"], "v", probs).collect()}
-    radix = {r.g: tuple(r)[1:] for r in group_quantiles(df, ["g"], "v", probs, small_group_rows=0, bits=4).collect()}
-    assert exact == radix
+    exact = {r.g: tuple(r.q) for r in df.filter("v is not null").groupBy("g").agg(F.percentile("v", F.array(*map(F.lit, probs))).alias("q")).collect()}
+    got = {r.g: tuple(r)[1:] for r in group_quantiles(df, ["g"], "v", probs).collect()}
+    assert got.keys() == exact.keys()
+    for g in exact:
+        assert got[g] == pytest.approx(exact[g], rel=1e-12)
 
 
 def test_half_even_rounding(spark):

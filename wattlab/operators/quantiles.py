@@ -4,124 +4,80 @@ The quantile at probability p over n sorted values v[0..n-1] is
 v[lo] + (h - lo) * (v[lo + 1] - v[lo]) with h = p * (n - 1), lo = floor(h):
 the definition of pandas, Spark's `percentile` and DuckDB's `quantile_cont`.
 
-Spark's `percentile` keeps, per group, a map of every distinct value in the
-task that finishes the group. That is fine for groups of a few million rows
-and fails when one group holds a large share of a huge table. For such groups
-the values at the needed ranks are found by radix selection instead: a few
-passes, each counting the rows of every group per bucket of the next
-`bits` bits of (value - group minimum). Only these histograms are shuffled,
-their size is bounded by groups x targets x 2^bits, and every pass combines
-map-side, so a hot group costs no more than a cold one.
-
-Radix selection needs integral values; raw meter readings are bigint.
+`percentile` keeps every distinct value of a group in one task, which fails
+when one group holds a large share of a huge table. Here each distinct value is
+counted once, which combines map-side, and the counts are summed per narrow
+range of values. Running sums over the ranges tell which few of them hold the
+needed ranks; only the values in these are put in order, each range by itself.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Groups up to this many values use Spark's exact `percentile` in one pass.
-SMALL_GROUP_ROWS = 2_000_000
+#: Ranges per factor e between values; neighbours in one range differ by less than 0.03 %.
+RANGES = 4096
 
 
-def _percentile_path(data: DataFrame, keys: Sequence[str], probs, names) -> DataFrame:
-    q = F.percentile(F.col("_v"), F.array(*[F.lit(float(p)) for p in probs]))
-    out = data.groupBy(*keys).agg(q.alias("_q"))
-    return out.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+def _value_range(v: Column) -> Column:
+    """Number of the range that holds v; it never falls as v grows, and NaN comes last."""
+    return (F.when(F.isnan(v), F.lit((1 << 63) - 1))
+            .otherwise(F.floor(F.signum(v) * F.log1p(F.abs(v)) * F.lit(float(RANGES))).cast("bigint")))
 
 
-def _radix_path(data: DataFrame, stats: DataFrame, keys: Sequence[str], probs, names,
-                span_bits: int, bits: int) -> DataFrame:
-    keys = list(keys)
-    passes = max(1, math.ceil(span_bits / bits))
-    mask = (1 << bits) - 1
-    # Targets: the two ranks around h = p (n - 1) for every probability.
-    rank_exprs = []
-    for i, p in enumerate(probs):
-        h = F.lit(float(p)) * (F.col("_n") - F.lit(1))
-        lo = F.floor(h).cast("bigint")
-        rank_exprs.append(F.struct(F.lit(2 * i).alias("t"), lo.alias("r")))
-        rank_exprs.append(F.struct(F.lit(2 * i + 1).alias("t"), F.least(lo + 1, F.col("_n") - 1).alias("r")))
-    targets = (stats.select(*keys, "_min", F.explode(F.array(*rank_exprs)).alias("_x"))
-                    .select(*keys, "_min", F.col("_x.t").alias("_t"), F.col("_x.r").alias("_r"),
-                            F.lit(0).cast("bigint").alias("_prefix")))
-    for k in range(passes):
-        shift = (passes - 1 - k) * bits
-        off = F.col("_v") - F.col("_min")
-        joined = data.join(targets, keys, "inner")
-        if k > 0:
-            # The first pass has no prefix yet (and a shift of 64 would wrap).
-            joined = joined.filter(F.shiftrightunsigned(off, shift + bits) == F.col("_prefix"))
-        hist = (joined.withColumn("_b", F.shiftright(off, shift).bitwiseAND(F.lit(mask)))
-                      .groupBy(*keys, "_min", "_t", "_r", "_prefix", "_b").agg(F.count(F.lit(1)).alias("_c")))
-        # At most 2^bits buckets per (group, target): a bounded window.
-        w = Window.partitionBy(*keys, "_t").orderBy("_b")
-        hist = hist.withColumn("_after", F.sum("_c").over(w)).withColumn("_before", F.col("_after") - F.col("_c"))
-        chosen = hist.filter((F.col("_before") <= F.col("_r")) & (F.col("_r") < F.col("_after")))
-        targets = chosen.select(*keys, "_min", "_t", (F.col("_r") - F.col("_before")).alias("_r"),
-                                (F.shiftleft(F.col("_prefix"), bits) + F.col("_b")).alias("_prefix"))
-    values = targets.select(*keys, "_t", (F.col("_min") + F.col("_prefix")).alias("_val"))
-    wide = values.groupBy(*keys).pivot("_t", list(range(2 * len(probs)))).agg(F.first("_val"))
-    wide = wide.join(stats.select(*keys, "_n"), keys, "inner")
-    cols = []
-    for i, (p, name) in enumerate(zip(probs, names)):
-        h = F.lit(float(p)) * (F.col("_n") - F.lit(1))
-        frac = h - F.floor(h)
-        a, b = F.col(str(2 * i)).cast("double"), F.col(str(2 * i + 1)).cast("double")
-        cols.append((a + frac * (b - a)).alias(name))
-    return wide.select(*keys, *cols)
+def _ranks(p: float, n: Column) -> tuple[Column, Column, Column]:
+    """The two ranks around the quantile at p of n values, and the weight of the second."""
+    h = F.lit(float(p)) * (n - F.lit(1))
+    low = F.floor(h)
+    return low, F.least(low + 1, n - 1), h - low
 
 
 def group_quantiles(df: DataFrame, keys: Sequence[str], column: str, probs: Sequence[float],
-                    names: Sequence[str] | None = None, small_group_rows: int = SMALL_GROUP_ROWS,
-                    bits: int = 12) -> DataFrame:
+                    names: Sequence[str] | None = None) -> DataFrame:
     """One row per group with non-NULL values of `column`: the exact
     interpolated quantile at each probability, as doubles."""
     names = list(names) if names is not None else [f"q{int(p * 100)}" for p in probs]
-    return multi_quantiles(df, keys, {column: (probs, names)}, small_group_rows, bits)
-
+    return multi_quantiles(df, keys, {column: (probs, names)})
 
-def multi_quantiles(df: DataFrame, keys: Sequence[str], specs: dict[str, tuple[Sequence[float], Sequence[str]]],
-                    small_group_rows: int = SMALL_GROUP_ROWS, bits: int = 12) -> DataFrame:
-    """Exact quantiles of several columns per group, one row per group that
-    has a non-NULL value in any of them.
 
-    Groups are first sized in one small aggregation over all columns. If
-    the largest holds at most `small_group_rows` values, one `percentile`
-    aggregation computes everything; otherwise each integral column goes
-    through radix selection.
-    """
+def multi_quantiles(df: DataFrame, keys: Sequence[str],
+                    specs: dict[str, tuple[Sequence[float], Sequence[str]]]) -> DataFrame:
+    """Exact quantiles of several numeric columns per group, one row per group
+    that has a non-NULL value in any of them. NULL keys form a group."""
     keys = list(keys)
-    types = dict(df.dtypes)
-    integral = all(types[c] in ("bigint", "int", "smallint", "tinyint") for c in specs)
-    if integral:
-        stats_aggs = []
-        for i, c in enumerate(specs):
-            stats_aggs += [F.count(c).alias(f"_n{i}"), (F.max(c) - F.min(c)).alias(f"_span{i}")]
-        per_group = df.groupBy(*keys).agg(*stats_aggs)
-        largest = lambda name: F.array_max(F.array(*[F.max(f"{name}{i}") for i in range(len(specs))]))
-        summary = per_group.agg(largest("_n").alias("n"), largest("_span").alias("span")).collect()[0]
-        small = summary.n is None or summary.n <= small_group_rows
-    else:
-        small = True
-    if small:
-        aggs, outs = [], []
-        for i, (c, (probs, names)) in enumerate(specs.items()):
-            aggs.append(F.percentile(F.col(c), F.array(*[F.lit(float(p)) for p in probs])).alias(f"_q{i}"))
-            outs += [F.col(f"_q{i}")[j].alias(n) for j, n in enumerate(names)]
-        nonnull = F.lit(False)
-        for c in specs:
-            nonnull = nonnull | F.col(c).isNotNull()
-        return df.filter(nonnull).groupBy(*keys).agg(*aggs).select(*keys, *outs)
-    result = None
-    for c, (probs, names) in specs.items():
-        data = df.select(*keys, F.col(c).cast("bigint").alias("_v")).filter(F.col("_v").isNotNull())
-        stats = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"))
-        span_bits = max(1, int(summary.span).bit_length())
-        q = _radix_path(data, stats, keys, probs, list(names), span_bits, bits)
-        result = q if result is None else result.join(q, keys, "full_outer")
-    return result
+    series = [*keys, "_s"]
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("s"), F.col(c).cast("double").alias("v")) for i, c in enumerate(specs)]))
+    counts = (df.select(*keys, cells.alias("_x")).filter(F.col("_x.v").isNotNull())
+              .groupBy(*keys, F.col("_x.s").alias("_s"), F.col("_x.v").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_range", _value_range(F.col("_v"))))
+
+    whole = Window.partitionBy(*series)
+    ranges = (counts.groupBy(*series, "_range").agg(F.sum("_c").alias("_c"))
+              .withColumn("_n", F.sum("_c").over(whole))
+              .withColumn("_before", F.sum("_c").over(whole.orderBy("_range")) - F.col("_c")))
+    probs = sorted({p for wanted, _ in specs.values() for p in wanted})
+    holds = [(F.col("_before") <= r) & (r < F.col("_before") + F.col("_c")) for p in probs for r in _ranks(p, F.col("_n"))[:2]]
+    needed = ranges.filter(reduce(or_, holds)).select(*[F.col(c).alias(f"_r{i}") for i, c in enumerate([*series, "_range"])], "_n", "_before")
+
+    same = [F.col(c).eqNullSafe(F.col(f"_r{i}")) for i, c in enumerate([*series, "_range"])]
+    inside = Window.partitionBy(*series, "_range").orderBy("_v")
+    placed = (counts.join(needed, same)
+              .withColumn("_end", F.col("_before") + F.sum("_c").over(inside))
+              .withColumn("_start", F.col("_end") - F.col("_c")))
+
+    picked, quantiles = [], []
+    for i, (wanted, names) in enumerate(specs.values()):
+        for p, name in zip(wanted, names):
+            low, high, weight = _ranks(p, F.col("_n"))
+            for side, rank in (("a", low), ("b", high)):
+                at = (F.col("_s") == i) & (F.col("_start") <= rank) & (rank < F.col("_end"))
+                picked.append(F.max(F.when(at, F.col("_v"))).alias(f"_{side}_{name}"))
+            picked.append(F.max(F.when(F.col("_s") == i, weight)).alias(f"_w_{name}"))
+            a, b = F.col(f"_a_{name}"), F.col(f"_b_{name}")
+            quantiles.append(F.when(a == b, a).otherwise(a + F.col(f"_w_{name}") * (b - a)).alias(name))
+    return placed.groupBy(*keys).agg(*picked).select(*keys, *quantiles)
