@@ -247,6 +247,15 @@ def export_order(measured_at: str = "measured_at") -> list[Column]:
     return [F.col(measured_at).desc_nulls_first(), F.col("run_id").asc(), F.col("phase").asc()]
 
 
+def readings_of_newest_phases(facts: DataFrame, phases: int) -> DataFrame:
+    """Workload readings of the first `phases` (run, phase) in export order, so
+    that a page builds metric maps for its own phases only."""
+    readings = workload_phases(facts)
+    newest = (readings.groupBy("run_id", "phase").agg(F.max("created_at").alias("measured_at"))
+              .orderBy(*export_order()).limit(phases).select("run_id", "phase"))
+    return readings.join(newest, ["run_id", "phase"], "left_semi")
+
+
 def latest_phases(records: DataFrame, limit: int = 100, offset: int = 0) -> DataFrame:
     """One page of phase records in export order, cut before rejects go.
 

@@ -163,7 +163,8 @@ EXPORT_TIME_RANGE_SQL = S.export_sql(
 
 
 def latest_phases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = E.phase_records(phase_stats(spark, tables_dir))
+    readings = E.readings_of_newest_phases(phase_stats(spark, tables_dir), PAGE_OFFSET + PAGE_LIMIT)
+    records = E.phase_records(readings)
     return E.latest_phases(records, PAGE_LIMIT, PAGE_OFFSET)
 
 
