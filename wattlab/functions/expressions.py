@@ -26,8 +26,7 @@ def key_part(c: Column) -> Column:
     """One part of a metric key: lower-case, runs of other characters as '_',
     outer '_' removed; empty becomes NULL so `concat_ws` drops it."""
     s = F.regexp_replace(F.lower(c), "[^a-z0-9]+", "_")
-    s = F.regexp_replace(s, "^_+|_+$", "")
-    return F.nullif(s, F.lit(""))
+    return F.nullif(F.btrim(s, F.lit("_")), F.lit(""))
 
 
 def metric_key(metric: Column, detail: Column, unit: Column) -> Column:
