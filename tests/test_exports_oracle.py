@@ -1,6 +1,7 @@
 import pytest
 
 from oracle import assert_same
+from wattlab.plans import energy_jobs as J
 from wattlab.plans import exports as X
 
 CASES = [
@@ -19,6 +20,9 @@ CASES = [
     ("export_run", X.export_run_job, X.EXPORT_RUN_SQL),
     ("export_time_range", X.export_time_range_job, X.EXPORT_TIME_RANGE_SQL),
     ("latest_phases", X.latest_phases_job, X.LATEST_PHASES_SQL),
+    ("export_wide", X.export_wide_job, X.EXPORT_WIDE_SQL),
+    ("energy_ranking", J.energy_ranking_job, J.ENERGY_RANKING_SQL),
+    ("net_energy", J.net_energy_job, J.NET_ENERGY_SQL),
 ]
 
 

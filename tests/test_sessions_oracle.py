@@ -4,6 +4,7 @@ import pytest
 
 from oracle import assert_same
 from wattlab.plans import session_jobs as J
+from wattlab.plans.energy_jobs import CAMPAIGN_DRIFT_SQL, campaign_drift_job
 
 CASES = [
     ("decode_metrics", ["phase_payloads"]),
@@ -15,6 +16,7 @@ CASES = [
     ("payload_quarantine", ["phase_payloads"]),
     ("unresolved_requests", ["measure_runs"]),
     ("payload_rejects", ["phase_payloads"]),
+    ("session_completeness", ["measure_runs", "phase_stats"]),
     ("session_rejects", ["phase_stats", "measure_runs", "run_logs"]),
 ]
 
@@ -27,3 +29,9 @@ def test_session_job_matches_sql(spark, data_root, name, tables, sf):
     sql = getattr(J, f"{name.upper()}_SQL")
     n = assert_same(job(spark, tables_dir), sql, tables_dir, tables)
     assert n > 0
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_campaign_drift_matches_sql(spark, data_root, sf):
+    tables_dir = os.path.join(data_root, sf)
+    assert assert_same(campaign_drift_job(spark, tables_dir), CAMPAIGN_DRIFT_SQL, tables_dir, ["run_exports", "campaigns"]) > 0

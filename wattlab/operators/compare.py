@@ -58,7 +58,12 @@ def energy_breakdown(cells: DataFrame) -> DataFrame:
 
 
 def normalized_ranking(cells: DataFrame) -> DataFrame:
-    """Language means of CPU energy, memory energy and time, each divided by
+    """`energy_ranking` without the means themselves."""
+    return energy_ranking(cells).select("language", "cpu_energy_ratio", "memory_energy_ratio", "time_ratio", "rank")
+
+
+def energy_ranking(cells: DataFrame) -> DataFrame:
+    """Language means of CPU energy, memory energy and time, and each divided by
     its own minimum over languages and rounded to 2 decimals; ranked from 1
     by the rounded CPU ratio, ties by the unrounded ratio, then name.
 
@@ -71,7 +76,7 @@ def normalized_ranking(cells: DataFrame) -> DataFrame:
     joined = means.join(F.broadcast(minima), how="left_outer", on=F.lit(True))
     raw_cpu = X.safe_ratio(F.col("cpu_energy_j"), F.col("_min_cpu"))
     out = joined.select(
-        "language",
+        "language", "cpu_energy_j", "time_s", "memory_energy_j",
         X.round_half_even(raw_cpu, 2).alias("cpu_energy_ratio"),
         X.round_half_even(X.safe_ratio(F.col("memory_energy_j"), F.col("_min_mem")), 2).alias("memory_energy_ratio"),
         X.round_half_even(X.safe_ratio(F.col("time_s"), F.col("_min_time")), 2).alias("time_ratio"),

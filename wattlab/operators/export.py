@@ -15,7 +15,7 @@ expression against literal catalog maps: no join.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -166,6 +166,16 @@ def phase_records(facts: DataFrame, group_cols: Sequence[str] = (), null_as_zero
     return with_resolution(maps)
 
 
+def phase_signals(readings: DataFrame, signals: Mapping[str, str]) -> DataFrame:
+    """One row per (run, phase) with the largest value of a few metrics, given
+    as column name → metric key, and the latest time as `measured_at`. An
+    absent metric is NULL. Lighter than `phase_records` when the other metrics
+    aren't needed."""
+    return with_metric_key(readings).groupBy("run_id", "phase").agg(
+        F.max("created_at").alias("measured_at"),
+        *[F.max(F.when(F.col("key") == F.lit(key), F.col("value"))).alias(name) for name, key in signals.items()])
+
+
 def route_rejects(records: DataFrame, on_malformed: str = "reject",
                   group_cols: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Split resolved records into (good, rejects).
@@ -240,6 +250,21 @@ def widen_metrics(records: DataFrame, keys: Sequence[str], id_cols: Sequence[str
     return records.select(*id_cols, *[F.try_element_at(F.col("metrics"), F.lit(k)).alias(k) for k in keys])
 
 
+def csv_field(text: Column) -> Column:
+    """A text as a CSV field: quoted only where it holds a comma, quote or line
+    break or starts with white space; NULL is empty."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike(r'(?U)^\s|[,"\r\n]'), quoted).otherwise(text), F.lit(""))
+
+
+def wide_line(keys: Sequence[str]) -> Column:
+    """A record's line in the wide export: ids, UTC time in whole seconds, then the value of every key."""
+    seconds = F.make_dt_interval(secs=F.unix_seconds("measured_at"))
+    utc = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + seconds).cast("string")
+    values = [F.try_element_at(F.col("metrics"), F.lit(k)).cast("string") for k in keys]
+    return F.concat_ws(",", csv_field(F.col("run_id")), *[F.coalesce(c, F.lit("")) for c in (utc, F.col("language"), F.col("benchmark"), *values)])
+
+
 # -- order and paging ------------------------------------------------------
 
 def export_order(measured_at: str = "measured_at") -> list[Column]:

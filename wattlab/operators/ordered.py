@@ -1,4 +1,4 @@
-"""Running sums over ordered rows without a window over a whole partition key.
+"""Running sums and row numbers over ordered rows without a window over a whole key or table.
 
 A running sum "per file, in line order" written as one window puts a whole
 file in one task. Here rows are cut into blocks of `block_size` consecutive
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK = 1 << 16
@@ -30,3 +30,20 @@ def running_sum(df: DataFrame, part_cols: Sequence[str], order_col: str, value_c
     inner_w = Window.partitionBy(*part_cols, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     joined = with_block.join(carries, [*part_cols, "_blk"], "inner")
     return joined.withColumn(out_col, F.col("_carry") + F.sum(value_col).over(inner_w)).drop("_blk", "_carry")
+
+
+def numbered_rows(df: DataFrame, order: Sequence[Column], path: str, out_col: str = "row_number") -> DataFrame:
+    """Add `out_col`, which counts the rows from 1 in `order`.
+
+    The rows are sorted over all tasks and written to `path`, so that a lost
+    task can't deal them differently later. Each row then adds its place in its
+    partition to the rows of the partitions before; those totals are one row
+    per shuffle partition, and only they go through a single task.
+    """
+    df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path).withColumn("_part", F.shiftright("_at", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+              .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return rows.join(F.broadcast(starts), "_part").select(*df.columns, (F.col("_start") + place + 1).alias(out_col))

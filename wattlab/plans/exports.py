@@ -7,11 +7,16 @@ results in DuckDB SQL over the same tables; the tests compare the two.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlab.operators import export as E
+from wattlab.operators.ordered import numbered_rows
 from wattlab.plans import sql_fragments as S
+from wattlab.session import checkpoint_dir
 from wattlab.sources.tables import phase_stats
 
 # Parameters of the range export and the paging query.
@@ -184,15 +189,48 @@ WHERE position > {PAGE_OFFSET} AND position <= {PAGE_OFFSET + PAGE_LIMIT} AND st
 """
 
 
+def export_wide_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide export file line by line: the header, then the records in export order."""
+    facts = phase_stats(spark, tables_dir)
+    keys = E.collect_metric_keys(facts)
+    records, _ = E.export_records(facts)
+    lines = records.select("measured_at", "run_id", "phase", E.wide_line(keys).alias("line"))
+    numbered = numbered_rows(lines, E.export_order(), os.path.join(checkpoint_dir(spark), f"wide-lines-{uuid.uuid4().hex}"))
+    header = spark.range(1).select(F.lit(1).cast("bigint").alias("line_no"),
+                                   F.lit(",".join(["run_id", "measured_at", "language", "benchmark", *keys])).alias("line"))
+    return header.union(numbered.select(F.col("row_number") + 1, "line"))
+
+
+EXPORT_WIDE_SQL = f"""
+WITH exported AS ({S.export_sql()}),
+names AS (SELECT coalesce(list(key ORDER BY position), []) AS keys FROM ({METRIC_KEYS_SQL}))
+SELECT CAST(1 AS BIGINT) AS line_no, array_to_string(list_concat(['run_id', 'measured_at', 'language', 'benchmark'], keys), ',') AS line FROM names
+UNION ALL
+SELECT 1 + row_number() OVER (ORDER BY measured_at DESC NULLS FIRST, run_id, phase),
+       array_to_string(list_concat(
+         [CASE WHEN regexp_matches(run_id, '^\\s|[,"\\r\\n]') THEN '"' || replace(run_id, '"', '""') || '"' ELSE run_id END,
+          coalesce(strftime(measured_at, '%Y-%m-%d %H:%M:%S'), ''), language, benchmark],
+         list_transform(keys, lambda k: coalesce(CAST(map_extract(metrics, k)[1] AS VARCHAR), ''))), ',')
+FROM exported, names
+"""
+
+
 def export_to_files(spark: SparkSession, tables_dir: str, out_dir: str, start=None, end=None,
                     run_id: str | None = None, on_malformed: str = "reject") -> list[str]:
     """The export job end to end: validate the range or run, take the global
     header from all workload readings (ignoring range and run), then write
-    the wide CSV and the reject list under `out_dir`. Returns the header."""
+    the wide CSV and the reject list under `out_dir`. Returns the header.
+
+    Resolved records are kept in the shared checkpoint folder, so that the
+    readings are aggregated once for both outputs."""
     from wattlab.sources.measurement_files import write_export
-    E.parse_time_range(start, end)
+    if E.parse_time_range(start, end) is not None and run_id is not None:
+        raise ValueError("a single-run export takes no time range")
     facts = phase_stats(spark, tables_dir)
     keys = E.collect_metric_keys(facts)
-    good, rejects = E.export_records(facts, start=start, end=end, run_id=run_id, on_malformed=on_malformed)
+    readings = E.for_run(facts, run_id) if run_id is not None else E.in_time_range(facts, start, end)
+    stored = os.path.join(checkpoint_dir(spark), f"export-records-{uuid.uuid4().hex}")
+    E.phase_records(readings).write.parquet(stored)
+    good, rejects = E.route_rejects(spark.read.parquet(stored), on_malformed)
     write_export(good, rejects, keys, out_dir)
     return keys

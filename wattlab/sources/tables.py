@@ -33,6 +33,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def file_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Parquet files at `path` as a stream: a folder, a pattern or one file."""
+    reader = spark.readStream.schema(schema)
+    if os.path.isfile(path):
+        # A file stream watches a folder; a single stored file is picked by name.
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
+
+
 def enforce_schema(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
     """Project `df` onto `schema` with casts; a missing column is an error."""
     missing = [f.name for f in schema.fields if f.name not in df.columns]
