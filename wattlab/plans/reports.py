@@ -536,11 +536,10 @@ def overview_report(cells: DataFrame) -> DataFrame:
     the number of benchmarks won and the execution model."""
     grid = K.metric_matrix(cells)
     grid = grid.select("language", *[F.col(f"`{b}`").alias(f"cpu_j_{b.replace('-', '_')}") for b in grid.columns if b != "language"])
-    means = K.language_means(cells)
-    ranking = K.normalized_ranking(cells)
+    ranking = K.energy_ranking(cells)
     wins = (K.rank_within_benchmark(cells).groupBy("language")
             .agg(F.count_if(F.col("position") == 1).alias("benchmarks_won")))
-    out = means.join(ranking, "language").join(wins, "language", "left").join(grid, "language", "left")
+    out = ranking.join(wins, "language", "left").join(grid, "language", "left")
     return out.select(
         "rank", "language", X.display_name(F.col("language")).alias("display_name"),
         X.execution_model(F.col("language")).alias("execution_model"),
