@@ -79,6 +79,18 @@ def test_leaks_are_found_whole_and_paraphrased_and_clean_texts_are_not(spark):
     assert decontamination.find_leaks(table(spark, texts).limit(0), benchmark).count() == 0
 
 
+@pytest.mark.parametrize("n, every", [(90, 3), (90, 1), (5, 5)])
+def test_leaks_that_many_documents_hold_are_found(spark, n, every):
+    draw = np.random.default_rng(12)
+    words = np.array(["".join(draw.choice(list("abcdefghijklmnop"), 6)) for _ in range(3000)])
+    items = [" ".join(draw.choice(words, 35)) for _ in range(80)]
+    # Made-up prose that is full of other items' words, which are rarer than those of the leaked item.
+    prose = [" ".join(draw.choice(words, 200)) for _ in range(n)]
+    texts = [t[:700] + " " + items[7] + " " + t[700:] if i % every == 0 else t for i, t in enumerate(prose)]
+    rows = decontamination.find_leaks(table(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string")).orderBy("doc.doc_id").collect()
+    assert [[x.item_id for x in r.leaks] for r in rows] == [[7] if i % every == 0 else [] for i in range(n)]
+
+
 def test_common_subsequence_equals_the_plain_table():
     draw = np.random.default_rng(2)
     for _ in range(100):

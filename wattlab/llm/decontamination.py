@@ -1,11 +1,13 @@
 """Benchmark leaks found by latent semantic retrieval.
 
-Documents are cut into overlapping passages, weighted by TF-IDF over the
-benchmark's own telling words. A randomised singular value decomposition over
-the passages of the whole corpus and the benchmark gives a small latent space.
-Passages whose cosine with a benchmark item is high there are candidates; the
-longest common subsequence of words then decides, and a paraphrase must also
-hold the item's answer.
+Documents are cut into overlapping passages, weighted by TF-IDF over the rarer
+half of each item's words, however common these are. A randomised singular
+value decomposition over the passages of the whole corpus and the benchmark
+gives a small latent space. Passages whose cosine with a benchmark item is high
+there are candidates. An item that many documents hold makes its own words
+common and its cosines low, so passages with one of an item's rarest words are
+candidates too: no leak is without them. The longest common subsequence of
+words then decides, and a paraphrase must also hold the item's answer.
 """
 
 from __future__ import annotations
@@ -25,12 +27,12 @@ from wattlab.llm import hashed_text as ht
 PASSAGE = 40
 #: Latent dimensions.
 RANK = 64
-#: Words in more than this share of documents tell nothing.
-COMMON = 0.05
 #: Least latent cosine of a candidate; least shares of an item's words that a copy and a paraphrase hold in order.
 COSINE, COPY, PARAPHRASE = 0.45, 0.8, 0.6
 #: Least share of the answer's words that a paraphrase holds in order.
 ANSWER = 0.6
+#: Share of each item's words, the rarest ones, that span the latent space and are counted before a comparison.
+RARER = 0.5
 
 
 def _words(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -65,8 +67,8 @@ def _worth_comparing(i: np.ndarray, low: np.ndarray, high: np.ndarray, at: np.nd
                      holds: np.ndarray, needed: np.ndarray) -> np.ndarray:
     """Whether words low..high of a text can hold enough of item i in order.
 
-    A common subsequence has at most the item's common words and as many telling
-    ones as the stretch shares with the item, so no leak is lost here.
+    A common subsequence has at most the item's other words and as many of its
+    rarer ones as the stretch holds, so no leak is lost here.
     """
     place = np.flatnonzero(at >= 0)
     first, end = np.searchsorted(place, low), np.searchsorted(place, high)
@@ -76,6 +78,21 @@ def _worth_comparing(i: np.ndarray, low: np.ndarray, high: np.ndarray, at: np.nd
     return np.bincount(owner, holds[i[owner], at[place[each]]], len(i)) >= needed[i]
 
 
+def _rarest(item: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
+    """The words at the `n` places of an item whose words are in the fewest documents."""
+    return np.unique(item[np.argsort(counts[item], kind="stable")[:n]])
+
+
+def _near_rarest(at: np.ndarray, start: np.ndarray, rarest: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Passages and items of which a passage holds a rarest word; word w is a rarest one of items rarest[firsts[w]:firsts[w + 1]]."""
+    place = np.flatnonzero(at >= 0)
+    word = at[place]
+    counts = firsts[word + 1] - firsts[word]
+    place, word, counts = place[counts > 0], word[counts > 0], counts[counts > 0]
+    each = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.repeat(np.searchsorted(start, place, "right") - 1, counts), rarest[np.repeat(firsts[word], counts) + each]
+
+
 def _document_counts(texts: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
     """In how many documents each word occurs, and the number of documents."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
@@ -179,28 +196,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
     answers = [w[a:b] for _, w, f in _words(asked["answer"].combine_chunks()) for a, b in zip(f, f[1:])]
     vocabulary = np.unique(np.concatenate([*items, np.zeros(0, np.uint64)]))
     counts, total = _document_counts(texts, vocabulary)
-    telling = counts <= COMMON * total
-    # A benchmark of common words alone keeps all of them.
-    if telling.sum() < len(items):
-        telling[:] = True
-    vocabulary, weights = vocabulary[telling], np.log((1 + total) / (1 + counts[telling])) + 0.1
+    weights = np.log((1 + total) / (1 + counts)) + 0.1
     matrix = np.zeros((len(items), len(vocabulary)))
+    sizes = np.array([len(item) for item in items], np.int64)
+    # A leak lacks at most so many of an item's words, so it holds one of any more.
+    lacking = sizes - np.ceil(min(COPY, PARAPHRASE) * sizes - 1e-9).astype(np.int64)
+    rarer = np.maximum(lacking + 1, np.ceil(RARER * sizes).astype(np.int64))
+    holds, rarest = np.zeros(matrix.shape, bool), np.zeros(matrix.shape, bool)
     for i, item in enumerate(items):
         at = _found(vocabulary, item)
-        np.add.at(matrix[i], at[at >= 0], weights[at[at >= 0]])
+        np.add.at(matrix[i], at, weights[at])
+        holds[i, _rarest(at, counts, rarer[i])] = True
+        rarest[i, _rarest(at, counts, lacking[i] + 1)] = True
+    kept = holds.any(axis=0)
+    vocabulary, weights, matrix, holds, rarest = vocabulary[kept], weights[kept], matrix[:, kept], holds[:, kept], rarest[:, kept]
+    rare_words, rare_items = np.nonzero(rarest.T)
+    rare_firsts = np.searchsorted(rare_words, np.arange(len(vocabulary) + 1))
     space = latent_space(texts, vocabulary, weights, matrix) if len(vocabulary) else np.zeros((0, 1))
     latent = matrix @ space
     latent = (latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)).astype(np.float32)
-    sizes = np.array([len(item) for item in items], np.int64)
-    telling_words = np.array([np.count_nonzero(_found(vocabulary, item) >= 0) for item in items], np.int64)
-    needed = min(COPY, PARAPHRASE) * sizes - (sizes - telling_words) - 1e-9
     shared = docs.sparkSession.sparkContext.broadcast(
-        (vocabulary, space * weights[:, None], latent, items, answers, asked["item_id"].to_pylist(), sizes, matrix > 0, needed))
+        (vocabulary, space * weights[:, None], latent, items, answers, asked["item_id"].to_pylist(), sizes, holds, rarer - lacking, rare_items, rare_firsts))
     leak = T.StructType([T.StructField("item_id", benchmark.schema[item_id].dataType), T.StructField("shared", T.DoubleType()), T.StructField("cosine", T.DoubleType())])
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in carry or docs.columns)).alias("doc"), F.lower(F.col(f"`{text}`")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, directions, latent, items, answers, ids, sizes, holds, needed = shared.value
+        known, directions, latent, items, answers, ids, sizes, holds, needed, rare_items, rare_firsts = shared.value
         for batch in batches:
             leaks: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for rows, words, firsts in _words(batch.column("text")):
@@ -208,7 +229,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
                 sums, owner, start = _passage_sums(at, firsts, directions, PASSAGE // 2)
                 cosines = (sums @ latent.T) / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
                 best: dict[tuple[int, int], dict] = {}
-                p, i = np.divmod(np.flatnonzero(cosines >= COSINE), max(len(items), 1))
+                passage, rare = _near_rarest(at, start, rare_items, rare_firsts)
+                candidates = np.union1d(np.flatnonzero(cosines >= COSINE), passage * len(items) + rare)
+                p, i = np.divmod(candidates, max(len(items), 1))
                 low = np.maximum(firsts[:-1][owner[p]], start[p] - sizes[i])
                 high = np.minimum(firsts[1:][owner[p]], start[p] + PASSAGE + sizes[i])
                 worth = (sizes[i] > 0) & _worth_comparing(i, low, high, at, holds, needed)
