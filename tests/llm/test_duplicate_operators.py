@@ -106,6 +106,28 @@ def test_repeated_bytes_equal_brute_force(stored, length):
         assert {k for s in r.removed for k in range(s.start, s.end)} == gone and r.n_bytes == len(own)
 
 
+def test_no_task_sorts_all_texts_that_share_a_passage(stored, monkeypatch):
+    draw = np.random.default_rng(10)
+    text = lambda n: "".join(draw.choice(list("abcdefgh "), n))
+    passage = text(400)
+    texts = [text(300) + passage + text(300) for _ in range(60)]
+    sort, sizes = repeated_bytes._sorted_repeats, []
+
+    def watched(parts, length):
+        sizes.extend(r["count"] for r in parts.groupBy("key").count().collect())
+        return sort(parts, length)
+
+    monkeypatch.setattr(repeated_bytes, "_sorted_repeats", watched)
+    monkeypatch.setattr(repeated_bytes, "TOGETHER", 8, raising=False)
+    rows = repeated_bytes.without_repeated_bytes(stored(texts)).collect()
+    assert max(sizes, default=0) <= 8
+    counts = Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
+    for r in rows:
+        own = texts[r.doc.doc_id]
+        gone = {k for i in range(len(own) - 199) if counts[own[i:i + 200]] > 1 for k in range(i, i + 200)}
+        assert bytes(r.kept).decode() == "".join(c for k, c in enumerate(own) if k not in gone)
+
+
 def test_repeated_sentences_stay_once(stored):
     passage = "The first of them is here now. It has a second sentence too! And does a third one follow?"
     texts = ["Alpha begins. " + passage + " Alpha ends.", "Beta begins.\n" + passage.upper() + "\nBeta ends.", passage + " " + passage, "Short. Short. Short. Short.", None, ""]

@@ -8,6 +8,8 @@ counted once. Pieces that share an anchor but differ go, by more of the bytes
 around the anchor, into small texts whose suffixes are sorted in two stages:
 those smaller than their successor directly, the others induced by one scan.
 Neighbours in that order with a common prefix of the asked length are repeats.
+Where very many different pieces share an anchor, as at the end of a passage
+that many texts hold, their windows are counted instead, so no task holds them all.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from wattlab.llm.text_spans import numbered, without_spans
 SEGMENT, POSITION = 1 << 22, 24
 #: Bytes whose suffixes are sorted together, if the strings that share a key allow it.
 SORTED = 1 << 19
+#: Different pieces with one anchor whose suffixes may be sorted together.
+TOGETHER = 2048
 
 
 def suffix_order(text: bytes, depth: int) -> list[int]:
@@ -127,6 +131,27 @@ def _narrowed(pieces: DataFrame, length: int, short: int) -> DataFrame:
     return pieces.mapInArrow(run, "key long, row long, start long, single boolean, bytes binary")
 
 
+def _counted_repeats(pieces: DataFrame, length: int) -> DataFrame:
+    """Windows of the single pieces `anchor, row, start, n, single, bytes` that another piece holds too."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, bounds in ht.chunks(batch.column("bytes")):
+                part = batch.slice(rows.start, rows.stop - rows.start)
+                n = part.column("n").to_numpy().astype(np.int64)
+                owner = np.repeat(np.arange(len(n)), n)
+                each = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+                at = bounds[:-1][owner] + each
+                yield pa.RecordBatch.from_arrays([
+                    part.column("anchor").take(pa.array(owner)), pa.array(ht.span_hashes(ht.prefix_hashes(data), at, at + length).view(np.int64)),
+                    part.column("row").take(pa.array(owner)), pa.array(part.column("start").to_numpy()[owner] + each),
+                    part.column("single").take(pa.array(owner))], ["anchor", "window", "row", "start", "single"])
+
+    windows = pieces.mapInArrow(run, "anchor long, window long, row long, start long, single boolean")
+    repeated = windows.groupBy("anchor", "window").agg(F.count("*").alias("times")).filter("times > 1").select("anchor", "window")
+    return (windows.filter("single").join(repeated, ["anchor", "window"], "left_semi")
+            .select("row", "start", (F.col("start") + length).alias("end")))
+
+
 def _sorted_repeats(parts: DataFrame, length: int) -> DataFrame:
     """Ranges of the single parts that a string of `length` bytes of another part covers."""
     def repeats(rows: list[tuple[int, int, bool, bytes]]) -> pa.RecordBatch:
@@ -193,10 +218,10 @@ def without_repeated_bytes(docs: DataFrame, length: int = 200, text: str = "text
     kinds = saved(pieces.groupBy("anchor", "content", "n", "at").agg(F.count("*").alias("times"), F.min(F.struct("row", "start")).alias("first")), "byte-piece-kinds")
     equal = pieces.join(kinds.filter("times > 1").select("anchor", "content", "n", "at"), ["anchor", "content", "n", "at"], "left_semi")
     whole = equal.select("row", "start", (F.col("start") + F.col("n") + (length - 1)).alias("end"))
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("times").alias("least")).filter("kinds > 1 and least = 1").select("anchor")
-    unlike = kinds.join(mixed, "anchor", "left_semi").select("first.row", "first.start", "n", "at", (F.col("times") == 1).alias("single"))
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("times").alias("least")).filter("kinds > 1 and least = 1").select("anchor", (F.col("kinds") > TOGETHER).alias("many"))
+    unlike = kinds.join(mixed, "anchor").select("first.row", "first.start", "n", "at", (F.col("times") == 1).alias("single"), "anchor", "many")
     # With the same columns as below, the texts are shuffled once for both joins.
     read = unlike.join(docs, "row").select(
-        "row", "start", "n", "at", "single", F.expr(f"substring(cast(text as binary), cast(start + 1 as int), n + {length - 1})").alias("bytes"), "doc")
-    partly = _sorted_repeats(_narrowed(read, length, short), length)
-    return without_spans(docs, whole.union(partly))
+        "row", "start", "n", "at", "single", "anchor", "many", F.expr(f"substring(cast(text as binary), cast(start + 1 as int), n + {length - 1})").alias("bytes"), "doc")
+    partly = _sorted_repeats(_narrowed(read.filter("not many"), length, short), length)
+    return without_spans(docs, whole.union(partly).union(_counted_repeats(read.filter("many"), length)))
