@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlab.llm import (byte_pair, decontamination, exact_copies, language_id, license_scan, main_text,
-                         repeated_bytes, repeated_sentences, shingle_join, url_reputation)
+from wattlab.llm import (byte_pair, decontamination, exact_copies, importance_resampling, language_id, license_scan, main_text,
+                         packing, repeated_bytes, repeated_sentences, shingle_join, url_reputation, whitening)
 from wattlab.llm.url_reputation import Rule
 
 #: Verdicts on hosts and paths that come before any reputation.
@@ -88,3 +88,24 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _table(spark, tables_dir, "pages")
     texts = main_text.extract_main_text(pages, main_text.fit(pages), carry=["page_id", "url"])
     return texts.select("doc.page_id", "doc.url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 2048 tokens."""
+    ranks = byte_pair.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pieces = packing.pack(_table(spark, tables_dir, "documents"), ranks, length=2048, end_token=1, carry=["doc_id"])
+    return pieces.select("doc.doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 16 leading whitened components of every usable embedding, counted in steps of 1/64."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", whitening.on_grid(F.col("embedding"), 64, 1_000_000).alias("x"))
+    white = whitening.whiten(vectors, "x", components=16, carry=["vec_id"])
+    return white.select("doc.vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "value")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained", "identity_error")
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One document in twenty, drawn by how much it reads like the benchmark."""
+    drawn = importance_resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return drawn.select("doc.doc_id", "n_features", "weight", "score", "rank")
