@@ -33,9 +33,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files at `path` as a stream: a folder, a pattern or one file."""
     reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if os.path.isfile(path):
         # A file stream watches a folder; a single stored file is picked by name.
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
