@@ -8,7 +8,7 @@ and each block adds its carry-in to a window that never exceeds one block.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,20 +16,25 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK = 1 << 16
 
 
-def running_sum(df: DataFrame, part_cols: Sequence[str], order_col: str, value_col: str, out_col: str,
-                block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Add `out_col`: the inclusive running sum of `value_col` per
-    `part_cols` in `order_col` order (order values must be unique per
-    partition key and integral)."""
+def running_sums(df: DataFrame, part_cols: Sequence[str], order_col: str, sums: Mapping[str, str],
+                 block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add inclusive running sums per `part_cols` in `order_col` order, given as
+    new column → summed column. Order values must be unique per partition key
+    and integral. All sums share one pass over the blocks and one over the rows."""
     part_cols = list(part_cols)
-    blk = F.floor(F.col(order_col) / F.lit(block_size)).cast("bigint")
-    with_block = df.withColumn("_blk", blk)
-    totals = with_block.groupBy(*part_cols, "_blk").agg(F.sum(value_col).alias("_blk_total"))
-    carry_w = Window.partitionBy(*part_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carries = totals.select(*part_cols, "_blk", F.coalesce(F.sum("_blk_total").over(carry_w), F.lit(0)).alias("_carry"))
-    inner_w = Window.partitionBy(*part_cols, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    with_block = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block_size)).cast("bigint"))
+    totals = with_block.groupBy(*part_cols, "_blk").agg(*[F.sum(value).alias(f"_total_{out}") for out, value in sums.items()])
+    before = Window.partitionBy(*part_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carries = totals.select(*part_cols, "_blk", *[F.coalesce(F.sum(f"_total_{out}").over(before), F.lit(0)).alias(f"_carry_{out}") for out in sums])
+    inside = Window.partitionBy(*part_cols, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     joined = with_block.join(carries, [*part_cols, "_blk"], "inner")
-    return joined.withColumn(out_col, F.col("_carry") + F.sum(value_col).over(inner_w)).drop("_blk", "_carry")
+    return joined.select(*df.columns, *[(F.col(f"_carry_{out}") + F.sum(value).over(inside)).alias(out) for out, value in sums.items()])
+
+
+def running_sum(df: DataFrame, part_cols: Sequence[str], order_col: str, value_col: str, out_col: str,
+                block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add one running sum, see `running_sums`."""
+    return running_sums(df, part_cols, order_col, {out_col: value_col}, block_size)
 
 
 def numbered_rows(df: DataFrame, order: Sequence[Column], path: str, out_col: str = "row_number") -> DataFrame:

@@ -11,12 +11,14 @@ tasks and counts combine map-side.
 from __future__ import annotations
 
 import itertools
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlab.operators.ordered import running_sum
+from wattlab.operators.ordered import running_sum, running_sums
+from wattlab.session import saved
 
 # Chunk length, in symbols, of the counting jobs.
 CHUNK = 1 << 20
@@ -38,26 +40,29 @@ DNA_PATTERNS = (
 )
 
 # Ordered replacements of the regex-redux workload: (pattern, replacement).
+BRACKETS = ("<[^>]*>", "|")
+PIPES = ("\\|[^|][^|]*\\|", "-")
 REWRITE_RULES = (
     ("tHa[Nt]", "<4>"),
     ("aND|caN|Ha[DS]|WaS", "<3>"),
     ("a[NSt]|BY", "<2>"),
-    ("<[^>]*>", "|"),
-    ("\\|[^|][^|]*\\|", "-"),
+    BRACKETS,
+    PIPES,
 )
 
 
 def numbered_lines(lines: DataFrame, block_size: int = 1 << 16) -> DataFrame:
     """Add `is_header`, `record_no` (headers so far in the file; 0 before the
     first header), the whitespace-free `symbols` of body lines, and
-    `offset`, the number of symbols before the line within its file."""
+    `offset`, the number of symbols before the line within its file. `line`
+    is kept for headers only."""
     df = (lines.select("file_id", "line_no", "line")
                .withColumn("is_header", F.col("line").startswith(">"))
                .withColumn("symbols", F.when(F.col("is_header"), F.lit("")).otherwise(F.regexp_replace("line", r"\s", "")))
                .withColumn("_h", F.col("is_header").cast("bigint"))
-               .withColumn("_len", F.length("symbols").cast("bigint")))
-    df = running_sum(df, ["file_id"], "line_no", "_h", "record_no", block_size)
-    df = running_sum(df, ["file_id"], "line_no", "_len", "_end", block_size)
+               .withColumn("_len", F.length("symbols").cast("bigint"))
+               .withColumn("line", F.when(F.col("is_header"), F.col("line"))))
+    df = running_sums(df, ["file_id"], "line_no", {"record_no": "_h", "_end": "_len"}, block_size)
     return df.withColumn("offset", F.col("_end") - F.col("_len")).drop("_h", "_end")
 
 
@@ -133,7 +138,7 @@ def rewrap_fasta(lines: DataFrame, width: int = 60, block_size: int = 1 << 16) -
     group). Output line numbers come from a running sum of each record's line
     count. A record of any length thus spreads over many tasks.
     """
-    numbered = numbered_lines(lines, block_size).filter(F.col("record_no") > 0)
+    numbered = saved(numbered_lines(lines, block_size).filter(F.col("record_no") > 0), "numbered-lines")
     lengths = numbered.groupBy("file_id", "record_no").agg(F.sum("_len").alias("_rec_len"))
     starts = record_starts(numbered)
     n = F.floor((F.col("_rec_len") + F.lit(width - 1)) / F.lit(width)).cast("bigint") + F.lit(1)
@@ -168,14 +173,13 @@ def rewrap_fasta(lines: DataFrame, width: int = 60, block_size: int = 1 << 16) -
 
 
 def write_fasta(lines: DataFrame, path: str) -> None:
-    """One folder per file_id holding that file's lines in order.
+    """Write each file's lines in order as one text file, in a folder per file_id.
 
-    Lines are range-partitioned on (file_id, line_no), so a file larger than
-    one task's share is written by several tasks; its folder then holds
-    several part files, and their name order is line order.
+    A file is one ordered stream: its lines meet in one task, which sorts them
+    (on disk where memory is short) and writes them as they come.
     """
-    (lines.repartitionByRange("file_id", "line_no").sortWithinPartitions("file_id", "line_no")
-          .select("file_id", "line").write.mode("overwrite").partitionBy("file_id").text(path))
+    (lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
+          .select("file_id", "line").write.mode("overwrite").option("maxRecordsPerFile", 0).partitionBy("file_id").text(path))
 
 
 # -- counting within a record ---------------------------------------------------
@@ -195,7 +199,7 @@ def record_chunks(lines: DataFrame, header_prefix: str, overlap: int, chunk_size
              chunk·size up to (chunk+1)·size + overlap (fewer at the end).
     lengths: file_id, length — the record's symbol count.
     """
-    numbered = numbered_lines(lines)
+    numbered = saved(numbered_lines(lines), "numbered-lines")
     chosen = _first_record(numbered, header_prefix)
     body = (numbered.filter(~F.col("is_header"))
                     .join(chosen, ["file_id", "record_no"], "inner")
@@ -203,6 +207,14 @@ def record_chunks(lines: DataFrame, header_prefix: str, overlap: int, chunk_size
     lengths = (chosen.select("file_id").join(
         body.groupBy("file_id").agg(F.sum(F.length("symbols")).alias("length")), "file_id", "left")
         .select("file_id", F.coalesce(F.col("length"), F.lit(0)).cast("bigint").alias("length")))
+    chunks = text_chunks(body, overlap, chunk_size)
+    return (chunks.withColumn("text", F.upper("text")) if upper else chunks), lengths
+
+
+def text_chunks(body: DataFrame, overlap: int, chunk_size: int) -> DataFrame:
+    """Pieces of text `file_id, s, symbols`, s being the symbols before a piece,
+    regrouped into chunks `file_id, chunk, text` of `chunk_size` symbols and the
+    `overlap` symbols after them (fewer at the end)."""
     n = F.length("symbols")
     c_lo = F.floor(F.greatest(F.col("s") - F.lit(overlap), F.lit(0)) / F.lit(chunk_size)).cast("bigint")
     c_hi = F.floor((F.col("s") + n - 1) / F.lit(chunk_size)).cast("bigint")
@@ -210,12 +222,8 @@ def record_chunks(lines: DataFrame, header_prefix: str, overlap: int, chunk_size
     grouped = pieces.groupBy("file_id", "chunk").agg(
         F.array_sort(F.collect_list(F.struct("s", "symbols"))).alias("_p"))
     joined = F.array_join(F.transform("_p", lambda x: x["symbols"]), "")
-    first = F.col("_p")[0]["s"]
-    start_in = (F.col("chunk") * F.lit(chunk_size) - first + F.lit(1)).cast("int")
-    text = F.substring(joined, start_in, chunk_size + overlap)
-    if upper:
-        text = F.upper(text)
-    return grouped.select("file_id", "chunk", text.alias("text")), lengths
+    start_in = (F.col("chunk") * F.lit(chunk_size) - F.col("_p")[0]["s"] + F.lit(1)).cast("int")
+    return grouped.select("file_id", "chunk", F.substring(joined, start_in, chunk_size + overlap).alias("text"))
 
 
 def _overlapping_count(text, fragment: str, chunk_size: int):
@@ -266,37 +274,147 @@ def kmer_frequencies(lines: DataFrame, ks: Sequence[int] = (1, 2), alphabet: str
 
 # -- whole-file text jobs -----------------------------------------------------------
 
-def file_texts(lines: DataFrame) -> DataFrame:
-    """Per file: raw_length (every line plus its line break) and `stripped`,
-    the text with header lines (from '>' through the line break) and all
-    other line breaks removed; carriage returns stay.
+def file_text(lines: DataFrame, block_size: int = 1 << 16) -> DataFrame:
+    """Each line's part of its file's text: `symbols` is the line without a header
+    (from '>' to the end), carriage returns stay, and `s` counts the symbols of the
+    lines before. `raw` is the line's length with its line break."""
+    df = lines.select("file_id", "line_no", F.regexp_replace("line", "(?s)>.*", "").alias("symbols"), (F.length("line") + 1).cast("bigint").alias("raw"))
+    df = df.withColumn("_len", F.length("symbols").cast("bigint"))
+    df = running_sums(df, ["file_id"], "line_no", {"_end": "_len"}, block_size)
+    return df.withColumn("s", F.col("_end") - F.col("_len")).drop("_end", "_len")
+
+
+def symbol_sets(pattern: str) -> list[list[str]]:
+    """The alternatives of a pattern made of symbols and `[sets]`, each as the symbols allowed at every place."""
+    return [[one or many for many, one in re.findall(r"\[([^\]]+)\]|(.)", alternative)] for alternative in pattern.split("|")]
 
-    These jobs follow matches and replacements across the whole text, whose
-    spans are unbounded, so each file's text is assembled in one row.
-    """
-    piece = F.regexp_replace(F.col("line"), "(?s)>.*", "")
-    agg = lines.groupBy("file_id").agg(
-        F.sum(F.length("line") + 1).cast("bigint").alias("raw_length"),
-        F.array_sort(F.collect_list(F.struct("line_no", piece.alias("p")))).alias("_p"))
-    return agg.select("file_id", "raw_length", F.array_join(F.transform("_p", lambda x: x["p"]), "").alias("stripped"))
 
+def _greedy_counts(text, own, pattern: str, width: int):
+    """For each number of symbols at the start of a chunk that an earlier match may have
+    used up (0 to width - 1): matches found from there on, and symbols of the next
+    chunk that the last one uses up. `own` is the chunk's length without overlap."""
+    # Cutting the text before every possible match visits their places in order.
+    pieces = F.split(text, f"(?=(?:{pattern}))")
+    first = text.rlike(f"^(?:{pattern})")
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array(*[
+        F.struct(F.lit(k).cast("bigint").alias("free"), F.lit(0).cast("bigint").alias("n")) for k in range(width)]).alias("ways"))
 
-def pattern_counts(lines: DataFrame, patterns: Sequence[str] = DNA_PATTERNS) -> DataFrame:
+    def step(seen, piece):
+        taken = F.transform(seen["ways"], lambda w: F.when(
+            seen["at"] >= w["free"], F.struct((seen["at"] + width).alias("free"), (w["n"] + 1).alias("n"))).otherwise(w))
+        return F.struct((seen["at"] + F.length(piece)).alias("at"), F.when((seen["at"] > 0) | first, taken).otherwise(seen["ways"]).alias("ways"))
+
+    return F.aggregate(pieces, start, step, lambda seen: F.transform(
+        seen["ways"], lambda w: F.struct(F.greatest(w["free"] - own, F.lit(0)).cast("int").alias("used"), w["n"].alias("n"))))
+
+
+def pattern_counts(lines: DataFrame, patterns: Sequence[str] = DNA_PATTERNS, chunk_size: int = CHUNK) -> DataFrame:
     """Non-overlapping, case-sensitive match counts of each pattern in each
-    file's stripped text, all patterns in one projection."""
-    texts = file_texts(lines)
-    per = texts.select("file_id", F.explode(F.array(*[
-        F.struct(F.lit(p).alias("pattern"), F.regexp_count(F.col("stripped"), F.lit(p)).cast("bigint").alias("count"))
-        for p in patterns])).alias("_x"))
-    return per.select("file_id", "_x.pattern", "_x.count")
+    file's stripped text, scanned from the left.
+
+    Patterns are alternatives of symbols and sets, all of one length. A match
+    may cross from one chunk of text to the next, so each chunk is counted for
+    every number of symbols that a match before it may have used up; following
+    these through the chunks of a file gives the counts of the whole text.
+    """
+    if any(len({len(a) for a in symbol_sets(p)}) != 1 for p in patterns):
+        raise ValueError("all alternatives of a pattern must have the same length")
+    text = saved(file_text(lines), "file-text")
+    found = None
+    for width in sorted({len(a) for p in patterns for a in symbol_sets(p)}):
+        same = [p for p in patterns if len(symbol_sets(p)[0]) == width]
+        chunks = text_chunks(text, width - 1, chunk_size)
+        own = F.least(F.length("text"), F.lit(chunk_size))
+        per_chunk = chunks.select("file_id", "chunk", F.explode(F.array(*[
+            F.struct(F.lit(p).alias("pattern"), _greedy_counts(F.col("text"), own, p, width).alias("ways")) for p in same])).alias("_x"))
+        ordered = F.array_sort(F.collect_list(F.struct("chunk", F.col("_x.ways").alias("ways"))))
+        start = F.struct(F.lit(0).alias("used"), F.lit(0).cast("bigint").alias("n"))
+        counted = per_chunk.groupBy("file_id", F.col("_x.pattern").alias("pattern")).agg(F.aggregate(
+            ordered, start, lambda seen, c: F.struct(c["ways"][seen["used"]]["used"].alias("used"), (seen["n"] + c["ways"][seen["used"]]["n"]).alias("n")),
+            lambda seen: seen["n"]).alias("count"))
+        found = counted if found is None else found.unionByName(counted)
+    every = text.select("file_id").distinct().select("file_id", F.explode(F.array(*[F.lit(p) for p in patterns])).alias("pattern"))
+    return every.join(found, ["file_id", "pattern"], "left").select("file_id", "pattern", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
+
+
+def separable_chunks(text: DataFrame, rules: Sequence[tuple[str, str]], chunk_size: int) -> DataFrame:
+    """The text of `file_text` in chunks `file_id, chunk, text` that no match of `rules` crosses.
+
+    A chunk ends between two symbols that stand side by side in no match, at the
+    first such place after a multiple of `chunk_size`; where there is none, it
+    goes on. Rules are alternatives of symbols and sets.
+    """
+    joined = sorted({x + y for pattern, _ in rules for places in symbol_sets(pattern) for left, right in itertools.pairwise(places) for x in left for y in right})
+    placed = text.withColumn("block", F.floor(F.col("s") / F.lit(chunk_size))).withColumn(
+        "cut", F.regexp_instr("symbols", F.lit(f"(?s)(?!{'|'.join(joined)})..")))
+    first = placed.groupBy("file_id", "block").agg(F.min(F.when(F.col("cut") > 0, F.struct("line_no", "cut"))).alias("first"))
+    before = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    first = first.withColumn("earlier", F.coalesce(F.max(F.when(F.col("first").isNotNull(), F.col("block"))).over(before), F.lit(-1)))
+    rows = placed.drop("cut").join(first, ["file_id", "block"])
+    here, cut = F.col("line_no") - F.col("first.line_no"), F.col("first.cut")
+    whole = lambda chunk: F.array(F.struct(chunk.alias("chunk"), F.col("symbols").alias("part")))
+    halves = F.array(F.struct(F.col("earlier").alias("chunk"), F.left("symbols", cut).alias("part")),
+                     F.struct(F.col("block").alias("chunk"), F.substring("symbols", cut + 1, F.length("symbols")).alias("part")))
+    parts = rows.select("file_id", "line_no", F.explode(F.when(here == 0, halves).when(here > 0, whole(F.col("block"))).otherwise(whole(F.col("earlier")))).alias("_x"))
+    grouped = parts.groupBy("file_id", F.col("_x.chunk").alias("chunk")).agg(F.array_sort(F.collect_list(F.struct("line_no", F.col("_x.part").alias("part")))).alias("_p"))
+    return grouped.select("file_id", "chunk", F.array_join(F.transform("_p", lambda x: x["part"]), "").alias("text"))
+
+
+def without_brackets(chunks: DataFrame) -> DataFrame:
+    """Replace every '<' up to the next '>' by '|', also across chunks; a '<' that nothing closes stays."""
+    closes = F.col("text").contains(">")
+    opens = F.when(F.substring_index("text", ">", -1).contains("<"), True).when(closes, False)
+    order = Window.partitionBy("file_id").orderBy("chunk")
+    marks = chunks.select("file_id", "chunk", opens.alias("_opens"), closes.alias("_closes")).select(
+        "file_id", "chunk", F.coalesce(F.last("_opens", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(False)).alias("_open"),
+        F.coalesce(F.max("_closes").over(order.rowsBetween(1, Window.unboundedFollowing)), F.lit(False)).alias("_later"))
+    text = F.concat(F.when(F.col("_open") & (closes | F.col("_later")), "<").otherwise(""), F.col("text"))
+    replaced = F.regexp_replace(text, "<[^>]*>", "|")
+    return chunks.join(marks, ["file_id", "chunk"]).select(
+        "file_id", "chunk", F.when(F.col("_later"), F.substring_index(replaced, "<", 1)).otherwise(replaced).alias("text"))
+
+
+def length_without_pipes(chunks: DataFrame) -> DataFrame:
+    """Length of each file's text once every pair of pipes with something, but no pipe, between them has become one symbol.
+
+    A chunk is measured for each way it may begin: no pipe waits for its partner,
+    one does and nothing follows it yet, or something does.
+    """
+    mark = "\uffff"
+    text = F.col("text")
+
+    def way(waiting: str):
+        done = F.regexp_replace(F.concat(F.lit(waiting), text), r"\|[^|][^|]*\|", mark)
+        open_ = F.length(F.regexp_extract(done, rf"\|[^|{mark}]*\z", 0))
+        return F.struct((F.length(done) - open_).cast("bigint").alias("done"), open_.cast("bigint").alias("open"))
+
+    measured = chunks.select("file_id", F.struct("chunk", text.contains("|").alias("pipes"), F.length("text").cast("bigint").alias("length"),
+                                                 F.array(way(""), way("|"), way("|x")).alias("ways")).alias("_c"))
+    zero = F.lit(0).cast("bigint")
 
+    def step(seen, c):
+        way_in = c["ways"][F.least(seen["open"], F.lit(2)).cast("int")]
+        waits = seen["open"] > 0
+        return F.struct((seen["done"] + F.when(c["pipes"], way_in["done"]).when(waits, zero).otherwise(c["length"])).alias("done"),
+                        F.when(c["pipes"], way_in["open"]).when(waits, seen["open"] + c["length"]).otherwise(zero).alias("open"))
 
-def rewrite_sequences(lines: DataFrame, rules: Sequence[tuple[str, str]] = REWRITE_RULES) -> DataFrame:
+    return measured.groupBy("file_id").agg(F.aggregate(
+        F.array_sort(F.collect_list("_c")), F.struct(zero.alias("done"), zero.alias("open")), step, lambda seen: seen["done"] + seen["open"]).alias("final_length"))
+
+
+def rewrite_sequences(lines: DataFrame, chunk_size: int = CHUNK) -> DataFrame:
     """Apply the ordered replacements to each file's stripped text and report
-    raw, stripped and final lengths."""
-    texts = file_texts(lines)
-    out = F.col("stripped")
-    for pattern, replacement in rules:
-        out = F.regexp_replace(out, pattern, replacement)
-    return texts.select("file_id", "raw_length", F.length("stripped").cast("bigint").alias("stripped_length"),
-                        F.length(out).cast("bigint").alias("final_length"))
+    raw, stripped and final lengths.
+
+    Texts are rewritten in chunks. The first rules replace a few symbols, so
+    chunks end where no match can cross; brackets and pipes may lie any distance
+    apart, so what is open at the end of a chunk is carried to the next ones.
+    """
+    short = [rule for rule in REWRITE_RULES if rule not in (BRACKETS, PIPES)]
+    text = saved(file_text(lines), "file-text")
+    chunks = separable_chunks(text, short, chunk_size)
+    for pattern, replacement in short:
+        chunks = chunks.withColumn("text", F.regexp_replace("text", pattern, replacement))
+    final = length_without_pipes(without_brackets(saved(chunks, "rewritten-text")))
+    lengths = text.groupBy("file_id").agg(F.sum("raw").alias("raw_length"), F.sum(F.length("symbols")).cast("bigint").alias("stripped_length"))
+    return lengths.join(final, "file_id")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -26,3 +28,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="wattlab-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """`df` written to a new folder under the checkpoint folder and read back, for
+    tables that several later steps read. The folder stays, as those steps may run
+    at any time; clean the checkpoint folder when no result is in use any more."""
+    path = os.path.join(checkpoint_dir(df.sparkSession), f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
