@@ -211,8 +211,11 @@ def runs_with_means(clean: DataFrame, cells: DataFrame, metric: str = CPU) -> Da
 
 
 def metric_matrix(cells: DataFrame, metric: str = CPU) -> DataFrame:
-    """Language × benchmark table of one metric, one column for every benchmark; an absent cell is NULL."""
-    return cells.groupBy("language").pivot("benchmark", benchmark_columns(cells)).agg(F.max(metric))
+    """Language × benchmark table of one metric, one column for every benchmark; an absent
+    cell is NULL, and a cell with more than one row is an error."""
+    repeated = F.raise_error(F.lit("a language and benchmark have more than one row")).cast("double")
+    only = F.when(F.count(F.lit(1)) > 1, repeated).otherwise(F.max(metric))
+    return cells.groupBy("language").pivot("benchmark", benchmark_columns(cells)).agg(only)
 
 
 def with_display_names(cells: DataFrame) -> DataFrame:

@@ -10,14 +10,13 @@ handling splits rows that hold a large share of all entries.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlab.functions.expressions import round_half_even
-from wattlab.session import checkpoint_dir
+from wattlab.session import saved
 
 
 def matrix_entries(entries: DataFrame) -> DataFrame:
@@ -78,30 +77,82 @@ def _dot(u: DataFrame, v: DataFrame, name: str) -> DataFrame:
              .groupBy("matrix_id").agg(F.sum(F.col("_u") * F.col("_v")).alias(name)))
 
 
-def spectral_norm(spark: SparkSession, entries: DataFrame, rounds: int = 10, decimals: int = 9) -> DataFrame:
+#: Entries of one row or column that stay together; a larger one is dealt to several slices.
+SLICE = 1 << 20
+
+
+class StoredMatrix:
+    """Summed entries stored twice, in buckets by column and in buckets by row.
+
+    A product joins the copy bucketed by the index that it shares with the
+    vector, so only the vector and partial sums ever move, never the entries.
+    Rows and columns with very many entries are cut into slices, each of which
+    gets its own copy of the vector's value. Use as a context; the tables are
+    dropped when it ends.
+    """
+
+    def __init__(self, spark: SparkSession, entries: DataFrame, slice_size: int = SLICE):
+        self.spark, self.name = spark, f"matrix_{uuid.uuid4().hex}"
+        self.slices = {}
+        summed = saved(matrix_entries(entries), "matrix-entries")
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        for index, other in (("j", "i"), ("i", "j")):
+            long = summed.groupBy("matrix_id", index).count().filter(F.col("count") > slice_size)
+            long = saved(long.select("matrix_id", index, F.ceil(F.col("count") / slice_size).alias("slices")), "long-lines")
+            self.slices[index] = None if long.isEmpty() else long
+            piece = F.lit(0).cast("bigint")
+            if self.slices[index] is not None:
+                summed_here, piece = summed.join(long, ["matrix_id", index], "left"), F.coalesce(F.pmod(F.xxhash64(other), "slices"), piece)
+            else:
+                summed_here = summed
+            (summed_here.select("matrix_id", "i", "j", "v", piece.alias("slice")).repartition(buckets, "matrix_id", index, "slice")
+             .write.bucketBy(buckets, "matrix_id", index, "slice").saveAsTable(f"{self.name}_{index}"))
+
+    def __enter__(self) -> StoredMatrix:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for index in self.slices:
+            self.spark.sql(f"DROP TABLE {self.name}_{index}")
+
+    def by(self, index: str) -> DataFrame:
+        return self.spark.table(f"{self.name}_{index}")
+
+    def product(self, vector: DataFrame, index: str, other: str) -> DataFrame:
+        """Sum of v * x over `index`, for each `other`: A x for ("j", "i") and the transposed product for ("i", "j")."""
+        last = F.lit(0).cast("bigint")
+        if self.slices[index] is not None:
+            vector, last = vector.join(self.slices[index], ["matrix_id", index], "left"), F.coalesce(F.col("slices") - 1, last)
+        spread = vector.select("matrix_id", index, "x", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("slice"))
+        return (self.by(index).join(spread, ["matrix_id", index, "slice"])
+                .groupBy("matrix_id", other).agg(F.sum(F.col("v") * F.col("x")).alias("x")))
+
+    def gram_multiply(self, x: DataFrame) -> DataFrame:
+        return self.product(self.product(x, "j", "i"), "i", "j")
+
+
+def spectral_norm(spark: SparkSession, entries: DataFrame, rounds: int = 10, decimals: int = 9, slice_size: int = SLICE) -> DataFrame:
     """Largest singular value by power iteration on AᵀA: u starts as ones;
     each round sets v = AᵀA u, then u = AᵀA v; the estimate is
     √(u·v / v·v), NULL when v·v is 0.
 
     Before each round u is divided by its largest absolute value, which leaves
-    the estimate as it is and keeps large and small matrices within range. The
-    summed entries and each round's vectors are written as tables under the
-    session's checkpoint directory, so the lineage stays one round long and a
-    lost executor replays at most one round.
+    the estimate as it is and keeps large and small matrices within range.
+    Vectors are written under the session's checkpoint directory after each
+    round, so the lineage stays one round long and a lost executor replays at
+    most one round.
     """
-    work = os.path.join(checkpoint_dir(spark), f"power-iteration-{uuid.uuid4().hex}")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(os.path.join(work, name))
-        return spark.read.parquet(os.path.join(work, name))
-
-    a = stored(matrix_entries(entries), "entries")
     matrices = entries.select("matrix_id").distinct()
-    u = v = ones_vector(a)
-    for r in range(rounds):
-        largest = u.groupBy("matrix_id").agg(F.max(F.abs("x")).alias("_m")).filter("_m > 0")
-        v = stored(gram_multiply(a, u.join(largest, "matrix_id").select("matrix_id", "j", (F.col("x") / F.col("_m")).alias("x"))), f"v-{r}")
-        u = stored(gram_multiply(a, v), f"u-{r}")
+    with StoredMatrix(spark, entries, slice_size) as a:
+        u = v = ones_vector(a.by("j"))
+        for r in range(rounds):
+            largest = u.groupBy("matrix_id").agg(F.max(F.abs("x")).alias("_m")).filter("_m > 0")
+            v = a.gram_multiply(u.join(largest, "matrix_id").select("matrix_id", "j", (F.col("x") / F.col("_m")).alias("x")))
+            if r == rounds - 1:
+                v = saved(v, "power-iteration")
+            u = saved(a.gram_multiply(v), "power-iteration")
+        if not rounds:
+            u = v = saved(u, "power-iteration")
     vv = v.groupBy("matrix_id").agg(F.sum(F.col("x") * F.col("x")).alias("vv"))
     est = _dot(u, v, "uv").join(vv, "matrix_id").select(
         "matrix_id", F.when(F.col("vv") != 0, F.sqrt(F.col("uv") / F.col("vv"))).alias("_n"))
