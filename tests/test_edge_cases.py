@@ -324,31 +324,38 @@ def test_coverage_gaps_lists_all_missing_pairs(spark):
 
 
 def test_export_files_follow_header_and_order(spark, scratch_dir):
-    from wattlab.plans.exports import export_to_files
-    from wattlab.sources.tables import table_path
+    from wattlab.plans.exports import export_time_range_job
+    from wattlab.sources.tables import phase_stats, table_path
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    keys = export_to_files(spark, tables, scratch_dir, start="2026-03-01", end="2026-03-15")
+    records = export_time_range_job(spark, tables, scratch_dir)
+    keys = E.collect_metric_keys(phase_stats(spark, tables))
     assert keys == sorted(keys)
     folder = os.path.join(scratch_dir, "measurements")
     part = [f for f in os.listdir(folder) if f.endswith(".csv")]
     header = open(os.path.join(folder, sorted(part)[0])).readline().strip().split(",")
     assert header == ["run_id", "measured_at", "language", "benchmark", *keys]
-    back = read_measurements(spark, folder)
-    times = [r.measured_at for r in back.collect()]
-    assert len(times) > 0
+    # Lines of all parts in name order are in export order.
+    lines = [line.split(",") for line in _folder_lines(folder) if not line.startswith("run_id,")]
+    ordered = records.orderBy(*E.export_order()).collect()
+    assert [x[0] for x in lines] == [r.run_id for r in ordered] and len(lines) > 0
+    assert [x[1] for x in lines] == [r.measured_at.strftime("%Y-%m-%d %H:%M:%S") if r.measured_at else "" for r in ordered]
     rejects = spark.read.parquet(os.path.join(scratch_dir, "rejects"))
     assert set(r.reason for r in rejects.collect()) <= {"malformed", "unknown language", "unknown benchmark"}
     assert table_path(tables, "phase_stats").endswith("phase_stats.parquet")
 
 
 def test_interval_exports_write_one_folder_per_interval(spark, scratch_dir):
-    from wattlab.plans.session_jobs import export_campaigns_to_files, export_sessions_to_files
+    from wattlab.plans.session_jobs import campaign_files_job, session_export_job
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    export_campaigns_to_files(spark, tables, os.path.join(scratch_dir, "campaigns"))
+    listed = {r.campaign_id: r for r in campaign_files_job(spark, tables, os.path.join(scratch_dir, "campaigns")).collect()}
     root = os.path.join(scratch_dir, "campaigns", "measurements")
     folders = [f for f in os.listdir(root) if f.startswith("campaign_id=")]
-    assert folders
+    # Every campaign has one file, also those without measurements.
+    assert {int(f.split("=")[1]) for f in folders} == set(listed) and min(r.measurements for r in listed.values()) == 0
     for folder in folders:
+        lines = _folder_lines(os.path.join(root, folder))
+        held = listed[int(folder.split("=")[1])]
+        assert lines[0].count(",") + 1 == held.header_fields and len(lines) == 1 + held.measurements
         # Each part starts with the header; rows follow in export order,
         # newest first with missing times first, across parts in name order.
         rows = [line.split(",", 2) for line in _folder_lines(os.path.join(root, folder))
@@ -356,8 +363,10 @@ def test_interval_exports_write_one_folder_per_interval(spark, scratch_dir):
         times = [r[1] for r in rows]
         keys = [(0, "") if t == "" else (1, "".join(chr(255 - ord(c)) for c in t)) for t in times]
         assert keys == sorted(keys), folder
-    failed = export_sessions_to_files(spark, tables, os.path.join(scratch_dir, "sessions"))
-    assert failed.filter(F.col("summary").isNull()).count() <= failed.count()
+    session_export_job(spark, tables, os.path.join(scratch_dir, "sessions"))
+    failed = {r.run_id for r in spark.read.parquet(os.path.join(scratch_dir, "sessions", "failed")).collect()}
+    passed = {f.split("=")[1] for f in os.listdir(os.path.join(scratch_dir, "sessions", "measurements")) if "=" in f}
+    assert failed and passed and not failed & passed
 
 
 def _folder_lines(folder):

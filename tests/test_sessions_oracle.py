@@ -4,7 +4,7 @@ import pytest
 
 from oracle import assert_same
 from wattlab.plans import session_jobs as J
-from wattlab.plans.energy_jobs import CAMPAIGN_DRIFT_SQL, campaign_drift_job
+from wattlab.plans.energy_jobs import CAMPAIGN_DRIFT_SQL, CAMPAIGN_FOOTPRINT_SQL, campaign_drift_job, campaign_footprint_job
 
 CASES = [
     ("decode_metrics", ["phase_payloads"]),
@@ -13,6 +13,8 @@ CASES = [
     ("coverage_gaps", ["measure_runs", "scenarios"]),
     ("export_campaigns", ["phase_stats", "campaigns"]),
     ("session_export", ["phase_stats", "measure_runs", "run_logs"]),
+    ("campaign_files", ["phase_stats", "campaigns"]),
+    ("failure_causes", ["run_logs", "measure_runs"]),
     ("payload_quarantine", ["phase_payloads"]),
     ("unresolved_requests", ["measure_runs"]),
     ("payload_rejects", ["phase_payloads"]),
@@ -35,3 +37,9 @@ def test_session_job_matches_sql(spark, data_root, name, tables, sf):
 def test_campaign_drift_matches_sql(spark, data_root, sf):
     tables_dir = os.path.join(data_root, sf)
     assert assert_same(campaign_drift_job(spark, tables_dir), CAMPAIGN_DRIFT_SQL, tables_dir, ["run_exports", "campaigns"]) > 0
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_campaign_footprint_matches_sql(spark, data_root, sf):
+    tables_dir = os.path.join(data_root, sf)
+    assert assert_same(campaign_footprint_job(spark, tables_dir), CAMPAIGN_FOOTPRINT_SQL, tables_dir, ["phase_stats", "campaigns"]) > 0

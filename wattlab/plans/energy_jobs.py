@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from wattlab.operators import export as E
 from wattlab.operators import sessions as SS
 from wattlab.plans import sql_fragments as S
 from wattlab.plans.measurements import load_measurements, with_measurements
+from wattlab.session import new_folder, saved
+from wattlab.sources.measurement_files import write_rejects
 from wattlab.sources.tables import phase_stats, read_table
 
 CPU_KEY = "cpu_energy_rapl_msr_component-package_0-uj"
@@ -22,11 +26,19 @@ MEMORY_ENERGY = "memory_energy_rapl_msr_component__dram_0__uj"
 SIGNALS = {catalog.CPU_ENERGY: CPU_KEY, catalog.RUN_TIME: TIME_KEY, MEMORY_ENERGY: MEMORY_KEY}
 
 
-def energy_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rank languages by energy and time straight from the raw readings."""
-    phases = E.phase_signals(E.workload_phases(phase_stats(spark, tables_dir)), SIGNALS)
-    runs = E.with_resolution(phases).filter(F.col("status") == "ok").select("language", "benchmark", *SIGNALS)
-    return K.energy_ranking(C.cell_means(C.drop_outliers(runs), metrics=list(SIGNALS))).select(
+def energy_ranking_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rank languages by energy and time straight from the raw readings. Rejected
+    phases, clean runs and cell means are written under `out_dir`, by default a new
+    folder under the checkpoint folder."""
+    out_dir = out_dir or new_folder(spark, "energy-ranking")
+    # One small row per phase is saved before outliers are judged, which reads it twice.
+    phases = saved(E.with_resolution(E.phase_signals(E.workload_phases(phase_stats(spark, tables_dir)), SIGNALS)), "phase-signals")
+    write_rejects(phases.filter("status <> 'ok'").select("run_id", "phase", F.col("status").alias("reason")), os.path.join(out_dir, "rejects"))
+    runs = phases.filter("status = 'ok'").select("run_id", "phase", "language", "benchmark", *SIGNALS)
+    clean, cells = os.path.join(out_dir, "clean_runs"), os.path.join(out_dir, "cell_means")
+    C.drop_outliers(runs).write.mode("overwrite").parquet(clean)
+    C.cell_means(spark.read.parquet(clean), metrics=list(SIGNALS)).write.mode("overwrite").parquet(cells)
+    return K.energy_ranking(spark.read.parquet(cells)).select(
         "rank", "language", "cpu_energy_j", "time_s", "memory_energy_j", "cpu_energy_ratio", "time_ratio", "memory_energy_ratio")
 
 
@@ -91,6 +103,35 @@ def campaign_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SS.campaign_drift(load_measurements(spark, tables_dir).kept, read_table(spark, tables_dir, "campaigns"))
 
 
+CARBON_SOURCES = ("cpu", "memory", "network", "embodied")
+
+
+def campaign_footprint_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The carbon that each campaign's measured phases caused, by source: the footprint of the measuring itself."""
+    campaigns = read_table(spark, tables_dir, "campaigns")
+    readings = SS.assign_intervals(E.workload_phases(phase_stats(spark, tables_dir)), campaigns, "campaign_id", "start_at", "end_at")
+    keyed = E.with_metric_key(readings)
+    largest = [F.max(F.when(F.col("key").startswith(f"{s}_carbon") & F.col("key").endswith("-ug"), F.col("value"))).alias(s) for s in CARBON_SOURCES]
+    phases = keyed.groupBy("campaign_id", "run_id", "phase").agg(*largest)
+    sums = phases.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("phases"), *[(F.sum(s) / 1e6).alias(f"{s}_g") for s in CARBON_SOURCES])
+    parts = [F.col(f"{s}_g") for s in CARBON_SOURCES]
+    total = F.when(F.coalesce(*parts).isNotNull(), sum((F.coalesce(p, F.lit(0.0)) for p in parts), F.lit(0.0)))
+    return campaigns.select("campaign_id", "host").join(sums, "campaign_id", "left").select(
+        "campaign_id", "host", F.coalesce("phases", F.lit(0)).cast("bigint").alias("phases"), *parts, total.alias("total_g"))
+
+
+CAMPAIGN_FOOTPRINT_SQL = f"""
+WITH held AS (SELECT c.campaign_id, p.run_id, p.phase, {S.METRIC_KEY} AS key, p.value FROM phase_stats p
+              JOIN campaigns c ON p.created_at BETWEEN c.start_at AND greatest(c.end_at, c.start_at) WHERE {S.WORKLOAD_FILTER}),
+phases AS (SELECT campaign_id, run_id, phase, {', '.join(f"max(value) FILTER (WHERE starts_with(key, '{s}_carbon') AND ends_with(key, '-ug')) AS {s}" for s in CARBON_SOURCES)}
+           FROM held GROUP BY ALL),
+sums AS (SELECT campaign_id, count(*) AS phases, {', '.join(f'sum({s}) / 1e6 AS {s}_g' for s in CARBON_SOURCES)} FROM phases GROUP BY ALL)
+SELECT c.campaign_id, c.host, coalesce(s.phases, 0) AS phases, {', '.join(f'{s}_g' for s in CARBON_SOURCES)},
+       CASE WHEN coalesce({', '.join(f'{s}_g' for s in CARBON_SOURCES)}) IS NOT NULL
+            THEN {' + '.join(f'coalesce({s}_g, 0)' for s in CARBON_SOURCES)} END AS total_g
+FROM campaigns c LEFT JOIN sums s ON s.campaign_id = c.campaign_id
+"""
+
 CAMPAIGN_DRIFT_SQL = with_measurements(f"""
 , means AS (SELECT language, benchmark, avg({catalog.CPU_ENERGY}) / 1e6 AS cell_mean_j FROM kept GROUP BY ALL),
 held AS (SELECT c.campaign_id, c.host, r.language, r.benchmark, count(*) AS n_runs, avg(r.{catalog.CPU_ENERGY}) / 1e6 AS cpu_energy_j

@@ -7,16 +7,14 @@ results in DuckDB SQL over the same tables; the tests compare the two.
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlab.operators import export as E
 from wattlab.operators.ordered import numbered_rows
 from wattlab.plans import sql_fragments as S
-from wattlab.session import checkpoint_dir
+from wattlab.session import new_folder, saved
+from wattlab.sources.measurement_files import write_export, write_rejects
 from wattlab.sources.tables import phase_stats
 
 # Parameters of the range export and the paging query.
@@ -129,16 +127,33 @@ FROM (SELECT DISTINCT {S.METRIC_KEY} AS key FROM phase_stats WHERE {S.WORKLOAD_F
 """
 
 
-def export_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    good, _ = E.export_records(phase_stats(spark, tables_dir))
+def export_to_files(facts: DataFrame, out_dir: str, start=None, end=None, run_id: str | None = None, on_malformed: str = "reject") -> DataFrame:
+    """The export end to end: take the global header from all workload readings,
+    ignoring the range or run, then write the wide CSV and the reject list under
+    `out_dir`. Returns the resolved records.
+
+    The readings are aggregated once; all outputs come from the saved records."""
+    if E.parse_time_range(start, end) is not None and run_id is not None:
+        raise ValueError("a single-run export takes no time range")
+    readings = E.for_run(facts, run_id) if run_id is not None else E.in_time_range(facts, start, end)
+    good, rejects = E.route_rejects(saved(E.phase_records(readings), "export-records"), on_malformed)
+    write_export(good, rejects, E.collect_metric_keys(facts), out_dir)
     return good
 
 
+def export_batch_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export all runs; the files go to `out_dir`, by default a new folder under the checkpoint folder."""
+    return export_to_files(phase_stats(spark, tables_dir), out_dir or new_folder(spark, "export"))
+
+
 EXPORT_BATCH_SQL = S.export_sql()
 
 
-def export_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.rejected_phases(phase_stats(spark, tables_dir))
+def export_rejects_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Phases that the export leaves out, appended to the reject list in `out_dir`."""
+    rejects = saved(E.rejected_phases(phase_stats(spark, tables_dir)), "rejects")
+    write_rejects(rejects, out_dir or new_folder(spark, "reject-list"))
+    return rejects
 
 
 EXPORT_REJECTS_SQL = f"""
@@ -149,18 +164,18 @@ SELECT p.run_id, p.phase, l.status AS reason FROM ph p JOIN labels l ON l.phase
 """
 
 
-def export_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_run_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the run with the most readings under the global header."""
     facts = phase_stats(spark, tables_dir)
-    good, _ = E.export_records(facts, run_id=most_frequent_run_id(facts))
-    return good
+    return export_to_files(facts, out_dir or new_folder(spark, "run-export"), run_id=most_frequent_run_id(facts))
 
 
 EXPORT_RUN_SQL = S.export_sql(source_filter=f"run_id = {_TOP_RUN}")
 
 
-def export_time_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    good, _ = E.export_records(phase_stats(spark, tables_dir), start=RANGE_START, end=RANGE_END)
-    return good
+def export_time_range_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the readings of two weeks under the global header."""
+    return export_to_files(phase_stats(spark, tables_dir), out_dir or new_folder(spark, "range-export"), RANGE_START, RANGE_END)
 
 
 EXPORT_TIME_RANGE_SQL = S.export_sql(
@@ -189,13 +204,13 @@ WHERE position > {PAGE_OFFSET} AND position <= {PAGE_OFFSET + PAGE_LIMIT} AND st
 """
 
 
-def export_wide_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The wide export file line by line: the header, then the records in export order."""
+def export_wide_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export all runs to files and return the wide file line by line: the header, then the records in export order."""
     facts = phase_stats(spark, tables_dir)
+    records = export_to_files(facts, out_dir or new_folder(spark, "export"))
     keys = E.collect_metric_keys(facts)
-    records, _ = E.export_records(facts)
     lines = records.select("measured_at", "run_id", "phase", E.wide_line(keys).alias("line"))
-    numbered = numbered_rows(lines, E.export_order(), os.path.join(checkpoint_dir(spark), f"wide-lines-{uuid.uuid4().hex}"))
+    numbered = numbered_rows(lines, E.export_order(), new_folder(spark, "wide-lines"))
     header = spark.range(1).select(F.lit(1).cast("bigint").alias("line_no"),
                                    F.lit(",".join(["run_id", "measured_at", "language", "benchmark", *keys])).alias("line"))
     return header.union(numbered.select(F.col("row_number") + 1, "line"))
@@ -213,24 +228,3 @@ SELECT 1 + row_number() OVER (ORDER BY measured_at DESC NULLS FIRST, run_id, pha
          list_transform(keys, lambda k: coalesce(CAST(map_extract(metrics, k)[1] AS VARCHAR), ''))), ',')
 FROM exported, names
 """
-
-
-def export_to_files(spark: SparkSession, tables_dir: str, out_dir: str, start=None, end=None,
-                    run_id: str | None = None, on_malformed: str = "reject") -> list[str]:
-    """The export job end to end: validate the range or run, take the global
-    header from all workload readings (ignoring range and run), then write
-    the wide CSV and the reject list under `out_dir`. Returns the header.
-
-    Resolved records are kept in the shared checkpoint folder, so that the
-    readings are aggregated once for both outputs."""
-    from wattlab.sources.measurement_files import write_export
-    if E.parse_time_range(start, end) is not None and run_id is not None:
-        raise ValueError("a single-run export takes no time range")
-    facts = phase_stats(spark, tables_dir)
-    keys = E.collect_metric_keys(facts)
-    readings = E.for_run(facts, run_id) if run_id is not None else E.in_time_range(facts, start, end)
-    stored = os.path.join(checkpoint_dir(spark), f"export-records-{uuid.uuid4().hex}")
-    E.phase_records(readings).write.parquet(stored)
-    good, rejects = E.route_rejects(spark.read.parquet(stored), on_malformed)
-    write_export(good, rejects, keys, out_dir)
-    return keys

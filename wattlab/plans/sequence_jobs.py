@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import itertools
-import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlab.operators import matrix as M
 from wattlab.operators import sequences as Q
-from wattlab.session import checkpoint_dir, saved
+from wattlab.session import new_folder, saved
 from wattlab.sources.tables import read_table
 
 WIDTH = 60
@@ -46,7 +44,7 @@ def write_sequences_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Rewrite all FASTA files, one text file per file_id under `out_dir` (by
     default a new folder under the checkpoint folder), and return their lines."""
     lines = saved(Q.rewrap_fasta(_lines(spark, tables_dir), width=WIDTH), "fasta-lines")
-    Q.write_fasta(lines, out_dir or os.path.join(checkpoint_dir(spark), f"fasta-files-{uuid.uuid4().hex}"))
+    Q.write_fasta(lines, out_dir or new_folder(spark, "fasta-files"))
     return lines
 
 

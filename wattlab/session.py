@@ -30,10 +30,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path under the checkpoint folder that nothing has used yet."""
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """`df` written to a new folder under the checkpoint folder and read back, for
     tables that several later steps read. The folder stays, as those steps may run
     at any time; clean the checkpoint folder when no result is in use any more."""
-    path = os.path.join(checkpoint_dir(df.sparkSession), f"{name}-{uuid.uuid4().hex}")
+    path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -63,10 +63,10 @@ def run_late_readings(spark: SparkSession, source_path: str, work_dir: str, late
     return spark.read.schema(LATE_SCHEMA).parquet(late).select(*LATE_SCHEMA.names)
 
 
-def repaired_runs(deliveries: DataFrame, late: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Export (records, rejects) of every run with a late reading, from all its readings."""
+def repaired_runs(deliveries: DataFrame, late: DataFrame) -> DataFrame:
+    """Phase records, resolved or not, of every run with a late reading, from all its readings."""
     readings = deliveries.join(late.select("run_id").distinct(), "run_id", "left_semi")
-    return E.export_records(readings.select(*PHASE_STATS_SCHEMA.names))
+    return E.phase_records(readings.select(*PHASE_STATS_SCHEMA.names))
 
 
 def replace_runs(exported: DataFrame, repaired: DataFrame, late: DataFrame) -> DataFrame:
