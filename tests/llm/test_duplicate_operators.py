@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from wattlab.llm import exact_copies, repeated_bytes, repeated_sentences, shingle_join
@@ -141,3 +142,24 @@ def test_repeated_sentences_stay_once(stored):
     exact_copies.exact_copies, shingle_join.similar_documents, repeated_bytes.without_repeated_bytes, repeated_sentences.without_repeated_sentences])
 def test_empty_tables_give_no_rows(stored, operator):
     assert operator(stored(["a"]).filter(F.lit(False))).count() == 0
+
+
+@pytest.mark.parametrize("operator", [exact_copies.exact_copies, lambda d: shingle_join.similar_documents(d, width=3)])
+def test_other_splits_between_jobs_change_nothing(spark, tmp_path, monkeypatch, operator):
+    rows = [(i, f"some words of text {i % 7} that are long enough to be compared beyond the first bytes of it", i) for i in range(60)]
+    for part in range(6):
+        spark.createDataFrame(rows[part::6], "doc_id long, text string, n long").coalesce(1).write.mode("append").parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs").select("doc_id", "text")
+    expected = sorted(map(str, operator(docs).collect()))
+    before, splits = spark.conf.get("spark.sql.files.minPartitionNum", None), iter(range(1, 1000))
+    write = DataFrameWriter.parquet
+
+    def write_and_resplit(self, *args, **options):
+        write(self, *args, **options)
+        spark.conf.set("spark.sql.files.minPartitionNum", 1 + next(splits) % 9)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_resplit)
+    try:
+        assert sorted(map(str, operator(docs).collect())) == expected
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum") if before is None else spark.conf.set("spark.sql.files.minPartitionNum", before)

@@ -31,8 +31,13 @@ def ascii_lower(text: Column) -> Column:
             .otherwise(F.translate(text, UPPER, LOWER)))
 
 
-def exact_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text", carry: list[str] | None = None) -> DataFrame:
-    """Group the rows of a stored table by equal text, A-Z lower-cased.
+def exact_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text", carry: list[str] | None = None,
+                 row_column: str | None = None) -> DataFrame:
+    """Group rows by equal text, A-Z lower-cased.
+
+    `row_column` numbers the rows of a stored table, each with its own number.
+    Without it they are numbered here and stored, as numbers would otherwise
+    depend on how the table is split at each read.
 
     Returns one row per input row: `doc` (the columns in `carry`, by default all),
     `keep_id`, `group_size`, `kept` and `text_sha256` of the normalised text.
@@ -42,8 +47,10 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     """
     carried = [F.col(f"`{c}`") for c in carry or docs.columns]
     rows = docs.select(
-        F.struct(*carried).alias("doc"), F.col(f"`{id_column}`").alias("id"), F.monotonically_increasing_id().alias("row"), F.lit(-1).cast("long").alias("part"),
+        F.struct(*carried).alias("doc"), F.col(f"`{id_column}`").alias("id"), (F.monotonically_increasing_id() if row_column is None else F.col(f"`{row_column}`")).alias("row"), F.lit(-1).cast("long").alias("part"),
         F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"), F.lit(None).cast("string").alias("text_sha256"))
+    if row_column is None:
+        rows = saved(rows, "numbered-texts")
     settled, start, width = [], 0, FIRST_BYTES
     while True:
         # The first bytes lie in as many first characters, so only these are lower-cased in the first round.
@@ -57,7 +64,7 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
         # Texts that are alone with their bytes are settled where they are; few others move.
         meets = in_slots(shared, "part", "digit")
         marked = rows.withColumn("meets", meets)
-        joined = (marked.filter("meets").join(shared, ["part", "digit"], "left").select(*rows.columns, "keeper", "size")
+        joined = (marked.filter("meets").join(shared.hint("merge"), ["part", "digit"], "left").select(*rows.columns, "keeper", "size")
                   .unionByName(marked.filter("not meets").select(*rows.columns), allowMissingColumns=True))
         normal = ascii_lower(F.col("text")) if start == 0 else F.col("text")
         split = saved(

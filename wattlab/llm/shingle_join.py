@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlab.llm import hashed_text as ht
@@ -50,7 +50,7 @@ def token_sets(texts: pa.Array, width: int) -> Iterator[tuple[slice, np.ndarray,
         yield rows, keys & np.uint64((1 << 52) - 1), np.searchsorted(owner, np.arange(len(bounds), dtype=np.uint64))
 
 
-def common_tokens(docs: DataFrame, width: int) -> list[tuple[int, int]]:
+def common_tokens(docs: DataFrame, width: int) -> pa.Table:
     """The most repeated n-grams of the corpus with their counts, at most COUNTED."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -67,14 +67,18 @@ def common_tokens(docs: DataFrame, width: int) -> list[tuple[int, int]]:
                     yield counted()
         yield counted()
 
-    found = docs.select("text").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    return [tuple(r) for r in found.orderBy(F.desc("n"), "token").limit(COUNTED).collect()]
+    found = saved(docs.select("text").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")), "shingle-counts")
+    # The least count that few enough n-grams reach, from the number of n-grams with each count.
+    with_count = found.groupBy("n").count()
+    reach = with_count.withColumn("reach", F.sum("count").over(Window.orderBy(F.desc("n")))).filter(F.col("reach") <= COUNTED)
+    least = reach.agg(F.min("n")).first()[0]
+    return found.select("token", "n").filter(F.col("n") >= (least if least is not None else 1 << 62)).toArrow()
 
 
 def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Size, fingerprint, bitmap and rarest n-grams of each row's set."""
-    common = np.array(sorted(common_tokens(docs, width)), np.int64).reshape(-1, 2)
-    shared = docs.sparkSession.sparkContext.broadcast((common[:, 0].astype(np.uint64), common[:, 1]))
+    common = common_tokens(docs, width).sort_by("token")
+    shared = docs.sparkSession.sparkContext.broadcast((common["token"].to_numpy().astype(np.uint64), common["n"].to_numpy()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, known_counts = shared.value
@@ -153,7 +157,8 @@ def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     salted = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(16)))
     roles = (salted.select(F.col("b").alias("row"), "a", "part", F.lit(1).alias("role"))
              .union(salted.select(F.col("a").alias("row"), "a", "part", F.lit(0).alias("role")).distinct()))
-    met = _texts_for(pairs, docs).join(roles, "row").repartition("a", "part").sortWithinPartitions("a", "part", "role")
+    # Texts move at every size of the table, as they must in a large one.
+    met = _texts_for(pairs, docs).join(roles.hint("merge"), "row").repartition("a", "part").sortWithinPartitions("a", "part", "role")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centre = np.zeros(0, np.uint64)
@@ -280,8 +285,9 @@ def _unlinked_pairs(members: DataFrame, percent: int) -> DataFrame:
     return units.mapInArrow(run, "a long, b long").distinct()
 
 
-def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
-    """Link documents of a stored table whose sets of `width`-word n-grams have a Jaccard similarity of `percent` % or more.
+def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80,
+                      row_column: str | None = None) -> DataFrame:
+    """Link documents whose sets of `width`-word n-grams have a Jaccard similarity of `percent` % or more.
 
     Words end at ASCII white space; A-Z are lower-cased. A text of fewer words is
     one n-gram; a text without words, empty or null, is linked with nothing.
@@ -289,12 +295,18 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     `component_id`, the smallest id that can be reached by links, its own
     included. Rows that repeat an id are judged one by one; a null id is never
     the name of a group that has another. An empty table gives no rows.
+
+    `row_column` numbers the rows of a stored table, each with its own number.
+    Without it they are numbered here and stored, as numbers would otherwise
+    depend on how the table is split at each read.
     """
-    docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{id_column}`").alias("id"),
+    docs = docs.select((F.monotonically_increasing_id() if row_column is None else F.col(f"`{row_column}`")).alias("row"), F.col(f"`{id_column}`").alias("id"),
                        F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
+    if row_column is None:
+        docs = saved(docs, "numbered-texts")
     sets = saved(_sets(docs, width, percent), "shingle-sets")
     nodes = saved(sets.filter("n > 0").groupBy("n", "f1", "f2").agg(F.min("row").alias("node")), "shingle-nodes")
-    tokens = (sets.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
+    tokens = (sets.join(nodes.select(F.col("node").alias("row")).hint("merge"), "row", "left_semi")
               .select(F.explode("prefix").alias("token"), F.col("row").alias("node")))
     groups = tokens.groupBy("token").agg(F.count("*").alias("size"), F.min("node").alias("centre")).filter("size > 1")
     members = saved(tokens.join(groups, "token"), "shingle-members")

@@ -10,11 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wattlab.llm.storage import saved
+
 
 def numbered(docs: DataFrame, text: str, carry: list[str] | None) -> DataFrame:
-    """`row` (a number for each row of a stored table), `doc` (the columns in `carry`, by default all) and `text`, null as empty."""
-    return docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(F.col(f"`{c}`") for c in carry or docs.columns)).alias("doc"),
-                       F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
+    """`row` (a number for each row), `doc` (the columns in `carry`, by default all) and `text`, null as empty.
+
+    Numbers depend on how a table is split, so they are given once and stored.
+    """
+    return saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(F.col(f"`{c}`") for c in carry or docs.columns)).alias("doc"),
+                             F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text")), "numbered-texts")
 
 
 def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
