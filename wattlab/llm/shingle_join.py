@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wattlab.llm import hashed_text as ht
 from wattlab.llm.components import connected_components
-from wattlab.llm.storage import saved
+from wattlab.llm.storage import Scratch, saved
 
 #: Bits in a document's token bitmap.
 BITS = 2048
@@ -67,12 +67,16 @@ def common_tokens(docs: DataFrame, width: int) -> pa.Table:
                     yield counted()
         yield counted()
 
-    found = saved(docs.select("text").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")), "shingle-counts")
+    counting = Scratch()
+    with counting.in_use():
+        found = saved(docs.select("text").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")), "shingle-counts")
     # The least count that few enough n-grams reach, from the number of n-grams with each count.
     with_count = found.groupBy("n").count()
     reach = with_count.withColumn("reach", F.sum("count").over(Window.orderBy(F.desc("n")))).filter(F.col("reach") <= COUNTED)
     least = reach.agg(F.min("n")).first()[0]
-    return found.select("token", "n").filter(F.col("n") >= (least if least is not None else 1 << 62)).toArrow()
+    common = found.select("token", "n").filter(F.col("n") >= (least if least is not None else 1 << 62)).toArrow()
+    counting.drop(docs.sparkSession)
+    return common
 
 
 def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -112,8 +116,9 @@ def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 def _fitting(pairs: DataFrame, traits: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs `a, b` whose sizes and bitmaps allow them to be similar enough."""
-    both = (pairs.join(traits.select(F.col("node").alias("a"), F.col("n").alias("n1"), F.col("bits").alias("bits1")), "a")
-            .join(traits.select(F.col("node").alias("b"), F.col("n").alias("n2"), F.col("bits").alias("bits2")), "b")
+    # Bitmaps move to the pairs at every size of the table, as they must in a large one.
+    both = (pairs.hint("merge").join(traits.select(F.col("node").alias("a"), F.col("n").alias("n1"), F.col("bits").alias("bits1")), "a")
+            .hint("merge").join(traits.select(F.col("node").alias("b"), F.col("n").alias("n2"), F.col("bits").alias("bits2")), "b")
             .filter((100 * F.least("n1", "n2") >= percent * F.greatest("n1", "n2"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,24 +290,9 @@ def _unlinked_pairs(members: DataFrame, percent: int) -> DataFrame:
     return units.mapInArrow(run, "a long, b long").distinct()
 
 
-def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80,
-                      row_column: str | None = None) -> DataFrame:
-    """Link documents whose sets of `width`-word n-grams have a Jaccard similarity of `percent` % or more.
-
-    Words end at ASCII white space; A-Z are lower-cased. A text of fewer words is
-    one n-gram; a text without words, empty or null, is linked with nothing.
-    Returns one row per input row: the id column, `n_shingles` and
-    `component_id`, the smallest id that can be reached by links, its own
-    included. Rows that repeat an id are judged one by one; a null id is never
-    the name of a group that has another. An empty table gives no rows.
-
-    `row_column` numbers the rows of a stored table, each with its own number.
-    Without it they are numbered here and stored, as numbers would otherwise
-    depend on how the table is split at each read.
-    """
-    docs = docs.select((F.monotonically_increasing_id() if row_column is None else F.col(f"`{row_column}`")).alias("row"), F.col(f"`{id_column}`").alias("id"),
-                       F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    if row_column is None:
+def _placed(docs: DataFrame, width: int, percent: int, numbered: bool) -> DataFrame:
+    """The component of every row of `row, id, text`, named by one of its rows, with the size of the row's set."""
+    if not numbered:
         docs = saved(docs, "numbered-texts")
     sets = saved(_sets(docs, width, percent), "shingle-sets")
     nodes = saved(sets.filter("n > 0").groupBy("n", "f1", "f2").agg(F.min("row").alias("node")), "shingle-nodes")
@@ -327,9 +317,32 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     more = saved(_similar(saved(rest.join(first, ["a", "b"], "left_anti"), "shingle-pairs"), docs, width, percent), "shingle-links")
 
     linked = connected_components(links.union(more))
-    placed = (sets.select("row", "id", "n", "f1", "f2").join(nodes, ["n", "f1", "f2"], "left")
-              .join(linked, "node", "left")
-              .select("id", "n", F.coalesce("component", "node", F.col("row")).alias("component")))
+    return (sets.select("row", "id", "n", "f1", "f2").join(nodes, ["n", "f1", "f2"], "left")
+            .join(linked, "node", "left")
+            .select("id", "n", F.coalesce("component", "node", F.col("row")).alias("component")))
+
+
+def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80,
+                      row_column: str | None = None) -> DataFrame:
+    """Link documents whose sets of `width`-word n-grams have a Jaccard similarity of `percent` % or more.
+
+    Words end at ASCII white space; A-Z are lower-cased. A text of fewer words is
+    one n-gram; a text without words, empty or null, is linked with nothing.
+    Returns one row per input row: the id column, `n_shingles` and
+    `component_id`, the smallest id that can be reached by links, its own
+    included. Rows that repeat an id are judged one by one; a null id is never
+    the name of a group that has another. An empty table gives no rows.
+
+    `row_column` numbers the rows of a stored table, each with its own number.
+    Without it they are numbered here and stored, as numbers would otherwise
+    depend on how the table is split at each read.
+    """
+    docs = docs.select((F.monotonically_increasing_id() if row_column is None else F.col(f"`{row_column}`")).alias("row"), F.col(f"`{id_column}`").alias("id"),
+                       F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
+    comparing = Scratch()
+    with comparing.in_use():
+        placed = _placed(docs, width, percent, row_column is not None)
     placed = saved(placed, "shingle-placed")
+    comparing.drop(docs.sparkSession)
     names = placed.groupBy("component").agg(F.min("id").alias("name"))
     return placed.join(names, "component").select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.col("name").alias("component_id"))
