@@ -50,7 +50,8 @@ def codewords(n: int) -> np.ndarray:
         return np.array([(1, *c) for c in rest], float).T
     draw = np.random.default_rng(n)
     codes = (np.sign(draw.random((n, 10 * int(np.ceil(np.log2(n))))) - 0.5) for _ in range(200))
-    return max(codes, key=lambda c: (c.shape[1] - c @ c.T + 2 * c.shape[1] * np.eye(n)).min())
+    telling = (c for c in codes if (np.abs(c.sum(axis=0)) < n).all())  # a bit that all languages share has nothing to learn
+    return max(telling, key=lambda c: (c.shape[1] - c @ c.T + 2 * c.shape[1] * np.eye(n)).min())
 
 
 def _buckets(data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
