@@ -138,6 +138,61 @@ def test_repeated_sentences_stay_once(stored):
     assert rows[4] == rows[5] == ""
 
 
+def invented(draw, n, letters="abcdefghijklmnop", length=6):
+    return ["".join(draw.choice(list(letters), length)) for _ in range(n)]
+
+
+@pytest.mark.parametrize("kind", ["from mid-sentence", "names", "unspaced"])
+def test_passages_without_whole_sentences_stay_once(stored, kind):
+    draw = np.random.default_rng(14)
+    texts = []
+    if kind == "unspaced":
+        han = [chr(c) for c in range(0x4E00, 0x5A00)]
+        passage = "".join(draw.choice(han, 300))
+        texts = ["".join(draw.choice(han, 70)) + passage + "".join(draw.choice(han, 50)) + "。" for _ in range(3)]
+        least = 250
+    else:
+        gap = "\n" if kind == "names" else " "
+        passage = gap.join(invented(draw, 60))
+        texts = [" ".join(invented(draw, 33)) + gap + passage + gap + " ".join(invented(draw, 21)) + "." for _ in range(3)]
+        least = 200
+    rows = sorted(repeated_sentences.without_repeated_sentences(stored(texts)).collect(), key=lambda r: r.doc.doc_id)
+    lost = [len(t) - len(bytes(r.kept).decode()) for t, r in zip(texts, rows)]
+    assert sorted(x > 0 for x in lost) == [False, True, True]
+    assert all(x == 0 or least <= x <= len(passage) + 1 for x in lost)
+
+
+def test_removed_sentences_equal_those_of_plain_counting(stored):
+    draw = np.random.default_rng(15)
+    sentences = [" ".join(invented(draw, int(n), "abcdef", 4)).capitalize() + "." for n in draw.integers(1, 7, 40)]
+    texts = [[sentences[i] for i in (int(draw.integers(40)) + np.arange(draw.integers(1, 14))) % 40] for _ in range(30)]
+    docs = stored([" ".join(t) for t in texts])
+    order = [r.doc_id for r in docs.orderBy(F.monotonically_increasing_id()).collect()]
+
+    seen, removed = set(), {i: set() for i in order}
+    parts = {}
+    for i in order:
+        words = " ".join(texts[i]).lower().split()
+        hashes = repeated_sentences._word_hashes(" ".join(words))
+        ends = [int(e) + 1 for e in repeated_sentences.sentence_ends(hashes, np.array([w[-1] == "." for w in words]))]
+        parts[i] = list(zip([0, *ends], ends))
+        for first in range(len(ends)):
+            last = first + 2
+            while last < len(ends) and ends[last] - parts[i][first][0] < 12:
+                last += 1
+            if last < len(ends):
+                run = tuple(words[parts[i][first][0]:ends[last]])
+                if run in seen:
+                    removed[i].update(range(first, last + 1))
+                seen.add(run)
+    for r in repeated_sentences.without_repeated_sentences(docs).collect():
+        i = r.doc.doc_id
+        words = " ".join(texts[i]).split()
+        left = [w for k, (a, b) in enumerate(parts[i]) if k not in removed[i] for w in words[a:b]]
+        assert bytes(r.kept).decode().split() == left
+    assert any(removed.values())
+
+
 @pytest.mark.parametrize("operator", [
     exact_copies.exact_copies, shingle_join.similar_documents, repeated_bytes.without_repeated_bytes, repeated_sentences.without_repeated_sentences])
 def test_empty_tables_give_no_rows(stored, operator):

@@ -65,6 +65,21 @@ def test_nothing_learned_and_many_languages(spark):
     assert min((a != b).sum() for i, a in enumerate(codes) for b in codes[:i]) >= 10
 
 
+def test_every_codeword_bit_tells_some_languages_apart():
+    for n in range(2, 61):
+        codes = language_id.codewords(n)
+        assert (np.abs(codes.sum(axis=0)) < n).all() and len({tuple(c) for c in codes}) == n
+
+
+def test_ten_languages_are_told_apart(spark):
+    draw = np.random.default_rng(6)
+    tongues = [" ".join("".join(draw.choice(list("abcdefghijklmnopqrstuvwxyz"), 5)) for _ in range(8)) for _ in range(10)]
+    known = [(t, str(k)) for k, words in enumerate(tongues) for t in spoken(words, 8, k)]
+    model = language_id.fit(table(spark, [t for t, _ in known], lang=[k for _, k in known]))
+    rows = language_id.identify(table(spark, [spoken(words, 1, 99)[0] for words in tongues]), model).orderBy("doc.doc_id").collect()
+    assert [r.lang_pred for r in rows] == [str(k) for k in range(10)] and all(0 <= r.score <= 1 for r in rows)
+
+
 def test_leaks_are_found_whole_and_paraphrased_and_clean_texts_are_not(spark):
     draw = np.random.default_rng(8)
     words = np.array(["".join(draw.choice(list("abcdefghijklmnop"), 6)) for _ in range(3000)])

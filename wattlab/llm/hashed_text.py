@@ -75,11 +75,25 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((sums[ends] - sums[starts]) * powers(INVERSE, len(sums))[starts])
 
 
-def words(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, starts and ends of all words, and the first word of each text (one more entry than texts)."""
+def unspaced(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts without spaces between words begin and end (Chinese, Japanese, Thai and the like)."""
+    after = np.append(data[1:], 0)
+    at = np.flatnonzero((data >= 0xE3) | (data == 0xE0) & (after >= 0xB8) & (after < 0xBC)
+                        | (data == 0xE1) & ((after >= 0x80) & (after < 0x83) | (after >= 0x9E) & (after < 0xA0)))
+    cut = np.zeros(len(data) + 1, bool)
+    cut[at] = True
+    cut[np.minimum(at + 3 + (data[at] >= 0xF0), len(data))] = True
+    return cut
+
+
+def words(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray = SPACE, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, starts and ends of all words, and the first word of each text (one more entry than texts).
+
+    Words end at separators and, where given, at `cuts` (one flag for each place between bytes).
+    """
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~separators[data]
-    cut = np.zeros(len(data) + 1, bool)
+    cut = np.zeros(len(data) + 1, bool) if cuts is None else cuts.copy()
     cut[bounds] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))

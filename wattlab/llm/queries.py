@@ -58,9 +58,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents that lose sentences because an earlier one has the same passage, with what is left of them."""
+    """What is left of every document without sentences of passages that occur before."""
     cut = repeated_sentences.without_repeated_sentences(_table(spark, tables_dir, "documents"), carry=["doc_id"])
-    return cut.filter(F.size("removed") > 0).select(
+    return cut.select(
         "doc.doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.col("kept").cast("string").alias("text"))
 
