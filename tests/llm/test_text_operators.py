@@ -140,6 +140,39 @@ def test_main_text_without_boilerplate(spark):
     assert [r.text for r in rows] == [article, "", "", "", article]
 
 
+PROSE = "<p>A long and plain sentence of the article that says what happened on that day, and to whom.</p>"
+
+
+@pytest.mark.parametrize("page, kept", [
+    (f"<article><div class='article-header'><h1>Title</h1></div>{PROSE}</article>", "Title"),
+    (f"<body class='has-sidebar'><article>{PROSE}</article><div class=sidebar>Also</div>", ""),
+    (f"<body><form action=/x><article>{PROSE}</article>Send</form>", ""),
+    (f"<article class='post share'>{PROSE}</article>", ""),
+    (f"<div class='with-sidebar'><article>{PROSE}</article></div>", ""),
+    (f"<article><p>Before <svg class='i'/> it</p>{PROSE}</article>", "Before it"),
+    (f"<article><p title=don't>Apostrophe</p>{PROSE}</article>", "Apostrophe"),
+    (f"<article><p title='a > b' data-x=\"'\">Quoted</p>{PROSE}</article>", "Quoted"),
+    (f"<div><a href=/>Home</a></div><div>{PROSE}</div><div><a href=/b>More of it</a></div>", ""),
+])
+def test_main_text_of_unusual_pages(page, kept):
+    text = main_text.main_text(page, main_text.weights_of({}))
+    assert text == "\n\n".join(filter(None, [kept, PROSE[3:-4]]))
+
+
+def test_teasers_are_no_main_text():
+    teaser = "<article><a href=/t>Also read this</a></article>"
+    page = f"<aside>{teaser}</aside><article>{PROSE}</article><div class=related>{teaser}{teaser}</div>"
+    assert main_text.main_text(page, main_text.weights_of({})) == PROSE[3:-4]
+
+
+def test_neighbours_decide_where_a_segment_alone_looks_like_boilerplate():
+    page = f"<div><a href=/>Home</a> <a href=/b>More</a></div><div><div>{PROSE * 3}</div><div>Ten years</div><div>{PROSE * 3}</div></div>"
+    weights = main_text.weights_of({})
+    alone = [main_text.score(part, weights) > 0 for part in main_text.segments(page)]
+    assert alone == [False, True, False, True]
+    assert main_text.main_text(page, weights).split("\n\n") == [PROSE[3:-4]] * 3 + ["Ten years"] + [PROSE[3:-4]] * 3
+
+
 def test_minimum_cut_equals_the_best_of_all_labellings():
     draw = np.random.default_rng(4)
     for _ in range(50):

@@ -5,7 +5,8 @@ says how much each segment looks like content or boilerplate; these costs are
 the capacities to a source and a sink. Neighbouring segments are tied together,
 the more the nearer they are in the document tree. The minimum cut, found by
 maximum flow, separates content from boilerplate at the least total cost. The
-classifier learns from segments whose container tells what they are.
+classifier learns from segments whose container tells what they are; the nearest
+telling container also counts in a segment's own costs.
 """
 
 from __future__ import annotations
@@ -24,36 +25,61 @@ from pyspark.sql import types as T
 
 #: Elements whose text is never shown.
 HIDDEN = "script|style|noscript|template|title|svg|select|textarea|iframe|object"
+#: The attributes of a tag. Only a value right after `=` can be quoted, so other quotes and apostrophes are plain characters.
+WITHIN = r"(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+"
+#: Comments, drawings closed in their own tag, hidden elements, declarations and tags. What the page leaves open ends with it.
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/]){WITHIN}(?<=/)>|<({HIDDEN})(?=[\s/>]){WITHIN}>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    rf"|<(/?)([a-z][^\s/>]*)({WITHIN})(?:>|\Z)", re.S | re.I)
 #: Elements that hold blocks, and elements that only begin or end one.
 CONTAINERS = {"article", "aside", "blockquote", "body", "details", "dialog", "div", "figure", "footer", "form", "header", "main", "menu", "nav", "ol", "section", "table", "ul"}
 BREAKS = {"address", "button", "caption", "dd", "dl", "dt", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6", "head", "hr", "html", "legend", "li", "p", "pre", "summary", "td", "th", "tr"}
 CONTENT = {"article", "main"}
 BOILERPLATE = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
+#: Boilerplate whatever articles it holds, such as teasers; a form or a named container may also wrap the whole page.
+ALWAYS = BOILERPLATE - {"form", "header"}
 #: Words in class, id and role attributes that name boilerplate.
 NAMES = re.compile(r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disclaimer|footer|header|login|masthead|menu|nav\w*|newsletter|"
                    r"notices?|popup|promo\w*|related|replies|reply|respond|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widgets?)(?![a-z])")
-ATTRIBUTES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
-#: Cost of a container that says what it holds, and of parting neighbours in one container.
-TOLD, TIE = 50.0, 2.0
+ATTRIBUTES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
+#: What the nearest telling container adds to a segment's score, and the cost of parting neighbours in one container.
+TOLD, TIE = 20.0, 4.0
+#: Most that one trait counts, so that traits together never outweigh a telling container.
+MOST = 2.5
+#: Observations to begin with, as (content, boilerplate), for pages without telling containers; they fade as pages are learned from.
+EXPECTED = {"linked 0": (4, 1), "linked 4": (1, 9), "closed 0": (1, 4), "closed 2": (9, 1),
+            "length 4": (1, 3), "length 5": (1, 2), "length 7": (4, 1), "length 8": (4, 1), "length 9": (4, 1), "length 10": (4, 1)}
+
+
+def tells(tag: str, attributes: str, around: tuple[tuple[int, str, bool | None], ...]) -> bool | None:
+    """Whether a container says that it holds content or boilerplate; None if it says neither."""
+    inside = any(t in CONTENT for _, t, _ in around)
+    if tag in CONTENT:
+        if any(t in ALWAYS for _, t, _ in around):
+            return False
+        # An article in a container named as boilerplate may be the page's text or a teaser.
+        return None if tag == "article" and any(told is False and t not in BOILERPLATE for _, t, told in around) else True
+    if tag == "body":
+        return None
+    names = {name for value in ATTRIBUTES.findall(attributes) for name in NAMES.findall(value.lower())}
+    if inside:  # the header of an article holds its title
+        names -= {"header", "masthead"}
+    return False if names or (tag in BOILERPLATE and not (tag == "header" and inside)) else None
 
 
 @dataclass
 class Segment:
-    #: Containers around the segment, outermost first: (number in the page, tag, names boilerplate).
-    path: tuple[tuple[int, str, bool], ...]
+    #: Containers around the segment, outermost first: (number in the page, tag, what it tells).
+    path: tuple[tuple[int, str, bool | None], ...]
     blocks: list[str] = field(default_factory=list)
     linked: int = 0
 
     def told(self) -> bool | None:
-        """Whether the nearest telling container holds content; None if none tells."""
-        inside = False
-        for _, tag, named in reversed(self.path):
-            if named or (tag in BOILERPLATE and not (tag == "header" and any(t in CONTENT for _, t, _ in self.path))):
-                return False
-            inside = inside or tag in CONTENT
-        return True if inside else None
+        """Whether the nearest telling container holds content; None if none tells or an article leaves it open."""
+        for _, tag, told in reversed(self.path):
+            if told is not None or tag in CONTENT:
+                return told
+        return None
 
     def traits(self) -> list[str]:
         text = sum(map(len, self.blocks))
@@ -65,7 +91,7 @@ class Segment:
 def segments(page: str) -> list[Segment]:
     """The text of a page in order; references decoded, white space inside a block as one space."""
     found: list[Segment] = []
-    path: tuple[tuple[int, str, bool], ...] = ()
+    path: tuple[tuple[int, str, bool | None], ...] = ()
     parts: list[str] = []
     linked, link, at, number = 0, 0, 0, 0
 
@@ -98,8 +124,7 @@ def segments(page: str) -> list[Segment]:
             close_block()
             if not mark[2]:
                 number += 1
-                named = any(NAMES.search(value.lower()) for value in ATTRIBUTES.findall(mark[4]))
-                path = (*path, (number, tag, named))
+                path = (*path, (number, tag, tells(tag, mark[4], path)))
             elif any(t == tag for _, t, _ in path):
                 while path[-1][1] != tag:
                     path = path[:-1]
@@ -138,13 +163,16 @@ def minimum_cut(content: list[float], boilerplate: list[float], ties: list[tuple
             room[b][a] += flow
 
 
+def score(part: Segment, weights: dict[str, float]) -> float:
+    """How much a segment by itself looks like content; negative for boilerplate."""
+    told = part.told()
+    return sum(weights.get(t, 0.0) for t in part.traits()) + (0.0 if told is None else TOLD if told else -TOLD)
+
+
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The content blocks of a page in page order, parted by an empty line."""
     parts = segments(page)
-    scores = []
-    for part in parts:
-        told = part.told()
-        scores.append(sum(weights.get(t, 0.0) for t in part.traits()) if told is None else TOLD if told else -TOLD)
+    scores = [score(part, weights) for part in parts]
     ties = []
     for i, (a, b) in enumerate(zip(parts, parts[1:])):
         shared = sum(x == y for x, y in zip(a.path, b.path))
@@ -158,6 +186,17 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     return "\n\n".join(block for part, good in zip(parts, kept) if good for block in part.blocks)
 
 
+def weights_of(counts: dict[tuple[str, bool], int]) -> dict[str, float]:
+    """Log odds of content for each trait, from how often it was seen in content and in boilerplate."""
+    total = dict(counts)
+    for trait, seen in EXPECTED.items():
+        for content, n in zip((True, False), seen):
+            total[trait, content] = total.get((trait, content), 0) + n
+    share = {c: sum(n for (_, told), n in total.items() if told == c) + 1 for c in (True, False)}
+    odds = {t: math.log((total.get((t, True), 0) + 0.5) / share[True]) - math.log((total.get((t, False), 0) + 0.5) / share[False]) for t, _ in total}
+    return {t: max(-MOST, min(MOST, o)) for t, o in odds.items()}
+
+
 def fit(pages: DataFrame, column: str = "html") -> dict[str, float]:
     """Log odds of content for each trait, from the segments of all pages whose container tells what they are."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,9 +210,7 @@ def fit(pages: DataFrame, column: str = "html") -> dict[str, float]:
             [pa.array([t for t, _ in counts], pa.string()), pa.array([c for _, c in counts], pa.bool_()), pa.array(list(counts.values()), pa.int64())], ["trait", "content", "n"])
 
     found = pages.select(F.col(f"`{column}`")).mapInArrow(run, "trait string, content boolean, n long").groupBy("trait", "content").agg(F.sum("n").alias("n"))
-    counts = {(r.trait, r.content): r.n for r in found.collect()}  # at most some dozens of traits
-    share = {c: sum(n for (_, told), n in counts.items() if told == c) + 1 for c in (True, False)}
-    return {t: math.log((counts.get((t, True), 0) + 0.5) / share[True]) - math.log((counts.get((t, False), 0) + 0.5) / share[False]) for t, _ in counts}
+    return weights_of({(r.trait, r.content): r.n for r in found.collect()})  # at most some dozens of traits
 
 
 def extract_main_text(pages: DataFrame, weights: dict[str, float], column: str = "html", carry: list[str] | None = None) -> DataFrame:
