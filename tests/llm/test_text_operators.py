@@ -106,6 +106,14 @@ def test_leaks_that_many_documents_hold_are_found(spark, n, every):
     assert [[x.item_id for x in r.leaks] for r in rows] == [[7] if i % every == 0 else [] for i in range(n)]
 
 
+def test_leaks_are_candidates_of_the_latent_search_only(spark, monkeypatch):
+    docs = table(spark, ["one two three four five six seven eight nine ten"])
+    benchmark = spark.createDataFrame([(1, docs.first().text)], "item_id long, text string")
+    assert len(decontamination.find_leaks(docs, benchmark).first().leaks) == 1
+    monkeypatch.setattr(decontamination, "COSINE", 2.0)
+    assert decontamination.find_leaks(docs, benchmark).first().leaks == []
+
+
 def test_common_subsequence_equals_the_plain_table():
     draw = np.random.default_rng(2)
     for _ in range(100):

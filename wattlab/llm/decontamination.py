@@ -1,13 +1,12 @@
 """Benchmark leaks found by latent semantic retrieval.
 
-Documents are cut into overlapping passages, weighted by TF-IDF over the rarer
-half of each item's words, however common these are. A randomised singular
-value decomposition over the passages of the whole corpus and the benchmark
-gives a small latent space. Passages whose cosine with a benchmark item is high
-there are candidates. An item that many documents hold makes its own words
-common and its cosines low, so passages with one of an item's rarest words are
-candidates too: no leak is without them. The longest common subsequence of
-words then decides, and a paraphrase must also hold the item's answer.
+Documents are cut into overlapping passages of TF-IDF weighted words. Words are
+weighted by how few benchmark items have them, so an item that many documents
+hold doesn't make its own words worthless. A randomised singular value
+decomposition over the passages of the whole corpus and the benchmark gives a
+small latent space. Passages whose cosine with a benchmark item is high there are
+candidates. The longest common subsequence of words then decides, and a
+paraphrase must also hold the item's answer.
 """
 
 from __future__ import annotations
@@ -64,56 +63,40 @@ def _found(vocabulary: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _worth_comparing(i: np.ndarray, low: np.ndarray, high: np.ndarray, at: np.ndarray,
-                     holds: np.ndarray, needed: np.ndarray) -> np.ndarray:
+                     holds: np.ndarray, size: int, needed: np.ndarray) -> np.ndarray:
     """Whether words low..high of a text can hold enough of item i in order.
 
-    A common subsequence has at most the item's other words and as many of its
-    rarer ones as the stretch holds, so no leak is lost here.
+    `holds` has item * size + word for each item's rarer words, sorted. A common
+    subsequence has at most the item's other words and as many of its rarer ones
+    as the stretch holds, so no leak is lost here.
     """
     place = np.flatnonzero(at >= 0)
     first, end = np.searchsorted(place, low), np.searchsorted(place, high)
     counts = end - first
     owner = np.repeat(np.arange(len(i)), counts)
     each = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + first[owner]
-    return np.bincount(owner, holds[i[owner], at[place[each]]], len(i)) >= needed[i]
+    return np.bincount(owner, _found(holds, i[owner] * size + at[place[each]]) >= 0, len(i)) >= needed[i]
 
 
-def _rarest(item: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
-    """The words at the `n` places of an item whose words are in the fewest documents."""
-    return np.unique(item[np.argsort(counts[item], kind="stable")[:n]])
-
-
-def _near_rarest(at: np.ndarray, start: np.ndarray, rarest: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Passages and items of which a passage holds a rarest word; word w is a rarest one of items rarest[firsts[w]:firsts[w + 1]]."""
-    place = np.flatnonzero(at >= 0)
-    word = at[place]
-    counts = firsts[word + 1] - firsts[word]
-    place, word, counts = place[counts > 0], word[counts > 0], counts[counts > 0]
-    each = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return np.repeat(np.searchsorted(start, place, "right") - 1, counts), rarest[np.repeat(firsts[word], counts) + each]
-
-
-def _document_counts(texts: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
-    """In how many documents each word occurs, and the number of documents."""
+def _document_counts(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """In how many documents each word occurs."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, total = shared.value, 0
+        known = shared.value
         counts = np.zeros(len(known), np.int64)
         for batch in batches:
-            total += batch.num_rows
             for _, words, firsts in _words(batch.column(0)):
                 owner = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
                 at = _found(known, words)
                 once = np.unique((owner * len(known) + at)[at >= 0])
                 counts += np.bincount(once % max(len(known), 1), minlength=len(known))
-        yield pa.RecordBatch.from_arrays([pa.array([-1, *np.flatnonzero(counts)]), pa.array([total, *counts[counts > 0]])], ["word", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(counts)), pa.array(counts[counts > 0])], ["word", "n"])
 
     found = texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
-    word, n = found["word"].to_numpy(), found["n"].to_numpy()
     counts = np.zeros(len(vocabulary))
-    counts[word[word >= 0]] = n[word >= 0]
-    return counts, int(n[word < 0].sum())
+    counts[found["word"].to_numpy()] = found["n"].to_numpy()
+    return counts
 
 
 def _passage_sums(at: np.ndarray, firsts: np.ndarray, vectors: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,11 +148,22 @@ def _sketch(texts: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, probe
     return total[:-1], float(total[-1, 0])
 
 
-def latent_space(texts: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, items: np.ndarray) -> np.ndarray:
-    """Leading right singular vectors (words x RANK) of the passages of corpus and benchmark, both with the same total weight."""
+def _summed(values: np.ndarray, to: np.ndarray, size: int) -> np.ndarray:
+    """Rows of `values` added up by the number in `to`."""
+    out = np.zeros((size, values.shape[1]))
+    np.add.at(out, to, values)
+    return out
+
+
+def latent_space(texts: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, item: np.ndarray, word: np.ndarray, items: int) -> np.ndarray:
+    """Leading right singular vectors (words x RANK) of the passages of corpus and benchmark, both with the same total weight.
+
+    `item` and `word` name the item and the vocabulary word at each place of the benchmark.
+    """
     probe = np.random.default_rng(11).standard_normal((len(vocabulary), min(RANK + 16, len(vocabulary))))
     corpus, passages = _sketch(texts, vocabulary, weights, probe)
-    sketch = corpus / max(passages, 1) + items.T @ (items @ probe) / max(len(items), 1)
+    seen = _summed((probe * weights[:, None])[word], item, items)
+    sketch = corpus / max(passages, 1) + _summed(seen[item], word, len(vocabulary)) * weights[:, None] / max(items, 1)
     core = probe.T @ sketch
     values, vectors = np.linalg.eigh((core + core.T) / 2)
     kept = values > values.max(initial=0) * 1e-9
@@ -195,33 +189,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
     items = [w[a:b] for _, w, f in _words(asked["text"].combine_chunks()) for a, b in zip(f, f[1:])]
     answers = [w[a:b] for _, w, f in _words(asked["answer"].combine_chunks()) for a, b in zip(f, f[1:])]
     vocabulary = np.unique(np.concatenate([*items, np.zeros(0, np.uint64)]))
-    counts, total = _document_counts(texts, vocabulary)
-    weights = np.log((1 + total) / (1 + counts)) + 0.1
-    matrix = np.zeros((len(items), len(vocabulary)))
+    counts = _document_counts(texts, vocabulary)
     sizes = np.array([len(item) for item in items], np.int64)
-    # A leak lacks at most so many of an item's words, so it holds one of any more.
+    # A leak lacks at most so many of an item's words.
     lacking = sizes - np.ceil(min(COPY, PARAPHRASE) * sizes - 1e-9).astype(np.int64)
     rarer = np.maximum(lacking + 1, np.ceil(RARER * sizes).astype(np.int64))
-    holds, rarest = np.zeros(matrix.shape, bool), np.zeros(matrix.shape, bool)
-    for i, item in enumerate(items):
-        at = _found(vocabulary, item)
-        np.add.at(matrix[i], at, weights[at])
-        holds[i, _rarest(at, counts, rarer[i])] = True
-        rarest[i, _rarest(at, counts, lacking[i] + 1)] = True
-    kept = holds.any(axis=0)
-    vocabulary, weights, matrix, holds, rarest = vocabulary[kept], weights[kept], matrix[:, kept], holds[:, kept], rarest[:, kept]
-    rare_words, rare_items = np.nonzero(rarest.T)
-    rare_firsts = np.searchsorted(rare_words, np.arange(len(vocabulary) + 1))
-    space = latent_space(texts, vocabulary, weights, matrix) if len(vocabulary) else np.zeros((0, 1))
-    latent = matrix @ space
+    places = [_found(vocabulary, item) for item in items]
+    telling = [np.unique(at[np.argsort(counts[at], kind="stable")[:n]]) for at, n in zip(places, rarer)]
+    having = np.bincount(np.concatenate([*map(np.unique, places), np.zeros(0, np.int64)]), minlength=len(vocabulary))
+    kept = np.unique(np.concatenate([*telling, np.zeros(0, np.int64)]))
+    weights = (np.log((1 + np.count_nonzero(sizes)) / (1 + having)) + 0.1)[kept]
+    item, word = np.repeat(np.arange(len(items)), sizes), _found(kept, np.concatenate([*places, np.zeros(0, np.int64)]))
+    item, word = item[word >= 0], word[word >= 0]
+    holds = np.concatenate([np.zeros(0, np.int64), *(i * len(kept) + _found(kept, at) for i, at in enumerate(telling))])
+    vocabulary = vocabulary[kept]
+    space = latent_space(texts, vocabulary, weights, item, word, len(items)) if len(vocabulary) else np.zeros((0, 1))
+    directions = space * weights[:, None]
+    latent = _summed(directions[word], item, len(items))
     latent = (latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)).astype(np.float32)
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (vocabulary, space * weights[:, None], latent, items, answers, asked["item_id"].to_pylist(), sizes, holds, rarer - lacking, rare_items, rare_firsts))
+    shared = docs.sparkSession.sparkContext.broadcast(  # grows with the benchmark only
+        (vocabulary, directions, latent, items, answers, asked["item_id"].to_pylist(), sizes, holds, rarer - lacking))
     leak = T.StructType([T.StructField("item_id", benchmark.schema[item_id].dataType), T.StructField("shared", T.DoubleType()), T.StructField("cosine", T.DoubleType())])
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in carry or docs.columns)).alias("doc"), F.lower(F.col(f"`{text}`")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, directions, latent, items, answers, ids, sizes, holds, needed, rare_items, rare_firsts = shared.value
+        known, directions, latent, items, answers, ids, sizes, holds, needed = shared.value
         for batch in batches:
             leaks: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for rows, words, firsts in _words(batch.column("text")):
@@ -229,12 +221,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
                 sums, owner, start = _passage_sums(at, firsts, directions, PASSAGE // 2)
                 cosines = (sums @ latent.T) / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
                 best: dict[tuple[int, int], dict] = {}
-                passage, rare = _near_rarest(at, start, rare_items, rare_firsts)
-                candidates = np.union1d(np.flatnonzero(cosines >= COSINE), passage * len(items) + rare)
-                p, i = np.divmod(candidates, max(len(items), 1))
+                p, i = np.nonzero(cosines >= COSINE)
                 low = np.maximum(firsts[:-1][owner[p]], start[p] - sizes[i])
                 high = np.minimum(firsts[1:][owner[p]], start[p] + PASSAGE + sizes[i])
-                worth = (sizes[i] > 0) & _worth_comparing(i, low, high, at, holds, needed)
+                worth = (sizes[i] > 0) & _worth_comparing(i, low, high, at, holds, len(known), needed)
                 for p, i, low, high in zip(*(x[worth].tolist() for x in (p, i, low, high))):
                     item, doc = items[i], int(owner[p])
                     if best.get((doc, i), {"shared": 0})["shared"] == 1:
