@@ -128,13 +128,31 @@ def test_common_subsequence_equals_the_plain_table():
 def test_licence_notices_and_the_fullest_of_overlapping_ones(spark):
     prose = "some words of the work that say nothing about rights " * 40
     gpl = "This work is licensed under the GNU General Public License, version 3."
-    bsd = license_scan.NOTICES[1][1].replace("source", "any")
+    bsd = next(text for name, text in license_scan.NOTICES if name == "BSD").replace("source", "any")
     texts = [prose + gpl, gpl.lower() + prose + gpl, "All  rights\nreserved", prose, None, "", "rights", prose + bsd]
     rows = license_scan.scan_licenses(table(spark, texts)).orderBy("doc.doc_id").collect()
     assert [[(x.license, x.places) for x in r.licenses] for r in rows[:7]] == [[("GPL-3.0", 1)], [("GPL-3.0", 2)], [("proprietary", 1)], [], [], [], []]
     assert [x.license for x in rows[7].licenses] == ["BSD"]
 
 
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by
+# the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+
+
+@pytest.mark.parametrize("notice, name", [
+    ("Licensed under the MIT License.", "MIT"), ("// SPDX-License-Identifier: MIT", "MIT"), ("SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1"),
+    (GNU_HEADER.format("General Public License", 3), "GPL-3.0"), (GNU_HEADER.format("General Public License", 2), "GPL-2.0"),
+    (GNU_HEADER.format("Lesser General Public License", 3), "LGPL-3.0"), (GNU_HEADER.format("Affero General Public License", 3), "AGPL-3.0"),
+    ("under the GNU Lesser General Public License, version 3", "LGPL-3.0"), ("GNU LESSER GENERAL PUBLIC LICENSE\n  Version 2.1, February 1999", "LGPL-2.1"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the"
+     " above copyright notice and this permission notice appear in all copies.", "ISC"),
+    ("a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", "CC-BY-NC-SA-4.0"), ("CC BY 4.0", "CC-BY-4.0"),
+    ("Use of the GNU General Public License is explained elsewhere", None), ("all rights of way are reserved", None)])
+def test_notices_are_named_by_the_words_that_tell_licences_apart(spark, notice, name):
+    rows = license_scan.scan_licenses(table(spark, ["Some work. " + notice + " More of it."])).collect()
+    assert [x.license for x in rows[0].licenses] == ([name] if name else [])
+
+
 PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body><header>Site</header>
 <nav><ul><li><a href=/>Home</a><li><a href=/b>More</a></ul></nav><div class="cookie-notice">We use cookies.</div>
 <article><h1>A &amp; B</h1><p>First <b>bold</b>\n text.<br><p>Second &eacute;.</p><div class="comments"><p>A reader says so.</p></div></article>
