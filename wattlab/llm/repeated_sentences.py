@@ -89,7 +89,7 @@ def without_repeated_sentences(docs: DataFrame, sentences: int = SENTENCES, leas
     `removed` (byte ranges) and `kept`.
     """
     docs = numbered(docs, text, carry)
-    runs = saved(_runs(docs, sentences, least_words), "sentence-runs")
+    runs = _runs(docs, sentences, least_words)  # made twice from the stored texts, which costs less than storing them
     repeated = saved(
         runs.groupBy("hash").agg(F.count("*").alias("times"), F.min(F.struct("row", "start")).alias("first")).filter("times > 1").select("hash", "first"),
         "repeated-runs")
