@@ -70,6 +70,9 @@ UNIT_RULES = {
 ID_COLUMNS = ("run_id", "measured_at", "language", "benchmark")
 CPU_ENERGY = "cpu_energy_rapl_msr_component__package_0__uj"
 RUN_TIME = "phase_time_syscall_system__system__us"
+# The same two metrics as keys of raw readings.
+CPU_KEY = "cpu_energy_rapl_msr_component-package_0-uj"
+TIME_KEY = "phase_time_syscall_system-system-us"
 CONTAINER_FAMILIES = (
     "disk_total_read_cgroup_container",
     "disk_total_write_cgroup_container",

@@ -27,6 +27,18 @@ def _fence_test(value, q1, q3, k: float):
     return F.coalesce((iqr > F.lit(0)) & outside, F.lit(False))
 
 
+def _outside_fences(signals: Sequence[str], k: float):
+    """True when any signal lies outside the fences that its row carries."""
+    flag = F.lit(False)
+    for s in signals:
+        flag = flag | _fence_test(F.col(s), F.col(f"_{s}_q1"), F.col(f"_{s}_q3"), k)
+    return flag
+
+
+def _quartiles(runs: DataFrame, signals: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    return multi_quantiles(runs, keys, {s: ((0.25, 0.75), (f"_{s}_q1", f"_{s}_q3")) for s in signals})
+
+
 def outlier_fences(runs: DataFrame, signals: Sequence[str] = OUTLIER_SIGNALS, k: float = 1.5,
                    keys: Sequence[str] = CELL) -> DataFrame:
     """Box-plot fences per cell and signal, in raw units: one row per (cell,
@@ -38,7 +50,7 @@ def outlier_fences(runs: DataFrame, signals: Sequence[str] = OUTLIER_SIGNALS, k:
     are stacked, so the result is cells x signals rows.
     """
     keys = list(keys)
-    wide = multi_quantiles(runs, keys, {s: ((0.25, 0.75), (f"_{s}_q1", f"_{s}_q3")) for s in signals})
+    wide = _quartiles(runs, signals, keys)
     stacked = wide.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(s).alias("signal"), F.col(f"_{s}_q1").alias("q1"), F.col(f"_{s}_q3").alias("q3"))
         for s in signals])).alias("_f"))
@@ -58,13 +70,21 @@ def flag_outliers(runs: DataFrame, signals: Sequence[str] = OUTLIER_SIGNALS, k:
     the planner broadcasts when the cell table is small and shuffles
     otherwise; no window spans a whole cell.
     """
-    fences = multi_quantiles(runs, keys, {s: ((0.25, 0.75), (f"_{s}_q1", f"_{s}_q3")) for s in signals})
-    joined = runs.join(fences, list(keys), "left")
-    flag = F.lit(False)
-    for s in signals:
-        flag = flag | _fence_test(F.col(s), F.col(f"_{s}_q1"), F.col(f"_{s}_q3"), k)
-    drop = [c for s in signals for c in (f"_{s}_q1", f"_{s}_q3")]
-    return joined.withColumn("is_outlier", flag).drop(*drop).select(*runs.columns, "is_outlier")
+    joined = runs.join(_quartiles(runs, signals, keys), list(keys), "left")
+    return joined.withColumn("is_outlier", _outside_fences(signals, k)).select(*runs.columns, "is_outlier")
+
+
+def cell_quartiles(runs: DataFrame, signals: Sequence[str] = OUTLIER_SIGNALS, keys: Sequence[str] = CELL) -> DataFrame:
+    """One row for every cell that has runs, with what `judge_outliers` needs to know of it."""
+    return runs.select(*keys).distinct().join(_quartiles(runs, signals, keys), list(keys), "left").withColumn("_known", F.lit(True))
+
+
+def judge_outliers(measured: DataFrame, quartiles: DataFrame, signals: Sequence[str] = OUTLIER_SIGNALS, k: float = 1.5,
+                   keys: Sequence[str] = CELL) -> DataFrame:
+    """Add `is_outlier` by the fences of other, earlier runs (`cell_quartiles`), which
+    `measured` doesn't move. It is NULL in a cell that has no earlier run."""
+    joined = measured.join(quartiles, list(keys), "left")
+    return joined.withColumn("is_outlier", F.when(F.col("_known"), _outside_fences(signals, k))).select(*measured.columns, "is_outlier")
 
 
 def drop_outliers(runs: DataFrame, signals: Sequence[str] = OUTLIER_SIGNALS, k: float = 1.5,

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 RANGES = 4096
 
 
-def _value_range(v: Column) -> Column:
+def value_range(v: Column) -> Column:
     """Number of the range that holds v; it never falls as v grows, and NaN comes last."""
     return (F.when(F.isnan(v), F.lit((1 << 63) - 1))
             .otherwise(F.floor(F.signum(v) * F.log1p(F.abs(v)) * F.lit(float(RANGES))).cast("bigint")))
@@ -54,7 +54,7 @@ def multi_quantiles(df: DataFrame, keys: Sequence[str],
     cells = F.explode(F.array(*[F.struct(F.lit(i).alias("s"), F.col(c).cast("double").alias("v")) for i, c in enumerate(specs)]))
     counts = (df.select(*keys, cells.alias("_x")).filter(F.col("_x.v").isNotNull())
               .groupBy(*keys, F.col("_x.s").alias("_s"), F.col("_x.v").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-              .withColumn("_range", _value_range(F.col("_v"))))
+              .withColumn("_range", value_range(F.col("_v"))))
 
     whole = Window.partitionBy(*series)
     ranges = (counts.groupBy(*series, "_range").agg(F.sum("_c").alias("_c"))

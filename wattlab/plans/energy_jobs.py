@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlab import catalog
+from wattlab.catalog import CPU_KEY, TIME_KEY
 from wattlab.functions import expressions as X
 from wattlab.operators import clean as C
 from wattlab.operators import compare as K
+from wattlab.operators import differences as D
 from wattlab.operators import export as E
 from wattlab.operators import sessions as SS
 from wattlab.plans import sql_fragments as S
@@ -19,8 +21,6 @@ from wattlab.session import new_folder, saved
 from wattlab.sources.measurement_files import write_rejects
 from wattlab.sources.tables import phase_stats, read_table
 
-CPU_KEY = "cpu_energy_rapl_msr_component-package_0-uj"
-TIME_KEY = "phase_time_syscall_system-system-us"
 MEMORY_KEY = "memory_energy_rapl_msr_component-dram_0-uj"
 MEMORY_ENERGY = "memory_energy_rapl_msr_component__dram_0__uj"
 SIGNALS = {catalog.CPU_ENERGY: CPU_KEY, catalog.RUN_TIME: TIME_KEY, MEMORY_ENERGY: MEMORY_KEY}
@@ -42,10 +42,6 @@ def energy_ranking_job(spark: SparkSession, tables_dir: str, out_dir: str | None
         "rank", "language", "cpu_energy_j", "time_s", "memory_energy_j", "cpu_energy_ratio", "time_ratio", "memory_energy_ratio")
 
 
-def _fence(value: str, q: str) -> str:
-    return f"coalesce({q}3 > {q}1 AND ({value} < {q}1 - 1.5 * ({q}3 - {q}1) OR {value} > {q}3 + 1.5 * ({q}3 - {q}1)), false)"
-
-
 def _ratio(value: str) -> str:
     return f"CASE WHEN min({value}) OVER () <> 0 THEN {value} / min({value}) OVER () END"
 
@@ -62,7 +58,7 @@ fences AS (SELECT language, benchmark, quantile_cont(c, 0.25) AS c1, quantile_co
                   quantile_cont(t, 0.25) AS t1, quantile_cont(t, 0.75) AS t3 FROM runs GROUP BY ALL),
 cells AS (SELECT language, avg(c) / 1e6 AS c, avg(t) / 1e6 AS t, avg(m) / 1e6 AS m
           FROM runs JOIN fences USING (language, benchmark)
-          WHERE NOT {_fence('c', 'c')} AND NOT {_fence('t', 't')} GROUP BY language, benchmark),
+          WHERE NOT {S.outside_fences('c', 'c')} AND NOT {S.outside_fences('t', 't')} GROUP BY language, benchmark),
 means AS (SELECT language, avg(c) AS c, avg(t) AS t, avg(m) AS m FROM cells GROUP BY language),
 ratios AS (SELECT *, {_ratio('c')} AS rc, {_ratio('t')} AS rt, {_ratio('m')} AS rm FROM means)
 SELECT CAST(row_number() OVER (ORDER BY {_rounded('rc')} NULLS LAST, rc NULLS LAST, language) AS INTEGER) AS rank, language,
@@ -140,3 +136,24 @@ SELECT campaign_id, host, language, benchmark, n_runs, cpu_energy_j, cell_mean_j
        CASE WHEN cell_mean_j <> 0 THEN cpu_energy_j / cell_mean_j END AS ratio
 FROM held JOIN means USING (language, benchmark)
 """)
+
+
+def energy_differences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which languages really differ in CPU energy within a benchmark, and which
+    differences may be chance between repeated runs."""
+    counts = saved(D.value_counts(load_measurements(spark, tables_dir).kept, catalog.CPU_ENERGY), "energy-counts")
+    languages = [r.language for r in counts.select("language").distinct().collect()]
+    return D.language_differences(counts, languages)
+
+
+ENERGY_DIFFERENCES_SQL = with_measurements(f"""
+, runs AS (SELECT benchmark, language, {catalog.CPU_ENERGY} AS e FROM (SELECT DISTINCT * FROM kept) WHERE {catalog.CPU_ENERGY} IS NOT NULL),
+pairs AS (SELECT x.benchmark, x.language AS first, y.language AS second, sum(CASE WHEN x.e < y.e THEN 1.0 WHEN x.e = y.e THEN 0.5 ELSE 0.0 END)::DOUBLE AS u
+          FROM runs x JOIN runs y ON x.benchmark = y.benchmark AND x.language < y.language GROUP BY ALL),
+same AS (SELECT p.benchmark, p.first, p.second, r.e, count(*) FILTER (WHERE r.language = p.first) AS a, count(*) FILTER (WHERE r.language = p.second) AS b
+         FROM pairs p JOIN runs r ON r.benchmark = p.benchmark AND r.language IN (p.first, p.second) GROUP BY ALL),
+sizes AS (SELECT benchmark, first, second, sum(a)::BIGINT AS a, sum(b)::BIGINT AS b, sum((a + b) ** 3 - (a + b)) AS t, count(*) AS energies FROM same GROUP BY ALL),
+scored AS (SELECT *, CASE WHEN energies > 1 THEN (u - a * b / 2) / sqrt(a * b / 12 * (a + b + 1 - t / ((a + b) * (a + b - 1)))) END AS z
+           FROM pairs JOIN sizes USING (benchmark, first, second))
+SELECT benchmark, first, second, a AS n_first, b AS n_second, u / (a * b) AS first_lower, z, coalesce(abs(z) > {D.LIMIT}, false) AS differs FROM scored
+""")

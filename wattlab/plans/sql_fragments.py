@@ -86,3 +86,9 @@ SELECT {group_cols} m.run_id, m.phase, m.measured_at, l.language, l.benchmark, m
 FROM maps m JOIN labels l ON l.phase = m.phase
 WHERE l.status = 'ok'
 """
+
+
+def outside_fences(value: str, quartile: str) -> str:
+    """Whether `value` lies outside the box-plot fences of columns `<quartile>1` and `<quartile>3`."""
+    q1, q3 = f"{quartile}1", f"{quartile}3"
+    return f"coalesce({q3} > {q1} AND ({value} < {q1} - 1.5 * ({q3} - {q1}) OR {value} > {q3} + 1.5 * ({q3} - {q1})), false)"
