@@ -20,7 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        edges = (both.join(least, "a").filter("b > a and b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+        # Stored here as well: three steps read it, and small plans are made much faster than one large one.
+        edges = saved(both.join(least, "a").filter("b > a and b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct(),
+                      "component-edges")
         least = edges.groupBy("a").agg(F.min("b").alias("m"))
         edges = saved(
             edges.join(least, "a").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
