@@ -93,11 +93,6 @@ def label_parts(phase: Column) -> tuple[Column, Column]:
     return lang, bench
 
 
-def is_malformed_label(phase: Column) -> Column:
-    lang, _ = label_parts(phase)
-    return lang.isNull()
-
-
 def resolution_status(language: Column, benchmark: Column, lang_token: Column) -> Column:
     """'ok', 'malformed', 'unknown language' (also when both are unknown) or
     'unknown benchmark'."""

@@ -30,12 +30,6 @@ class Measurements:
     clean: DataFrame
     cells: DataFrame
 
-    def persist(self) -> "Measurements":
-        """Keep clean runs and cells for several reports over one read."""
-        self.clean = self.clean.persist()
-        self.cells = self.cells.persist()
-        return self
-
 
 def build_measurements(exports: DataFrame, k: float = 1.5) -> Measurements:
     merged = merge_exports(exports)
