@@ -1,4 +1,11 @@
+import glob
+import os
+
+import pytest
+
 from wattlab.operators.sessions import export_intervals
+from wattlab.plans.session_jobs import campaign_files_job, session_export_job
+from wattlab.session import checkpoint_dir
 
 
 def test_overlapping_intervals_and_partly_covered_hours(spark):
@@ -13,3 +20,39 @@ def test_overlapping_intervals_and_partly_covered_hours(spark):
     records, rejects = export_intervals(facts, intervals, "id", "s", "e")
     assert {r.id: r.metrics["m-d-u"] for r in records.collect()} == {1: 5, 2: 4, 3: 2, 4: 3, 5: 6}
     assert rejects.count() == 0
+
+
+def _made_up_tables(spark, folder):
+    """Forty overlapping campaigns and sessions, and the readings of three phases: a
+    short one, one that every other interval cuts and one with an unknown language."""
+    spark.sql("""SELECT *, 'd' AS detail_name, 'u' AS unit, 'TOTAL' AS type FROM VALUES
+                 ('r', '1_Go-Fasta', 'a', 1L, timestamp'2026-02-01 10:00:00'), ('r', '1_Go-Fasta', 'b', 2L, timestamp'2026-02-01 10:00:01'),
+                 ('r', '2_Go-Fasta', 'a', 3L, timestamp'2026-02-01 10:30:00'), ('r', '2_Go-Fasta', 'a', 4L, timestamp'2026-02-02 10:30:00'),
+                 ('r', '3_Klingon-Fasta', 'a', 5L, timestamp'2026-02-01 10:10:00') t(run_id, phase, metric, value, created_at)
+              """).write.parquet(os.path.join(folder, "phase_stats.parquet"))
+    intervals = spark.range(40).selectExpr("id", "timestamp'2026-02-01 09:00:00' AS s", "timestamp'2026-02-01 12:00:00' + make_interval(0, 0, 0, int(id % 2 * 3)) AS e")
+    intervals.selectExpr("id AS campaign_id", "'c' AS name", "s AS start_at", "e AS end_at").write.parquet(os.path.join(folder, "campaigns.parquet"))
+    intervals.selectExpr("string(id) AS run_id", "0 AS exit_code", "1L AS first_line_no", "s AS started_at", "e AS ended_at").write.parquet(os.path.join(folder, "measure_runs.parquet"))
+    spark.sql("SELECT '0' AS run_id, 1L AS line_no, 'done' AS line").write.parquet(os.path.join(folder, "run_logs.parquet"))
+
+
+@pytest.mark.parametrize("job,id_col", [(session_export_job, "session_id")])
+def test_overlapping_intervals_share_the_saved_records(spark, scratch_dir, job, id_col):
+    _made_up_tables(spark, scratch_dir)
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    found = job(spark, scratch_dir, os.path.join(scratch_dir, "out")).collect()
+    if job is campaign_files_job:
+        assert {(r.campaign_id, r.header_fields, r.measurements, r.rejects) for r in found} == {(i, 6, 2, 1) for i in range(40)}
+    else:
+        assert {(int(r[id_col]), r.phase, tuple(r.metrics.items())) for r in found} == {
+            row for i in range(40) for row in [(i, "1_Go-Fasta", (("a-d-u", 1), ("b-d-u", 2))), (i, "2_Go-Fasta", (("a-d-u", 3 + i % 2),))]}
+    # Only the phases that an interval cuts are saved for it alone.
+    saved = [spark.read.parquet(os.path.join(folder, f)).count() for f in set(os.listdir(folder)) - before if "records" in f]
+    assert sum(saved) == 3 + 20
+    for kind in ("measurements", "rejects"):
+        files = glob.glob(os.path.join(scratch_dir, "out", kind, f"{id_col}=*", "part-*"))
+        assert len(files) == len({os.path.dirname(f) for f in files}) == 40
+    lines = spark.read.text(os.path.join(scratch_dir, "out", "measurements", f"{id_col}=1")).collect()
+    assert [r.value for r in lines] == ["run_id,measured_at,language,benchmark,a-d-u,b-d-u",
+                                        "r,2026-02-02 10:30:00,go,fasta,4,", "r,2026-02-01 10:00:01,go,fasta,1,2"]
