@@ -36,7 +36,7 @@ def _made_up_tables(spark, folder):
     spark.sql("SELECT '0' AS run_id, 1L AS line_no, 'done' AS line").write.parquet(os.path.join(folder, "run_logs.parquet"))
 
 
-@pytest.mark.parametrize("job,id_col", [(session_export_job, "session_id")])
+@pytest.mark.parametrize("job,id_col", [(session_export_job, "session_id"), (campaign_files_job, "campaign_id")])
 def test_overlapping_intervals_share_the_saved_records(spark, scratch_dir, job, id_col):
     _made_up_tables(spark, scratch_dir)
     folder = checkpoint_dir(spark).removeprefix("file:")
