@@ -4,7 +4,7 @@ import os
 import pytest
 
 from wattlab.operators.sessions import export_intervals
-from wattlab.plans.session_jobs import campaign_files_job, session_export_job
+from wattlab.plans.session_jobs import campaign_files_job, export_campaigns_job, session_export_job
 from wattlab.session import checkpoint_dir
 
 
@@ -36,7 +36,7 @@ def _made_up_tables(spark, folder):
     spark.sql("SELECT '0' AS run_id, 1L AS line_no, 'done' AS line").write.parquet(os.path.join(folder, "run_logs.parquet"))
 
 
-@pytest.mark.parametrize("job,id_col", [(session_export_job, "session_id"), (campaign_files_job, "campaign_id")])
+@pytest.mark.parametrize("job,id_col", [(session_export_job, "session_id"), (export_campaigns_job, "campaign_id"), (campaign_files_job, "campaign_id")])
 def test_overlapping_intervals_share_the_saved_records(spark, scratch_dir, job, id_col):
     _made_up_tables(spark, scratch_dir)
     folder = checkpoint_dir(spark).removeprefix("file:")
