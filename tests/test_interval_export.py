@@ -3,7 +3,8 @@ import os
 
 import pytest
 
-from wattlab.operators.sessions import export_intervals
+from wattlab.operators.export import metric_names
+from wattlab.operators.sessions import export_intervals, phases_crossed, records_cut, timed_records
 from wattlab.plans.session_jobs import campaign_files_job, export_campaigns_job, session_export_job
 from wattlab.session import checkpoint_dir
 
@@ -56,3 +57,18 @@ def test_overlapping_intervals_share_the_saved_records(spark, scratch_dir, job,
     lines = spark.read.text(os.path.join(scratch_dir, "out", "measurements", f"{id_col}=1")).collect()
     assert [r.value for r in lines] == ["run_id,measured_at,language,benchmark,a-d-u,b-d-u",
                                         "r,2026-02-02 10:30:00,go,fasta,4,", "r,2026-02-01 10:00:01,go,fasta,1,2"]
+
+
+def test_readings_move_once_and_again_only_for_phases_across_a_bound(spark):
+    # Made-up readings: three phases of one run, of which the second lasts beyond the interval's end.
+    facts = spark.sql("""SELECT 'r' AS run_id, 'm' AS metric, CAST(NULL AS STRING) AS detail_name, 'U' AS unit, 'TOTAL' AS type, * FROM VALUES
+                         ('1_Go-Fasta', 1L, timestamp'2026-02-01 10:00:00'), ('1_Go-Fasta', 2L, timestamp'2026-02-01 11:30:00'),
+                         ('2_Go-Fasta', 3L, timestamp'2026-02-01 11:00:00'), ('2_Go-Fasta', 4L, timestamp'2026-02-03 12:00:01'),
+                         ('3_Go-Fasta', 5L, timestamp'2026-02-01 12:00:00') t(phase, value, created_at)""")
+    intervals = spark.sql("SELECT 1 AS id, timestamp'2026-02-01 09:00:00' AS s, timestamp'2026-02-01 12:00:00' AS e")
+    records = timed_records(facts, metric_names(facts).localCheckpoint())
+    assert {r.phase: r.metrics for r in records.collect()} == {"1_Go-Fasta": {"m-u": 2}, "2_Go-Fasta": {"m-u": 4}, "3_Go-Fasta": {"m-u": 5}}
+    assert timed_records(facts)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    crossed = phases_crossed(records, intervals, "s", "e")
+    assert [r.phase for r in crossed.collect()] == ["2_Go-Fasta"]
+    assert [(r.phase, r.metrics) for r in records_cut(facts, crossed, intervals, "id", "s", "e").collect()] == [("2_Go-Fasta", {"m-u": 3})]
