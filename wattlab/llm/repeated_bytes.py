@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlab.llm import hashed_text as ht
-from wattlab.llm.storage import saved
+from wattlab.llm.storage import Scratch, saved
 from wattlab.llm.text_spans import numbered, without_spans
 
 #: Bytes looked at together; the position of an anchor must fit into POSITION bits.
@@ -212,9 +212,12 @@ def without_repeated_bytes(docs: DataFrame, length: int = 200, text: str = "text
         raise ValueError("length must be at least 12 bytes")
     short = length // 6
     docs = numbered(docs, text, carry)
-    pieces = saved(_pieces(docs, length, short), "byte-pieces")
+    cutting = Scratch()
+    with cutting.in_use():
+        pieces = saved(_pieces(docs, length, short), "byte-pieces")
     anchors = pieces.groupBy("anchor").agg(F.count("*").alias("times")).filter("times > 1").select("anchor")
     pieces = saved(pieces.join(anchors, "anchor", "left_semi"), "shared-byte-pieces")  # no window of the others has an equal
+    cutting.drop(docs.sparkSession)
     kinds = saved(pieces.groupBy("anchor", "content", "n", "at").agg(F.count("*").alias("times"), F.min(F.struct("row", "start")).alias("first")), "byte-piece-kinds")
     equal = pieces.join(kinds.filter("times > 1").select("anchor", "content", "n", "at"), ["anchor", "content", "n", "at"], "left_semi")
     whole = equal.select("row", "start", (F.col("start") + F.col("n") + (length - 1)).alias("end"))
