@@ -1,5 +1,6 @@
 """Operators that compare texts with each other, against brute force on rows made up for the tests."""
 
+import os
 from collections import Counter
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wattlab.llm import exact_copies, repeated_bytes, repeated_sentences, shingle_join
 from wattlab.llm.components import connected_components
+from wattlab.session import checkpoint_dir
 
 
 @pytest.fixture(scope="module")
@@ -218,3 +220,18 @@ def test_other_splits_between_jobs_change_nothing(spark, tmp_path, monkeypatch,
         assert sorted(map(str, operator(docs).collect())) == expected
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum") if before is None else spark.conf.set("spark.sql.files.minPartitionNum", before)
+
+
+@pytest.mark.parametrize("module, operator, table, later", [
+    (repeated_bytes, "without_repeated_bytes", "byte-pieces", "byte-piece-kinds"), (shingle_join, "similar_documents", "shingle-sets", "shingle-pairs")])
+def test_largest_table_is_deleted_once_it_is_read(stored, monkeypatch, module, operator, table, later):
+    folder = checkpoint_dir(stored(["a"]).sparkSession).removeprefix("file:")
+    before, save, left = set(os.listdir(folder)), module.saved, {}
+
+    def watched(df, name):
+        left[name] = [f for f in set(os.listdir(folder)) - before if f.startswith(table)]
+        return save(df, name)
+
+    monkeypatch.setattr(module, "saved", watched)
+    assert getattr(module, operator)(stored(corpus(7))).count() == len(corpus(7))
+    assert table in left and left[later] == []

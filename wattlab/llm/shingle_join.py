@@ -294,12 +294,17 @@ def _placed(docs: DataFrame, width: int, percent: int, numbered: bool) -> DataFr
     """The component of every row of `row, id, text`, named by one of its rows, with the size of the row's set."""
     if not numbered:
         docs = saved(docs, "numbered-texts")
-    sets = saved(_sets(docs, width, percent), "shingle-sets")
+    reading = Scratch()
+    with reading.in_use():
+        whole = saved(_sets(docs, width, percent), "shingle-sets")
+    sets = saved(whole.drop("prefix"), "shingle-traits")
     nodes = saved(sets.filter("n > 0").groupBy("n", "f1", "f2").agg(F.min("row").alias("node")), "shingle-nodes")
-    tokens = (sets.join(nodes.select(F.col("node").alias("row")).hint("merge"), "row", "left_semi")
-              .select(F.explode("prefix").alias("token"), F.col("row").alias("node")))
+    # N-grams move once, for the count and for the join.
+    tokens = (whole.join(nodes.select(F.col("node").alias("row")).hint("merge"), "row", "left_semi")
+              .select(F.explode("prefix").alias("token"), F.col("row").alias("node")).repartition("token"))
     groups = tokens.groupBy("token").agg(F.count("*").alias("size"), F.min("node").alias("centre")).filter("size > 1")
     members = saved(tokens.join(groups, "token"), "shingle-members")
+    reading.drop(docs.sparkSession)
 
     first = members.filter("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
     traits = sets.select(F.col("row").alias("node"), "n", "bits")
