@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlab.llm import byte_pair, decontamination, exact_copies, language_id, shingle_join
+from wattlab.llm.slots import in_slots
 from wattlab.llm.storage import Scratch, saved
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -44,20 +45,35 @@ def numbered(docs: DataFrame) -> DataFrame:
     return saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")), "numbered-documents")
 
 
+def without_rows(rows: DataFrame, gone: DataFrame, working: Scratch) -> DataFrame:
+    """The documents of `rows`, without those whose numbers are the `row`s of `gone`.
+
+    These numbers are stored, and the tables in `working` that they came from deleted.
+    Only documents that a bitmap finds among them may move, not the whole corpus."""
+    gone = saved(gone, "dropped-rows")
+    working.drop(rows.sparkSession)
+    marked = rows.withColumn("meets", in_slots(gone, "row"))
+    return marked.filter("not meets").unionByName(marked.filter("meets").join(gone, "row", "left_anti")).select("doc.*")
+
+
 @stage
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the newest of the documents whose texts are equal but for the case of A-Z."""
     rows = numbered(docs)
-    groups = exact_copies.exact_copies(rows.select("row", "doc.doc_id", "doc.text"), carry=["row"], row_column="row")
-    return rows.join(groups.filter("not kept").select("doc.row"), "row", "left_anti").select("doc.*")
+    working = Scratch()
+    with working.in_use():
+        groups = exact_copies.exact_copies(rows.select("row", "doc.doc_id", "doc.text"), carry=["row"], row_column="row")
+    return without_rows(rows, groups.filter("not kept").select("doc.row"), working)
 
 
 @stage
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group linked by a Jaccard similarity of 0.8 on five-word n-grams."""
     rows = numbered(docs)
-    groups = shingle_join.similar_documents(rows.select("row", "doc.text"), id_column="row", row_column="row")
-    return rows.join(groups.filter("row <> component_id").select("row"), "row", "left_anti").select("doc.*")
+    working = Scratch()
+    with working.in_use():
+        groups = shingle_join.similar_documents(rows.select("row", "doc.text"), id_column="row", row_column="row")
+    return without_rows(rows, groups.filter("row <> component_id").select("row"), working)
 
 
 @stage

@@ -1,8 +1,12 @@
 """The stages of the corpus pipeline on a small table made up for the test."""
 
+import os
+
 import numpy as np
+import pytest
 
 import corpus_pipeline
+from wattlab.session import checkpoint_dir
 
 
 def test_each_stage_drops_what_it_should(spark, tmp_path):
@@ -20,3 +24,15 @@ def test_each_stage_drops_what_it_should(spark, tmp_path):
     left = sorted((r.text for r in out.collect()))
     assert len(left) == 30 and not {texts[32], "", "123", None} & set(left)
     assert (prose[0].upper() in left) != (prose[0] in left) and (prose[1] in left) != (near in left)
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.one_of_equal_texts, corpus_pipeline.one_of_near_copies])
+def test_only_numbers_of_dropped_documents_stay_beside_the_corpus(spark, tmp_path, stage):
+    text = "one two three four five six seven"
+    spark.createDataFrame([(1, text), (2, text), (3, "other"), (4, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents")
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    left = stage(spark, spark.read.parquet(f"{tmp_path}/documents"), str(tmp_path))
+    assert len({r.doc_id for r in left.collect()} & {1, 2}) == 1 and left.count() == 3
+    tables = {f.rsplit("-", 1)[0] for f in set(os.listdir(folder)) - before}
+    assert tables == {"numbered-documents", "dropped-rows"}
