@@ -1,6 +1,7 @@
 """Operators that compare texts with each other, against brute force on rows made up for the tests."""
 
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -235,3 +236,15 @@ def test_largest_table_is_deleted_once_it_is_read(stored, monkeypatch, module, o
     monkeypatch.setattr(module, "saved", watched)
     assert getattr(module, operator)(stored(corpus(7))).count() == len(corpus(7))
     assert table in left and left[later] == []
+
+
+def test_repeated_bytes_shuffle_the_texts_once(spark, stored):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cut = repeated_bytes.without_repeated_bytes(stored(corpus(8)), length=40)
+        assert any(r.removed for r in cut.collect())
+        plan = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*\btext#", plan)) == 1

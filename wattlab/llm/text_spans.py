@@ -18,8 +18,10 @@ def numbered(docs: DataFrame, text: str, carry: list[str] | None) -> DataFrame:
 
     Numbers depend on how a table is split, so they are given once and stored.
     """
-    return saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(F.col(f"`{c}`") for c in carry or docs.columns)).alias("doc"),
-                             F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text")), "numbered-texts")
+    stored = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(F.col(f"`{c}`") for c in carry or docs.columns)).alias("doc"),
+                                F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text")), "numbered-texts")
+    # No number is null. Inner joins would ask for that and outer ones not, and then each would shuffle the texts anew.
+    return stored.filter(F.col("row").isNotNull())
 
 
 def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
