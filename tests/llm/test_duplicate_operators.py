@@ -248,3 +248,26 @@ def test_repeated_bytes_shuffle_the_texts_once(spark, stored):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert len(re.findall(r"FileScan parquet \[[^\]]*\btext#", plan)) == 1
+
+
+def test_large_texts_that_share_little_do_not_move_to_be_compared(stored, monkeypatch):
+    draw = np.random.default_rng(9)
+    n = 10
+    shared = {(i, j): [f"w{x}" for x in draw.integers(0, 1 << 40, 500)] for i in range(n) for j in range(i + 1, n)}
+    texts = [[w for pair, words in shared.items() if i in pair for w in words] for i in range(n)]
+    copy = texts[0].copy()
+    copy[100] = "new"
+    compared, similar = set(), shingle_join._similar
+    monkeypatch.setattr(shingle_join, "_similar", lambda pairs, *rest: compared.update(map(tuple, pairs.collect())) or similar(pairs, *rest))
+    rows = shingle_join.similar_documents(stored([" ".join(t) for t in [*texts, copy]]), width=4, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i % n for i in range(n + 1)}
+    assert len(compared) == 1
+
+
+@pytest.mark.parametrize("size, other", [(1100, 1290), (4000, 4100), (4000, 4700)])
+def test_wide_bitmaps_keep_similar_sets(size, other):
+    tokens = np.random.default_rng(size).integers(0, 1 << 52, 2 * other, dtype=np.uint64)
+    def judged(a, b):
+        return shingle_join.may_overlap(len(a), shingle_join.wide_bitmap(a), len(b), shingle_join.wide_bitmap(b), 85)
+    assert judged(tokens[:size], tokens[:other]) and judged(tokens[:other], tokens[:size])
+    assert not judged(tokens[:size], tokens[other:]) and not judged(tokens[other:], tokens[:size])

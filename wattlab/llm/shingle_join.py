@@ -9,7 +9,8 @@
    nodes hold the OR of their documents' token bitmaps and the range of set
    sizes. Two trees are walked at once, and a pair of tree nodes is dropped when
    its largest possible overlap is too small or all of it is linked already.
-5. Surviving pairs are checked on the whole sets, then components are final.
+5. Surviving pairs of large sets meet wider bitmaps, as large sets fill a small
+   one. What is left is checked on the whole sets, then components are final.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from wattlab.llm import hashed_text as ht
 from wattlab.llm.components import connected_components
+from wattlab.llm.slots import in_slots
 from wattlab.llm.storage import Scratch, saved
 
 #: Bits in a document's token bitmap.
@@ -79,8 +81,29 @@ def common_tokens(docs: DataFrame, width: int) -> pa.Table:
     return common
 
 
+def wide_bitmap(tokens: np.ndarray) -> bytes | None:
+    """A bitmap with two to four bits for each n-gram of a large set; none for a small one, for which BITS are enough."""
+    if len(tokens) <= BITS // 2:
+        return None
+    width = 1 << (2 * len(tokens) - 1).bit_length()
+    bits = np.zeros(width, bool)
+    bits[(tokens % np.uint64(width)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+def may_overlap(n1: int, wide1: bytes, n2: int, wide2: bytes, percent: int) -> bool:
+    """Whether sets of `n1` and `n2` n-grams may be similar enough, by their wide bitmaps."""
+    one, other = (np.frombuffer(w, np.uint8) for w in (wide1, wide2))
+    while len(one) != len(other):  # both halves of the wider one laid on each other
+        if len(one) < len(other):
+            one, other, n1, n2 = other, one, n2, n1
+        one = one[:len(one) // 2] | one[len(one) // 2:]
+    both, own1, own2 = (int(np.bitwise_count(x).sum(dtype=np.int64)) for x in (one & other, one, other))
+    return (100 + percent) * (both + min(n1 - own1, n2 - own2)) >= percent * (n1 + n2)
+
+
 def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Size, fingerprint, bitmap and rarest n-grams of each row's set."""
+    """Size, fingerprint, bitmaps and rarest n-grams of each row's set."""
     common = common_tokens(docs, width).sort_by("token")
     shared = docs.sparkSession.sparkContext.broadcast((common["token"].to_numpy().astype(np.uint64), common["n"].to_numpy()))
 
@@ -107,10 +130,11 @@ def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     part.column("row"), part.column("id"), pa.array(sizes.astype(np.int64)),
                     *(pa.array((s[firsts[1:]] - s[firsts[:-1]]).view(np.int64)) for s in sums),
                     pa.array([b.tobytes() for b in np.packbits(bits, axis=1)], pa.binary()),
+                    pa.array([wide_bitmap(tokens[a:b]) for a, b in zip(firsts[:-1], firsts[1:])], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(prefix.astype(np.int64)))],
-                    ["row", "id", "n", "f1", "f2", "bits", "prefix"])
+                    ["row", "id", "n", "f1", "f2", "bits", "wide", "prefix"])
 
-    schema = f"row long, id {docs.schema['id'].dataType.simpleString()}, n long, f1 long, f2 long, bits binary, prefix array<long>"
+    schema = f"row long, id {docs.schema['id'].dataType.simpleString()}, n long, f1 long, f2 long, bits binary, wide binary, prefix array<long>"
     return docs.mapInArrow(run, schema)
 
 
@@ -133,6 +157,22 @@ def _fitting(pairs: DataFrame, traits: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "n1", "n2", "bits1", "bits2").mapInArrow(run, "a long, b long")
 
 
+def _fitting_widely(pairs: DataFrame, traits: DataFrame, percent: int) -> DataFrame:
+    """Those of the stored pairs `a, b` that wide bitmaps allow to be similar enough, so that few large texts move."""
+    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
+    wide = traits.filter("wide is not null").filter(in_slots(needed, "node")).select("node", "n", "wide")
+    both = (pairs.join(wide.toDF("a", "n1", "wide1").hint("merge"), "a", "left")
+            .join(wide.toDF("b", "n2", "wide2").hint("merge"), "b", "left"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = zip(*(batch.column(c).to_pylist() for c in ("n1", "wide1", "n2", "wide2")))
+            fit = [w1 is None or w2 is None or may_overlap(n1, w1, n2, w2, percent) for n1, w1, n2, w2 in sides]
+            yield batch.select(["a", "b"]).filter(pa.array(fit, pa.bool_()))
+
+    return both.select("a", "b", "n1", "wide1", "n2", "wide2").mapInArrow(run, "a long, b long")
+
+
 def _bitmaps(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, BITS // 64)
 
@@ -308,7 +348,13 @@ def _placed(docs: DataFrame, width: int, percent: int, numbered: bool) -> DataFr
 
     first = members.filter("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
     traits = sets.select(F.col("row").alias("node"), "n", "bits")
-    links = saved(_similar(saved(_fitting(first, traits, percent), "shingle-pairs"), docs, width, percent), "shingle-links")
+    wide = sets.select(F.col("row").alias("node"), "n", "wide")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        close = saved(_fitting_widely(saved(pairs, "shingle-pairs"), wide, percent), "shingle-pairs")
+        return saved(_similar(close, docs, width, percent), "shingle-links")
+
+    links = similar(_fitting(first, traits, percent))
     linked = saved(connected_components(links), "shingle-components")
 
     named = members.join(linked, "node", "left").select("token", "size", "node", F.coalesce("component", "node").alias("component"))
@@ -319,7 +365,7 @@ def _placed(docs: DataFrame, width: int, percent: int, numbered: bool) -> DataFr
     open_groups = saved(named.join(mixed, "token", "left_semi"), "shingle-groups")
     met = open_groups.groupBy("node").agg(F.slice(F.sort_array(F.collect_list("token")), 1, MET_IN).alias("first_tokens"))
     rest = _unlinked_pairs(open_groups.join(met.join(traits, "node"), "node"), percent)
-    more = saved(_similar(saved(rest.join(first, ["a", "b"], "left_anti"), "shingle-pairs"), docs, width, percent), "shingle-links")
+    more = similar(rest.join(first, ["a", "b"], "left_anti"))
 
     linked = connected_components(links.union(more))
     return (sets.select("row", "id", "n", "f1", "f2").join(nodes, ["n", "f1", "f2"], "left")
