@@ -3,7 +3,9 @@ import os
 
 import pytest
 
-from wattlab.operators.export import metric_names
+from wattlab.functions.expressions import LABEL_PATTERN
+from wattlab.operators.export import (metric_names, named_metrics, numbered_line, numbered_names, phase_metric_maps, wide_line,
+                                      with_resolution)
 from wattlab.operators.sessions import export_intervals, phases_crossed, records_cut, timed_records
 from wattlab.plans.session_jobs import campaign_files_job, export_campaigns_job, session_export_job
 from wattlab.session import checkpoint_dir
@@ -72,3 +74,25 @@ def test_readings_move_once_and_again_only_for_phases_across_a_bound(spark):
     crossed = phases_crossed(records, intervals, "s", "e")
     assert [r.phase for r in crossed.collect()] == ["2_Go-Fasta"]
     assert [(r.phase, r.metrics) for r in records_cut(facts, crossed, intervals, "id", "s", "e").collect()] == [("2_Go-Fasta", {"m-u": 3})]
+
+
+def test_numbered_records_give_the_same_metrics_and_lines(spark):
+    keys = ["a", "b-u", "c", "d", "e"]
+    names = spark.createDataFrame([(k,) for k in keys], "key string")
+    assert [r.key for r in numbered_names(names, keys).collect()] == [1, 2, 3, 4, 5]
+    # Made-up values: the first and last key, neighbours, one alone, and a missing value.
+    values = spark.sql("""SELECT *, timestamp'2026-02-01 10:00:00.5' AS created_at FROM VALUES ('r,1', '1_Go-Fasta', 'e', 5L), ('r,1', '1_Go-Fasta', 'a', -1L),
+                          ('r', '2_Go-Fasta', 'b-u', 2L), ('r', '2_Go-Fasta', 'c', NULL), ('r', '3_Go-Fasta', 'd', 4L) t(run_id, phase, key, value)""")
+    numbers = numbered_names(values, keys)
+    plain = with_resolution(phase_metric_maps(values)).withColumn("line", wide_line(keys))
+    numbered = with_resolution(phase_metric_maps(numbers)).withColumns({"line": numbered_line(keys), "metrics": named_metrics(keys)})
+    found = {r.phase: (r.line, r.metrics) for r in numbered.collect()}
+    assert found == {r.phase: (r.line, r.metrics) for r in plain.collect()}
+    assert found["1_Go-Fasta"] == ('"r,1",2026-02-01 10:00:00,go,fasta,-1,,,,5', {"a": -1, "e": 5})
+    assert found["2_Go-Fasta"][0] == "r,2026-02-01 10:00:00,go,fasta,,2,,,"
+
+
+def test_each_label_is_taken_apart_once(spark):
+    labels = spark.range(3).selectExpr("concat(id, '_Go-Fasta') AS phase")
+    plan = with_resolution(labels)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(LABEL_PATTERN) <= 3
